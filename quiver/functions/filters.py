@@ -56,14 +56,12 @@ def parse_filter(doc: Any):
     """Parse a filter document into nodes.
 
     Nodes: ``("true",)``, ``("leaf", op, key, value)``, ``("and", [..])``, ``("or", [..])``,
-    ``("not", node)``. Null, ``{}`` and the empty string mean no filter. Raises FilterError for
+    ``("not", node)``. Null and ``{}`` mean no filter. Raises FilterError for
     invalid JSON, non-object nodes, unknown operators, keyless leaves and non-list children.
     """
     if doc is None:
         return TRUE
     if isinstance(doc, str):
-        if doc.strip() == "":
-            return TRUE
         try:
             doc = json.loads(doc)
         except ValueError as exc:
@@ -244,7 +242,7 @@ def lenient_column(doc: Any, json_col: str = "metadata_json", typed=None) -> Col
         return variant_value(F.try_element_at(merged, F.lit(key)))
 
     def as_double(val: Value) -> Column:
-        return F.when(val.is_number, val.number).when(val.kind == "string", F.try_cast(val.string, "double"))
+        return F.when(val.is_number, val.number).when(val.kind == "string", val.string.try_cast("double"))
 
     def lit_double(lit: Any) -> float | None:
         if isinstance(lit, bool):

@@ -62,3 +62,32 @@ def as_local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in Python workers (once per Spark application).
+
+    Operators that run Python on executors (Arrow kernels, pandas UDFs) call this. Deployments
+    that install the package on every executor may skip the zip by setting
+    ``spark.quiver.shipPackage`` to ``false``.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    if spark.conf.get("spark.quiver.shipPackage", "true").lower() == "false":
+        _SHIPPED.add(app)
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="quiver-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "quiver"), "zip", os.path.dirname(pkg_dir), "quiver")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
