@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quiver.session import path_exists
 from quiver.sources.tables import STORED_SCHEMA
 
 
@@ -17,23 +18,18 @@ class CollectionExists(RuntimeError):
     """A create would overwrite an existing collection."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
 
 
 def create_collections(spark: SparkSession, new_specs: DataFrame, catalog: str) -> None:
     """Add specs (and their empty collections) to a catalog; fail if any name already exists."""
     spec_path = f"{catalog}/specs"
-    if _exists(spark, spec_path):
+    if path_exists(spark, spec_path):
         clash = spark.read.parquet(spec_path).select("collection").join(new_specs.select("collection"), "collection")
         if clash.limit(1).count() > 0:
             raise CollectionExists(f"collections already exist in {catalog}")
     new_specs.write.mode("append").parquet(spec_path)
     data_path = f"{catalog}/collections"
-    if not _exists(spark, data_path):
+    if not path_exists(spark, data_path):
         spark.createDataFrame([], STORED_SCHEMA).write.partitionBy("collection").parquet(data_path)
 
 

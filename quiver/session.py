@@ -91,3 +91,11 @@ def ship_package(spark: SparkSession | None = None) -> None:
     archive = shutil.make_archive(os.path.join(out, "quiver"), "zip", os.path.dirname(pkg_dir), "quiver")
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that holds it (any Hadoop-compatible URI)."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(p)

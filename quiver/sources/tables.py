@@ -51,3 +51,13 @@ def specs(spark: SparkSession, root: str) -> DataFrame:
 
 def stored(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stored_vectors")
+
+
+def table_stream_path(root: str, name: str) -> tuple[str, str]:
+    """(glob, base path) for streaming one table's files with a file source.
+
+    File sources take a folder or a glob; a glob that matches the table's own path works for a
+    table stored as a single file as well as for a folder of part files.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]", root.rstrip("/")
