@@ -122,3 +122,40 @@ def storage_footprint(spark: SparkSession, root: str, out: str | None = None) ->
                     F.col("stored_bytes").cast("bigint"),
                     (F.lit(4) * F.col("rows") * F.col("dimension")).cast("bigint").alias("raw_bytes"))
             .withColumn("ratio", F.col("stored_bytes") / F.col("raw_bytes")))
+
+
+# Reference SQL (DuckDB) for stored, deleted-after-write and alive rows per spec.
+COLLECTION_STATS_SQL = """
+WITH d AS (SELECT collection, key, max(requested_at) AS last_delete FROM vector_deletes
+           WHERE key IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT s.collection, count(*) AS row_count,
+             count(*) FILTER (WHERE d.last_delete > s.written_at) AS deleted_count
+      FROM stored_vectors s LEFT JOIN d ON s.collection = d.collection AND s.key = d.key GROUP BY 1)
+SELECT c.collection, CAST(c.dimension AS INTEGER) AS dimension,
+       lower(coalesce(c.distance_metric, 'cosine')) AS metric,
+       coalesce(r.row_count, 0)::BIGINT AS row_count, coalesce(r.deleted_count, 0)::BIGINT AS deleted_count,
+       (coalesce(r.row_count, 0) - coalesce(r.deleted_count, 0))::BIGINT AS alive_count
+FROM vector_collections c LEFT JOIN r ON c.collection = r.collection
+"""
+
+# Reference SQL (DuckDB) for the index each sizing preset chooses.
+INDEX_SIZING_SQL = """
+WITH n AS (SELECT c.collection, coalesce(s.n, 0) AS n, c.dimension AS d FROM vector_collections c
+           LEFT JOIN (SELECT collection, count(*) AS n FROM stored_vectors GROUP BY 1) s USING (collection)),
+p AS (SELECT collection, 'auto' AS preset,
+             CASE WHEN n >= 200000 AND d >= 256 THEN 'IVF_PQ' ELSE 'HNSW' END AS choice,
+             greatest(256, floor(2 * sqrt(n)))::INTEGER AS nlist, greatest(8, d // 8)::INTEGER AS m FROM n
+      UNION ALL SELECT collection, 'hybrid', CASE WHEN n < 10000 THEN 'HNSW' ELSE 'IVF_PQ' END, 1024, 16 FROM n
+      UNION ALL SELECT collection, 'threshold', CASE WHEN n < 50000 THEN 'NONE' ELSE 'IVF_PQ' END, 256, 16 FROM n)
+SELECT collection, preset, choice,
+       (CASE WHEN choice = 'IVF_PQ' THEN nlist END)::INTEGER AS nlist,
+       (CASE WHEN choice = 'IVF_PQ' THEN m END)::INTEGER AS m,
+       (CASE WHEN choice = 'IVF_PQ' THEN 8 END)::INTEGER AS nbits
+FROM p
+"""
+
+# Reference SQL (DuckDB) for one stored collection.
+SCAN_COLLECTION_SQL = """
+SELECT key, vector, metadata_json, category, score, published_date, is_public, age
+FROM stored_vectors WHERE collection = 'photo_tiles'
+"""

@@ -200,3 +200,47 @@ def declared_metadata(spark: SparkSession, root: str) -> DataFrame:
 def merge_metadata(spark: SparkSession, root: str) -> DataFrame:
     """One merged metadata object per stored row: JSON members overridden by typed columns."""
     return stored(spark, root).select("collection", "key", merged_json().alias("metadata"))
+
+
+# Reference SQL (DuckDB) for flattened put records.
+INGEST_RECORDS_SQL = """
+SELECT DISTINCT ON (put_id) put_id, collection, key, coalesce(data.float32, data.vector) AS vector,
+       coalesce(metadata, '{}') AS metadata
+FROM vector_puts
+"""
+
+# Reference SQL (DuckDB) for last-write-wins upsert of the put batch into the stored rows.
+UPSERT_VECTORS_SQL = """
+WITH b AS (SELECT DISTINCT ON (put_id) put_id, collection, key, coalesce(data.float32, data.vector) AS vector,
+                  received_at, request_id, position FROM vector_puts),
+b2 AS (SELECT * FROM b WHERE key IS NOT NULL AND key <> '' AND vector IS NOT NULL),
+w AS (SELECT collection, key, arg_max(put_id, (received_at, request_id, position, put_id)) AS put_id
+      FROM b2 GROUP BY 1, 2)
+SELECT s.collection, s.key, NULL::BIGINT AS put_id, s.vector FROM stored_vectors s
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.collection = s.collection AND w.key = s.key)
+UNION ALL
+SELECT w.collection, w.key, w.put_id, b2.vector FROM w JOIN b2 ON w.put_id = b2.put_id
+"""
+
+# Reference SQL (DuckDB) for per-request requested and removed counts of deletes.
+DELETE_VECTORS_SQL = """
+WITH firsts AS (SELECT collection, key, arg_min(request_id, (requested_at, request_id)) AS request_id
+                FROM vector_deletes WHERE key IS NOT NULL GROUP BY 1, 2),
+removed AS (SELECT f.request_id, count(*) AS removed FROM firsts f
+            JOIN stored_vectors s ON s.collection = f.collection AND s.key = f.key GROUP BY 1),
+req AS (SELECT request_id, count(DISTINCT (collection, key)) FILTER (WHERE key IS NOT NULL) AS requested
+        FROM vector_deletes GROUP BY 1)
+SELECT req.request_id, requested::BIGINT AS requested, coalesce(removed, 0)::BIGINT AS removed
+FROM req LEFT JOIN removed USING (request_id)
+"""
+
+# Reference SQL (DuckDB) for dense per-collection ids of new records in arrival order.
+ASSIGN_IDS_SQL = """
+WITH b AS (SELECT DISTINCT ON (put_id) put_id, collection, key, coalesce(data.float32, data.vector) AS vector,
+                  received_at, request_id, position FROM vector_puts),
+n AS (SELECT collection, count(*) AS n FROM stored_vectors GROUP BY 1)
+SELECT put_id, collection,
+       (coalesce(n.n, 0) + row_number() OVER (PARTITION BY collection
+                                              ORDER BY received_at, request_id, position, put_id) - 1)::BIGINT AS id
+FROM b LEFT JOIN n USING (collection) WHERE key IS NOT NULL AND key <> '' AND vector IS NOT NULL
+"""

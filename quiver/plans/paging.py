@@ -113,3 +113,19 @@ def export_segments(spark: SparkSession, root: str, out: str | None = None, segm
             .select("collection", F.explode(F.sequence(F.lit(0), F.lit(segments - 1))).alias("segment")))
     return (grid.join(written, ["collection", "segment"], "left")
             .select("collection", F.col("segment").cast("int"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+
+
+# Reference SQL (DuckDB) for the 8-way hash segment of every stored key.
+LIST_SEGMENT_SQL = """
+SELECT collection, key, CAST(('0x' || substr(md5(key), 1, 8))::BIGINT % 8 AS INTEGER) AS segment
+FROM stored_vectors
+"""
+
+# Reference SQL (DuckDB) for row counts of the 4-way hash segments per collection.
+EXPORT_SEGMENTS_SQL = """
+WITH c AS (SELECT DISTINCT collection FROM stored_vectors),
+g AS (SELECT collection, unnest(range(4))::INTEGER AS segment FROM c),
+s AS (SELECT collection, (('0x' || substr(md5(key), 1, 8))::BIGINT % 4)::INTEGER AS segment, count(*) AS rows
+      FROM stored_vectors GROUP BY 1, 2)
+SELECT g.collection, g.segment, coalesce(s.rows, 0)::BIGINT AS rows FROM g LEFT JOIN s USING (collection, segment)
+"""

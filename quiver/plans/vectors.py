@@ -82,3 +82,15 @@ def knn_filtered(spark: SparkSession, root: str) -> DataFrame:
         {"operator": "greater_than", "metadata_key": "score", "value": 0.5},
     ]}
     return _knn(spark, root, FL.to_column(flt))
+
+
+# Reference SQL (DuckDB) for the 10 nearest catalog rows to the catalog's query row.
+KNN_EXACT_SQL = """
+WITH c AS (SELECT key, vector::DOUBLE[] AS x FROM stored_vectors WHERE collection = 'catalog_items'),
+q AS (SELECT x AS v FROM c WHERE key = 'sku-000-0000000'),
+d AS (SELECT key, 1 - list_dot_product(x, v)
+        / (sqrt(list_dot_product(x, x)) * sqrt(list_dot_product(v, v)) + 1e-12) AS distance
+      FROM c, q WHERE len(x) = len(v))
+SELECT CAST(row_number() OVER (ORDER BY distance, key) AS INTEGER) AS rank, key, distance
+FROM d QUALIFY rank <= 10
+"""
