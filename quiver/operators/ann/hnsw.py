@@ -132,9 +132,10 @@ class Graph:
                 lst = self.links[n][lv]
                 lst.append(i)
                 if len(lst) > max_links:
+                    # keep the closest links of an overfull node
                     dn = self.dist(self.X[n], self.norms[n], lst)
-                    order = np.argsort(dn, kind="stable")
-                    self.links[n][lv] = self._select([(float(dn[j]), lst[j]) for j in order], max_links)
+                    order = np.argsort(dn, kind="stable")[:max_links]
+                    self.links[n][lv] = [lst[j] for j in order]
             ep = [n for _, n in found]
         if level > top:
             self.entry = i

@@ -26,10 +26,14 @@ def arrival() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL])
 
 
-def flatten_puts(puts: DataFrame) -> DataFrame:
-    """One row per put_id with ``vector`` = data.float32, else data.vector."""
-    return (puts.dropDuplicates(["put_id"])
-            .withColumn("vector", F.coalesce(F.col("data.float32"), F.col("data.vector"))))
+def flatten_puts(puts: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Puts with ``vector`` = data.float32, else data.vector; one row per put_id by default.
+
+    Redelivered copies are identical rows, so jobs that only keep a last write per key (a max
+    over arrival order) may pass ``dedupe=False`` and save the shuffle on ``put_id``.
+    """
+    flat = puts.withColumn("vector", F.coalesce(F.col("data.float32"), F.col("data.vector")))
+    return flat.dropDuplicates(["put_id"]) if dedupe else flat
 
 
 def collection_dimensions(flat: DataFrame, specs: DataFrame, vector_col: str = "vector",
@@ -76,9 +80,9 @@ def rejection_reasons(key: Column, vector: Column, metadata: Column, dimension:
     return F.array_sort(F.array_compact(reasons))
 
 
-def validated_puts(puts: DataFrame, specs: DataFrame) -> DataFrame:
+def validated_puts(puts: DataFrame, specs: DataFrame, dedupe: bool = True) -> DataFrame:
     """Flattened puts with ``dimension``, ``reasons`` and ``valid``."""
-    flat = flatten_puts(puts)
+    flat = flatten_puts(puts, dedupe)
     dims = collection_dimensions(flat, specs)
     return (flat.join(dims.select("collection", "dimension"), "collection", "left")
             .withColumn("reasons", rejection_reasons(F.col("key"), F.col("vector"), F.col("metadata"),

@@ -43,9 +43,9 @@ def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("collection", "reason").agg(F.count(F.lit(1)).alias("records")))
 
 
-def _batch(spark, root) -> DataFrame:
+def _batch(spark, root, dedupe: bool = True) -> DataFrame:
     """Puts with a non-empty key and a non-null vector, one per put_id (no other checks)."""
-    flat = R.flatten_puts(_puts(spark, root))
+    flat = R.flatten_puts(_puts(spark, root), dedupe)
     return flat.where(F.col("key").isNotNull() & (F.col("key") != "") & F.col("vector").isNotNull())
 
 
@@ -61,7 +61,7 @@ def append_vectors(spark: SparkSession, root: str) -> DataFrame:
 def upsert_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Last batch row per (collection, key) replaces the stored row; new keys are added."""
     base = stored(spark, root).select("collection", "key", F.lit(None).cast("bigint").alias("put_id"), "vector")
-    batch = _batch(spark, root)
+    batch = _batch(spark, root, dedupe=False)  # copies of a put cannot change the last write
     return W.upsert(base, batch, R.arrival(), ["put_id", "vector"]).select(
         "collection", "key", "put_id", F.col("vector").cast("array<float>"))
 
@@ -101,8 +101,8 @@ def put_vectors(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return written.select("collection", "key", "put_id", "vector")
 
 
-def valid_puts(spark: SparkSession, root: str) -> DataFrame:
-    v = R.validated_puts(_puts(spark, root), specs(spark, root))
+def valid_puts(spark: SparkSession, root: str, dedupe: bool = True) -> DataFrame:
+    v = R.validated_puts(_puts(spark, root), specs(spark, root), dedupe)
     return v.where(F.col("valid"))
 
 
@@ -113,7 +113,7 @@ def tombstone_vectors(spark: SparkSession, root: str, out: str | None = None) ->
     written once, and the live keys are derived from it.
     """
     out = out or fresh_dir(spark, "change-log")
-    log = W.changes(stored(spark, root), valid_puts(spark, root), read_table(spark, root, "vector_deletes"))
+    log = W.changes(stored(spark, root), valid_puts(spark, root, dedupe=True), read_table(spark, root, "vector_deletes"))
     log.write.mode("errorifexists").parquet(out)
     return W.live_from_changes(spark.read.parquet(out))
 
