@@ -70,9 +70,10 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable in Python workers (once per Spark application).
 
-    Operators that run Python on executors (Arrow kernels, pandas UDFs) call this. Deployments
-    that install the package on every executor may skip the zip by setting
-    ``spark.quiver.shipPackage`` to ``false``.
+    Operators that run Python on executors (Arrow kernels, pandas UDFs) call this. A local
+    session ships a zip of the package with ``addPyFile``; cluster deployments install the
+    package on every executor (or pass it with ``--py-files``) and ship it from here only when
+    ``spark.quiver.shipPackage`` is ``true``. Setting it to ``false`` also skips it locally.
     """
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
@@ -81,7 +82,8 @@ def ship_package(spark: SparkSession | None = None) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    if spark.conf.get("spark.quiver.shipPackage", "true").lower() == "false":
+    default = "true" if sc.master.startswith("local") else "false"
+    if spark.conf.get("spark.quiver.shipPackage", default).lower() != "true":
         _SHIPPED.add(app)
         return
     import shutil
