@@ -244,3 +244,32 @@ SELECT put_id, collection,
                                               ORDER BY received_at, request_id, position, put_id) - 1)::BIGINT AS id
 FROM b LEFT JOIN n USING (collection) WHERE key IS NOT NULL AND key <> '' AND vector IS NOT NULL
 """
+
+# Reference SQL (DuckDB) for the rejection reasons of every put record.
+VALIDATE_VECTORS_SQL = """
+WITH p AS (SELECT DISTINCT ON (put_id) put_id, collection, key, coalesce(data.float32, data.vector) AS v, metadata,
+                  received_at, request_id, position FROM vector_puts),
+first_dim AS (SELECT collection, arg_min(len(v), (received_at, request_id, position, put_id)) AS d
+              FROM p WHERE v IS NOT NULL AND len(v) > 0 GROUP BY 1),
+dims AS (SELECT coalesce(s.collection, f.collection) AS collection, coalesce(s.dimension, f.d) AS dim
+         FROM vector_collections s FULL JOIN first_dim f ON s.collection = f.collection),
+r AS (SELECT p.put_id, list_filter([
+        CASE WHEN key IS NULL OR key = '' THEN 'key_missing' END,
+        CASE WHEN length(key) > 512 THEN 'key_too_long' END,
+        CASE WHEN v IS NULL THEN 'vector_missing' END,
+        CASE WHEN v IS NOT NULL AND len(v) = 0 THEN 'vector_empty' END,
+        CASE WHEN v IS NOT NULL AND len(v) > 0 AND (dims.dim IS NULL OR len(v) <> dims.dim)
+             THEN 'dimension_mismatch' END,
+        CASE WHEN v IS NOT NULL AND len(list_filter(v, lambda x: x IS NULL OR NOT isfinite(x))) > 0
+             THEN 'vector_not_finite' END,
+        CASE WHEN metadata IS NOT NULL
+                  AND coalesce(CASE WHEN json_valid(metadata) THEN json_type(metadata) END, '') NOT IN ('OBJECT', 'NULL')
+             THEN 'metadata_invalid' END,
+        CASE WHEN strlen(metadata) > 8192 THEN 'metadata_too_large' END,
+        CASE WHEN CASE WHEN json_valid(metadata) AND json_type(CASE WHEN json_valid(metadata) THEN metadata END) = 'OBJECT'
+                       THEN len(json_keys(CASE WHEN json_valid(metadata) THEN metadata END)) END > 50
+             THEN 'metadata_too_many_keys' END
+      ], lambda x: x IS NOT NULL) AS reasons
+      FROM p LEFT JOIN dims ON p.collection = dims.collection)
+SELECT put_id, len(reasons) = 0 AS valid, list_sort(reasons) AS reasons FROM r
+"""

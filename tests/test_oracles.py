@@ -22,6 +22,7 @@ CASES = {
     "upsert_vectors": (ingest.upsert_vectors, ingest.UPSERT_VECTORS_SQL),
     "delete_vectors": (ingest.delete_vectors, ingest.DELETE_VECTORS_SQL),
     "assign_ids": (ingest.assign_ids, ingest.ASSIGN_IDS_SQL),
+    "validate_vectors": (ingest.validate_vectors, ingest.VALIDATE_VECTORS_SQL),
 }
 
 
