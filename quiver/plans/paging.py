@@ -129,3 +129,21 @@ s AS (SELECT collection, (('0x' || substr(md5(key), 1, 8))::BIGINT % 4)::INTEGER
       FROM stored_vectors GROUP BY 1, 2)
 SELECT g.collection, g.segment, coalesce(s.rows, 0)::BIGINT AS rows FROM g LEFT JOIN s USING (collection, segment)
 """
+
+# Reference SQL (DuckDB) for list pages without the metadata column (request, rank, key, token, vector).
+LIST_VECTORS_PAGES_SQL = """
+WITH r AS (SELECT request_id, collection, coalesce(max_results, 1000) AS m, next_token, segment_count AS n,
+                  coalesce(segment_id, 0) AS sid, return_data FROM list_requests
+           WHERE coalesce(max_results, 1000) >= 1
+             AND (segment_count IS NULL OR (segment_count >= 1 AND coalesce(segment_id, 0) >= 0
+                                            AND coalesce(segment_id, 0) < segment_count))),
+c AS (SELECT r.request_id, s.key, r.m, CASE WHEN coalesce(r.return_data, false) THEN s.vector END AS vector,
+             row_number() OVER (PARTITION BY r.request_id ORDER BY s.key) AS rank
+      FROM r JOIN stored_vectors s ON s.collection = r.collection
+      WHERE (r.next_token IS NULL OR r.next_token = '' OR s.key > r.next_token)
+        AND (r.n IS NULL OR ('0x' || substr(md5(s.key), 1, 8))::BIGINT % r.n = r.sid)),
+p AS (SELECT * FROM c WHERE rank <= m),
+f AS (SELECT request_id, count(*) AS cnt, max(key) AS last FROM p GROUP BY 1)
+SELECT p.request_id, p.rank::INTEGER AS rank, p.key, CASE WHEN f.cnt = p.m THEN f.last END AS next_token, p.vector
+FROM p JOIN f USING (request_id)
+"""

@@ -23,6 +23,7 @@ CASES = {
     "delete_vectors": (ingest.delete_vectors, ingest.DELETE_VECTORS_SQL),
     "assign_ids": (ingest.assign_ids, ingest.ASSIGN_IDS_SQL),
     "validate_vectors": (ingest.validate_vectors, ingest.VALIDATE_VECTORS_SQL),
+    "knn_join": (search.knn_join, search.KNN_JOIN_SQL),
 }
 
 
@@ -55,3 +56,10 @@ def test_matches_reference_sql(spark, data_dir, duck, name):
     want = rows_of(duck.execute(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+def test_list_pages_match_reference_sql(spark, data_dir, duck):
+    df = paging.list_vectors(spark, os.path.join(data_dir, "sf0.01")).drop("metadata")
+    got = rows_of([tuple(r) for r in df.collect()])
+    want = rows_of(duck.execute(paging.LIST_VECTORS_PAGES_SQL).fetchall())
+    assert got == want
