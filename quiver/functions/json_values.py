@@ -7,10 +7,13 @@ Numbers keep the distinction between integers (no fraction or exponent) and othe
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quiver.sources.tables import TYPED_COLUMNS
 
@@ -24,9 +27,26 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def one_object_shape(json_text) -> Column:
+    """Cheap JVM-side guard that the text is a single JSON object.
+
+    Spark's JSON reader stops after the first value, so text such as ``{"a":1}}`` would parse.
+    With string literals blanked out, the text must start with ``{``, end with ``}`` and have
+    balanced braces and brackets.
+    """
+    t = _c(json_text)
+    bare = F.regexp_replace(F.regexp_replace(t, r'"(?:[^"\\\\]|\\\\.)*"', '""'), r"\s+", "")
+
+    def count(ch: str) -> Column:
+        return F.length(bare) - F.length(F.replace(bare, F.lit(ch), F.lit("")))
+
+    return (bare.startswith("{") & bare.endswith("}") & (count("{") == count("}")) & (count("[") == count("]")))
+
+
 def members(json_text) -> Column:
     """The members of a JSON object text as map<string,variant>; null unless it is an object."""
-    return F.from_json(_c(json_text), MEMBER_MAP)
+    t = _c(json_text)
+    return F.when(one_object_shape(t), F.from_json(t, MEMBER_MAP))
 
 
 def member(json_text, name: str) -> Column:
@@ -136,9 +156,45 @@ def merged_json(json_col="metadata_json", typed=None) -> Column:
     return F.when(F.size(m) > 0, F.to_json(m))
 
 
+def _strict_kind(text):
+    if text is None:
+        return None
+    try:
+        v = json.loads(text, parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
+        return None
+    if v is None:
+        return "null"
+    if isinstance(v, dict):
+        return "object"
+    if isinstance(v, list):
+        return "array"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    return "string"
+
+
+def _reject_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
+@F.pandas_udf(T.StringType())
+def _json_kind(texts: pd.Series) -> pd.Series:
+    return texts.map(_strict_kind)
+
+
+def json_kind(text) -> Column:
+    """Top-level kind of a JSON text by a strict parser ('object', 'array', 'string', 'number',
+    'boolean', 'null'), or null when the text is null or not exactly one JSON value."""
+    from quiver.session import ship_package
+
+    ship_package()
+    return _json_kind(_c(text))
+
+
 def json_object_or_null(text) -> Column:
-    """True when the text is null, the JSON literal null, or a JSON object."""
+    """True when the text is null, the JSON literal null, or a JSON object (strictly parsed)."""
     t = _c(text)
-    parsed = F.try_parse_json(t)
-    return t.isNull() | (parsed.isNotNull() & (
-        (F.schema_of_variant(parsed) == "VOID") | F.schema_of_variant(parsed).startswith("OBJECT")))
+    return t.isNull() | F.coalesce(json_kind(t).isin("object", "null"), F.lit(False))

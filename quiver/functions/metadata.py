@@ -80,5 +80,7 @@ def promote(meta: Column, schema: dict[str, str] | None = None, keep_names=()) -
 
 
 def is_object(meta: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(meta)).startswith("OBJECT"), F.lit(False))
+    """True when the text is exactly one JSON object (strictly parsed)."""
+    from quiver.functions.json_values import json_kind
+
+    return F.coalesce(json_kind(meta) == "object", F.lit(False))
