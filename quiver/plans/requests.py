@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from quiver.functions import filters as FL
 from quiver.functions import vectors as V
-from quiver.session import ship_package
+from quiver.session import shared_root, ship_package
 from quiver.sources.tables import read_table, specs
 
 DEFAULT_TOP_K = 10
@@ -74,8 +74,24 @@ def validate_search_requests(spark: SparkSession, root: str) -> DataFrame:
     return checked.select("query_id", "kind", "valid", "reasons")
 
 
-def answerable_vector_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Valid vector-kind requests with their spec's metric and effective k."""
+def answerable_requests(spark: SparkSession, root: str, kind: str = "vector", ignore_filter: bool = False,
+                        collection: str | None = None) -> DataFrame:
+    """Valid requests of one kind with their spec's dimension, metric and effective k.
+
+    The checked requests are checkpointed (in the shared folder), so the checks run once even
+    though a search job reads the requests several times.
+    """
+    shared_root(spark)  # makes sure a checkpoint folder exists
     req = read_table(spark, root, "search_requests")
+    if collection is not None:
+        req = req.where(F.col("collection") == collection)
+    if ignore_filter:
+        req = req.withColumn("filter", F.lit(None).cast("string"))
     checked = request_checks(req, specs(spark, root))
-    return checked.where(F.col("valid") & (F.col("kind") == "vector")).withColumn("k", top_k_col())
+    ok = checked.where(F.col("valid") & (F.col("kind") == kind)).withColumn("k", top_k_col())
+    return ok.checkpoint(eager=True)
+
+
+def answerable_vector_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Valid vector-kind requests with their spec's metric and effective k."""
+    return answerable_requests(spark, root, "vector")

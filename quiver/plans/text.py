@@ -44,13 +44,13 @@ def embed_and_load(spark: SparkSession, root: str, out: str | None = None, embed
 def text_search(spark: SparkSession, root: str, embedder=None) -> DataFrame:
     """Embed each valid text-only request with its collection's dimension and return its
     filtered top_k stored rows by the collection's metric."""
-    from quiver.plans.requests import filter_text, request_checks, top_k_col
+    from quiver.plans.requests import answerable_requests, filter_text
 
-    req = read_table(spark, root, "search_requests")
-    checked = request_checks(req, specs(spark, root)).where(F.col("valid") & (F.col("kind") == "text"))
+    checked = answerable_requests(spark, root, "text")
     q = checked.select(F.col("query_id").alias("qid"), "collection",
                        embed_column(F.col("query_text"), F.col("dimension"), embedder).alias("qvec"),
-                       "metric", top_k_col().alias("k"), filter_text(F.col("filter")).alias("filter"))
+                       "metric", "k", filter_text(F.col("filter")).alias("filter"))
+    q = q.checkpoint(eager=True)  # each text is embedded once, though the join reads q twice
     from quiver.functions.json_values import merged_json
 
     rows = stored(spark, root).select("collection", "key", "vector", merged_json().alias("metadata"))
