@@ -19,6 +19,9 @@ from quiver.sources.tables import TYPED_COLUMNS
 
 MEMBER_MAP = "map<string,variant>"
 
+# A JSON string literal as a Java regex: quote, runs of plain characters or escapes, quote.
+STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_TYPES = ("DOUBLE", "FLOAT")
 
@@ -35,7 +38,8 @@ def one_object_shape(json_text) -> Column:
     balanced braces and brackets.
     """
     t = _c(json_text)
-    bare = F.regexp_replace(F.regexp_replace(t, r'"(?:[^"\\\\]|\\\\.)*"', '""'), r"\s+", "")
+    # string literals (possessive, so long values never recurse) become "" and white space goes
+    bare = F.regexp_replace(F.regexp_replace(t, STRING_LITERAL, '""'), r"\s+", "")
 
     def count(ch: str) -> Column:
         return F.length(bare) - F.length(F.replace(bare, F.lit(ch), F.lit("")))

@@ -115,3 +115,11 @@ def test_lenient_and_by_field(rows):
     assert rows.where(FL.lenient_column({"operator": "or", "conditions": []})).count() == 0
     present = sorted(r[0] for r in rows.where(FL.by_field_column({"x": {"exists": True}})).select("key").collect())
     assert "x_null" in present
+
+
+def test_long_metadata_text_is_parsed(spark):
+    # made-up metadata with a very long value and escaped quotes
+    long = '{"body": "' + "x" * 200000 + '\\"", "category": "test"}'
+    df = spark.createDataFrame([("long", long)], "key string, metadata_json string")
+    typed = {}
+    assert df.where(FL.to_column(leaf("equals", "category", "test"), typed=typed)).count() == 1
