@@ -147,3 +147,24 @@ f AS (SELECT request_id, count(*) AS cnt, max(key) AS last FROM p GROUP BY 1)
 SELECT p.request_id, p.rank::INTEGER AS rank, p.key, CASE WHEN f.cnt = p.m THEN f.last END AS next_token, p.vector
 FROM p JOIN f USING (request_id)
 """
+
+# Reference SQL (DuckDB) for fetched rows without the metadata column (request, key, vector).
+GET_VECTORS_ROWS_SQL = """
+WITH w AS (SELECT DISTINCT request_id, collection, unnest(keys) AS key, return_data FROM get_requests)
+SELECT w.request_id, w.key, CASE WHEN coalesce(w.return_data, true) THEN s.vector END AS vector
+FROM w JOIN stored_vectors s ON s.collection = w.collection AND s.key = w.key
+WHERE w.key IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) for hit lists turned into live records in hit order.
+HYDRATE_RESULTS_SQL = """
+WITH hits AS (SELECT request_id, collection, keys[i] AS key, i AS pos
+              FROM (SELECT request_id, collection, keys, generate_subscripts(keys, 1) AS i FROM get_requests)),
+firsts AS (SELECT request_id, collection, key, min(pos) AS pos FROM hits WHERE key IS NOT NULL GROUP BY 1, 2, 3),
+dead AS (SELECT collection, key, max(requested_at) AS last_delete FROM vector_deletes WHERE key IS NOT NULL GROUP BY 1, 2),
+alive AS (SELECT s.collection, s.key, s.vector FROM stored_vectors s
+          LEFT JOIN dead d ON d.collection = s.collection AND d.key = s.key
+          WHERE d.last_delete IS NULL OR NOT (d.last_delete > s.written_at))
+SELECT f.request_id, (row_number() OVER (PARTITION BY f.request_id ORDER BY f.pos))::INTEGER AS rank, f.key, a.vector
+FROM firsts f JOIN alive a ON a.collection = f.collection AND a.key = f.key
+"""

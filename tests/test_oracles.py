@@ -24,6 +24,7 @@ CASES = {
     "assign_ids": (ingest.assign_ids, ingest.ASSIGN_IDS_SQL),
     "validate_vectors": (ingest.validate_vectors, ingest.VALIDATE_VECTORS_SQL),
     "knn_join": (search.knn_join, search.KNN_JOIN_SQL),
+    "hydrate_results": (paging.hydrate_results, paging.HYDRATE_RESULTS_SQL),
 }
 
 
@@ -63,3 +64,10 @@ def test_list_pages_match_reference_sql(spark, data_dir, duck):
     got = rows_of([tuple(r) for r in df.collect()])
     want = rows_of(duck.execute(paging.LIST_VECTORS_PAGES_SQL).fetchall())
     assert got == want
+
+
+def test_get_rows_match_reference_sql(spark, data_dir, duck):
+    df = paging.get_vectors(spark, os.path.join(data_dir, "sf0.01")).drop("metadata")
+    got = rows_of([tuple(r) for r in df.collect()])
+    want = rows_of(duck.execute(paging.GET_VECTORS_ROWS_SQL).fetchall())
+    assert got == want
