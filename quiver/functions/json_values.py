@@ -19,9 +19,6 @@ from quiver.sources.tables import TYPED_COLUMNS
 
 MEMBER_MAP = "map<string,variant>"
 
-# A JSON string literal as a Java regex: quote, runs of plain characters or escapes, quote.
-STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_TYPES = ("DOUBLE", "FLOAT")
 
@@ -31,20 +28,11 @@ def _c(x) -> Column:
 
 
 def one_object_shape(json_text) -> Column:
-    """Cheap JVM-side guard that the text is a single JSON object.
-
-    Spark's JSON reader stops after the first value, so text such as ``{"a":1}}`` would parse.
-    With string literals blanked out, the text must start with ``{``, end with ``}`` and have
-    balanced braces and brackets.
-    """
-    t = _c(json_text)
-    # string literals (possessive, so long values never recurse) become "" and white space goes
-    bare = F.regexp_replace(F.regexp_replace(t, STRING_LITERAL, '""'), r"\s+", "")
-
-    def count(ch: str) -> Column:
-        return F.length(bare) - F.length(F.replace(bare, F.lit(ch), F.lit("")))
-
-    return (bare.startswith("{") & bare.endswith("}") & (count("{") == count("}")) & (count("[") == count("]")))
+    """Cheap JVM-side guard that the text looks like one JSON object: trimmed, it starts with
+    ``{`` and ends with ``}``. Spark's JSON reader stops after the first value, so this rejects
+    text with trailing content such as ``{"a":1} x``; exact checks use ``json_kind``."""
+    t = F.trim(_c(json_text))
+    return t.startswith("{") & t.endswith("}")
 
 
 def members(json_text) -> Column:
