@@ -58,6 +58,8 @@ class Graph:
         self.links: list[list[list[int]]] = []
         self.levels: list[int] = []
         self.entry = -1
+        self._seen = np.zeros(len(X), dtype=np.int64)  # visit stamps, one search at a time
+        self._stamp = 0
 
     def dist(self, q: np.ndarray, qn: float, idx) -> np.ndarray:
         Y = self.X[idx]
@@ -67,50 +69,70 @@ class Graph:
         return 1.0 - (Y @ q) / (self.norms[idx] * qn + 1e-12)
 
     def search_layer(self, q, qn, entries: list[int], ef: int, level: int) -> list[tuple[float, int]]:
-        d0 = self.dist(q, qn, entries)
-        visited = set(entries)
-        cand = [(float(d), e) for d, e in zip(d0, entries)]
+        """Best-first search of one level from ``entries``; the ``ef`` nearest found, nearest first."""
+        self._stamp += 1
+        stamp, seen = self._stamp, self._seen
+        ent = np.asarray(entries, dtype=np.int64)
+        seen[ent] = stamp
+        d0 = self.dist(q, qn, ent).tolist()
+        cand = list(zip(d0, ent.tolist()))
         heapq.heapify(cand)
-        best = [(-float(d), e) for d, e in zip(d0, entries)]
+        best = [(-d, e) for d, e in cand]
         heapq.heapify(best)
         while len(best) > ef:
             heapq.heappop(best)
         while cand:
             d, c = heapq.heappop(cand)
-            if d > -best[0][0] and len(best) >= ef:
+            if len(best) >= ef and d > -best[0][0]:
                 break
-            nbrs = [n for n in self.links[c][level] if n not in visited] if level < len(self.links[c]) else []
-            if not nbrs:
+            links = self.links[c]
+            if level >= len(links) or not links[level]:
                 continue
-            visited.update(nbrs)
-            dn = self.dist(q, qn, nbrs)
-            for dd, n in zip(dn, nbrs):
-                dd = float(dd)
-                if len(best) < ef or dd < -best[0][0]:
+            nb = np.fromiter(links[level], dtype=np.int64, count=len(links[level]))
+            nb = nb[seen[nb] != stamp]
+            if nb.size == 0:
+                continue
+            seen[nb] = stamp
+            worst = -best[0][0]
+            for dd, n in zip(self.dist(q, qn, nb).tolist(), nb.tolist()):
+                if len(best) < ef or dd < worst:
                     heapq.heappush(cand, (dd, n))
                     heapq.heappush(best, (-dd, n))
                     if len(best) > ef:
                         heapq.heappop(best)
+                    worst = -best[0][0]
         return sorted((-d, n) for d, n in best)
 
+    def _pairwise(self, idx: np.ndarray) -> np.ndarray:
+        Y = self.X[idx]
+        G = Y @ Y.T
+        if self.metric == "euclidean":
+            sq = np.diag(G)
+            return sq[:, None] + sq[None, :] - 2.0 * G
+        n = self.norms[idx]
+        return 1.0 - G / (n[:, None] * n[None, :] + 1e-12)
+
     def _select(self, cands: list[tuple[float, int]], m: int) -> list[int]:
         """Neighbour selection heuristic: keep a candidate unless a kept one is closer to it."""
+        if len(cands) <= m:
+            return [c for _, c in cands]
+        idx = np.array([c for _, c in cands], dtype=np.int64)
+        dq = np.array([d for d, _ in cands])
+        # closer[j, i]: candidate i, once kept, is closer to candidate j than the query is
+        closer = self._pairwise(idx) < dq[:, None]
+        blocked = np.zeros(len(idx), dtype=bool)
         kept: list[int] = []
-        for d, c in cands:
+        for j in range(len(idx)):
             if len(kept) >= m:
                 break
-            if kept:
-                dk = self.dist(self.X[c], self.norms[c], kept)
-                if np.any(dk < d):
-                    continue
-            kept.append(c)
+            if blocked[j]:
+                continue
+            kept.append(j)
+            blocked |= closer[:, j]
         if len(kept) < m:
-            for _, c in cands:
-                if c not in kept:
-                    kept.append(c)
-                    if len(kept) >= m:
-                        break
-        return kept
+            chosen = set(kept)
+            kept += [j for j in range(len(idx)) if j not in chosen][: m - len(kept)]
+        return idx[kept].tolist()
 
     def insert(self, i: int, level: int, ef_construction: int) -> None:
         self.levels.append(level)

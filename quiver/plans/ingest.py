@@ -73,7 +73,8 @@ def put_vectors(spark: SparkSession, root: str, out: str | None = None) -> DataF
     """
     out = out or fresh_dir(spark, "put-vectors")
     sp = specs(spark, root)
-    v = R.validated_puts(_puts(spark, root), sp)
+    # validated once: quarantine, snapshot and new specs all read the checkpointed result
+    v = R.validated_puts(_puts(spark, root), sp).checkpoint(eager=True)
     (v.where(~F.col("valid"))
      .select("put_id", "request_id", "collection", "key", "reasons", "received_at")
      .write.mode("errorifexists").parquet(f"{out}/quarantine"))
