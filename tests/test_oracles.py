@@ -25,6 +25,15 @@ CASES = {
     "validate_vectors": (ingest.validate_vectors, ingest.VALIDATE_VECTORS_SQL),
     "knn_join": (search.knn_join, search.KNN_JOIN_SQL),
     "hydrate_results": (paging.hydrate_results, paging.HYDRATE_RESULTS_SQL),
+    "filter_json_key": (filtering.filter_json_key, filtering.FILTER_JSON_KEY_SQL),
+    "filter_not_equals": (filtering.filter_not_equals, filtering.FILTER_NOT_EQUALS_SQL),
+    "filter_range": (filtering.filter_range, filtering.FILTER_RANGE_SQL),
+    "filter_in": (filtering.filter_in, filtering.FILTER_IN_SQL),
+    "filter_not_in": (filtering.filter_not_in, filtering.FILTER_NOT_IN_SQL),
+    "filter_exists": (filtering.filter_exists, filtering.FILTER_EXISTS_SQL),
+    "filter_and": (filtering.filter_and, filtering.FILTER_AND_SQL),
+    "filter_or": (filtering.filter_or, filtering.FILTER_OR_SQL),
+    "filter_not": (filtering.filter_not, filtering.FILTER_NOT_SQL),
 }
 
 
