@@ -246,15 +246,15 @@ SELECT put_id, collection,
 FROM b LEFT JOIN n USING (collection) WHERE key IS NOT NULL AND key <> '' AND vector IS NOT NULL
 """
 
-# Reference SQL (DuckDB) for the rejection reasons of every put record.
-VALIDATE_VECTORS_SQL = """
-WITH p AS (SELECT DISTINCT ON (put_id) put_id, collection, key, coalesce(data.float32, data.vector) AS v, metadata,
-                  received_at, request_id, position FROM vector_puts),
+# Reference SQL (DuckDB): every put record once, with its rejection reasons (empty when valid).
+PUT_REASONS_CTE = """
+WITH p AS (SELECT DISTINCT ON (put_id) put_id, request_id, position, collection, key,
+                  coalesce(data.float32, data.vector) AS v, metadata, received_at FROM vector_puts),
 first_dim AS (SELECT collection, arg_min(len(v), (received_at, request_id, position, put_id)) AS d
               FROM p WHERE v IS NOT NULL AND len(v) > 0 GROUP BY 1),
 dims AS (SELECT coalesce(s.collection, f.collection) AS collection, coalesce(s.dimension, f.d) AS dim
          FROM vector_collections s FULL JOIN first_dim f ON s.collection = f.collection),
-r AS (SELECT p.put_id, list_filter([
+r AS (SELECT p.*, list_sort(list_filter([
         CASE WHEN key IS NULL OR key = '' THEN 'key_missing' END,
         CASE WHEN length(key) > 512 THEN 'key_too_long' END,
         CASE WHEN v IS NULL THEN 'vector_missing' END,
@@ -270,7 +270,44 @@ r AS (SELECT p.put_id, list_filter([
         CASE WHEN CASE WHEN json_valid(metadata) AND json_type(CASE WHEN json_valid(metadata) THEN metadata END) = 'OBJECT'
                        THEN len(json_keys(CASE WHEN json_valid(metadata) THEN metadata END)) END > 50
              THEN 'metadata_too_many_keys' END
-      ], lambda x: x IS NOT NULL) AS reasons
-      FROM p LEFT JOIN dims ON p.collection = dims.collection)
-SELECT put_id, len(reasons) = 0 AS valid, list_sort(reasons) AS reasons FROM r
+      ], lambda x: x IS NOT NULL)) AS reasons
+      FROM p LEFT JOIN dims ON p.collection = dims.collection),
+valid AS (SELECT * FROM r WHERE len(reasons) = 0)
+"""
+
+# Reference SQL (DuckDB) for the rejection reasons of every put record.
+VALIDATE_VECTORS_SQL = PUT_REASONS_CTE + """
+SELECT put_id, len(reasons) = 0 AS valid, reasons FROM r
+"""
+
+# Reference SQL (DuckDB) for the snapshot after applying valid puts: last valid put per key wins.
+PUT_VECTORS_SQL = PUT_REASONS_CTE + """,
+w AS (SELECT collection, key, arg_max(put_id, (received_at, request_id, position, put_id)) AS put_id
+      FROM valid GROUP BY 1, 2)
+SELECT s.collection, s.key, NULL::BIGINT AS put_id, s.vector FROM stored_vectors s
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.collection = s.collection AND w.key = s.key)
+UNION ALL
+SELECT w.collection, w.key, w.put_id, valid.v FROM w JOIN valid ON w.put_id = valid.put_id
+"""
+
+# Reference SQL (DuckDB) for the live keys of the replayed change log (stored rows, valid puts,
+# deletes; by time, then stored < put < delete, then request and position).
+LIVE_KEYS_SQL = PUT_REASONS_CTE + """,
+changes AS (SELECT collection, key, written_at AS ts, 0 AS kind, NULL::BIGINT AS request_id,
+                   NULL::INTEGER AS position, NULL::BIGINT AS put_id FROM stored_vectors
+            UNION ALL SELECT collection, key, received_at, 1, request_id, position, put_id FROM valid
+            UNION ALL SELECT collection, key, requested_at, 2, request_id, NULL, NULL
+                      FROM vector_deletes WHERE key IS NOT NULL),
+last AS (SELECT collection, key, arg_max({'kind': kind, 'put_id': put_id}, (ts, kind, request_id, position)) AS c
+         FROM changes GROUP BY 1, 2)
+SELECT collection, key, c.put_id AS put_id FROM last WHERE c.kind <> 2
+"""
+
+# Reference SQL (DuckDB) for stored rows followed by the unchecked put batch.
+APPEND_VECTORS_SQL = """
+SELECT 'stored' AS origin, row_id AS origin_id, collection, key, vector FROM stored_vectors
+UNION ALL
+SELECT 'put', put_id, collection, key, v FROM
+  (SELECT DISTINCT ON (put_id) put_id, collection, key, coalesce(data.float32, data.vector) AS v FROM vector_puts)
+WHERE key IS NOT NULL AND key <> '' AND v IS NOT NULL
 """
