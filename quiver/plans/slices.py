@@ -39,3 +39,10 @@ def jsonl_slices(spark: SparkSession, root: str, out: str | None = None) -> Data
      .write.mode("errorifexists").parquet(f"{out}/rejected"))
     S.write_jsonl_slices(flagged.where(F.col("_ok")).drop("_ok"), f"{out}/slices")
     return S.read_jsonl_slices(spark, f"{out}/slices")
+
+
+# Reference SQL (DuckDB) for the Parquet slice rows after the round trip.
+PARQUET_SLICES_SQL = """
+SELECT slice_file, row_index, key, vec, coalesce(meta, '{}') AS meta
+FROM staged_slices WHERE slice_file LIKE '%.parquet'
+"""

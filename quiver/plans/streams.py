@@ -41,3 +41,26 @@ def stream_change_log(spark: SparkSession, root: str, out: str | None = None) ->
     live = changelog.live_keys(spark, stored(spark, root), specs(spark, root), out, put_schema, del_schema)
     live.write.mode("overwrite").partitionBy("collection").parquet(f"{out}/live")
     return spark.read.parquet(f"{out}/live").select("collection", "key", "put_id")
+
+
+# Reference SQL (DuckDB) for the state after every staged slice row is consumed: the last valid
+# slice row per key (slice file, then row) replaces the stored row.
+STREAM_INGEST_SQL = """
+WITH first_dim AS (SELECT collection, arg_min(len(vec), (slice_file, row_index)) AS d
+                   FROM staged_slices WHERE vec IS NOT NULL AND len(vec) > 0 GROUP BY 1),
+dims AS (SELECT coalesce(c.collection, f.collection) AS collection, coalesce(c.dimension, f.d) AS dim
+         FROM vector_collections c FULL JOIN first_dim f ON c.collection = f.collection),
+valid AS (SELECT s.* FROM staged_slices s LEFT JOIN dims ON s.collection = dims.collection
+          WHERE s.key IS NOT NULL AND s.key <> '' AND length(s.key) <= 512
+            AND s.vec IS NOT NULL AND len(s.vec) > 0 AND len(s.vec) = dims.dim
+            AND len(list_filter(s.vec, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+            AND (s.meta IS NULL OR (coalesce(CASE WHEN json_valid(s.meta) THEN json_type(s.meta) END, '') = 'OBJECT'
+                 AND strlen(s.meta) <= 8192
+                 AND len(json_keys(CASE WHEN json_valid(s.meta) THEN s.meta END)) <= 50))),
+w AS (SELECT collection, key, arg_max({'f': slice_file, 'r': row_index, 'v': vec}, (slice_file, row_index)) AS b
+      FROM valid GROUP BY 1, 2)
+SELECT s.collection, s.key, NULL::VARCHAR AS slice_file, NULL::INTEGER AS row_index, s.vector FROM stored_vectors s
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.collection = s.collection AND w.key = s.key)
+UNION ALL
+SELECT collection, key, b.f, b.r, b.v FROM w
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from quiver.plans import catalog, filtering, ingest, paging, search, vectors
+from quiver.plans import catalog, filtering, ingest, paging, search, slices, streams, vectors
 
 CASES = {
     "min_slice_search": (search.min_slice_search, search.MIN_SLICE_SEARCH_SQL),
@@ -37,6 +37,8 @@ CASES = {
     "put_vectors": (ingest.put_vectors, ingest.PUT_VECTORS_SQL),
     "tombstone_vectors": (ingest.tombstone_vectors, ingest.LIVE_KEYS_SQL),
     "append_vectors": (ingest.append_vectors, ingest.APPEND_VECTORS_SQL),
+    "stream_ingest": (streams.stream_ingest, streams.STREAM_INGEST_SQL),
+    "parquet_slices": (slices.parquet_slices, slices.PARQUET_SLICES_SQL),
 }
 
 
