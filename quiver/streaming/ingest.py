@@ -32,11 +32,20 @@ def slice_order() -> "F.Column":
 
 
 def validate_slices(batch: DataFrame, dims: DataFrame) -> DataFrame:
-    """Adds ``reasons`` and ``valid`` to slice rows (meta null counts as {})."""
-    return (batch.join(dims, "collection", "left")
-            .withColumn("reasons", R.rejection_reasons(F.col("key"), F.col("vec"), F.col("meta"),
-                                                       F.col("dimension"), object_required=True))
-            .withColumn("valid", F.size("reasons") == 0))
+    """Adds ``reasons``, ``valid`` and ``pending_dim`` to slice rows (meta null counts as {}).
+
+    Rows of a collection with a spec are checked against its dimension. Rows of a collection
+    without one pass the dimension check here (``pending_dim``); the live view checks them
+    against the collection's first non-empty row over everything consumed.
+    """
+    joined = batch.join(dims, "collection", "left")
+    has_spec = F.col("dimension").isNotNull()
+    dim = F.when(has_spec, F.col("dimension")).otherwise(F.size("vec"))
+    return (joined
+            .withColumn("reasons", R.rejection_reasons(F.col("key"), F.col("vec"), F.col("meta"), dim,
+                                                       object_required=True))
+            .withColumn("valid", F.size("reasons") == 0)
+            .withColumn("pending_dim", ~has_spec))
 
 
 def _batch_writer(out: str, dims: DataFrame):
@@ -46,9 +55,15 @@ def _batch_writer(out: str, dims: DataFrame):
             (checked.where(~F.col("valid"))
              .select("slice_file", "row_index", "collection", "key", "reasons")
              .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
+            # first non-empty row of each collection without a spec, for its dimension
+            (checked.where(F.col("pending_dim") & F.col("vec").isNotNull() & (F.size("vec") > 0))
+             .groupBy("collection")
+             .agg(F.min_by(F.size("vec"), F.struct("slice_file", "row_index")).alias("dim"),
+                  F.min(F.struct("slice_file", "row_index")).alias("first"))
+             .write.mode("overwrite").parquet(f"{out}/first_rows/batch={batch_id}"))
             good = checked.where("valid").select(
                 "collection", "key", "slice_file", "row_index", F.col("vec").alias("vector"),
-                F.coalesce("meta", F.lit("{}")).alias("meta"))
+                F.coalesce("meta", F.lit("{}")).alias("meta"), "pending_dim")
             good.write.mode("overwrite").partitionBy("collection").parquet(f"{out}/changes/batch={batch_id}")
             (good.groupBy("collection").agg(F.count(F.lit(1)).alias("rows_added"))
              .withColumn("batch_id", F.lit(batch_id))
@@ -76,7 +91,14 @@ def live_rows(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
                          "vector")
     if not path_exists(spark, f"{out}/changes"):
         return base.drop("_origin")
-    changes = spark.read.parquet(f"{out}/changes").select(
-        "collection", "key", F.lit(1).alias("_origin"), "slice_file", "row_index", "vector")
+    changes = spark.read.parquet(f"{out}/changes")
+    if path_exists(spark, f"{out}/first_rows"):
+        firsts = (spark.read.parquet(f"{out}/first_rows").groupBy("collection")
+                  .agg(F.min_by("dim", "first").alias("_first_dim")))
+        changes = changes.join(firsts, "collection", "left")
+    else:
+        changes = changes.withColumn("_first_dim", F.lit(None).cast("int"))
+    changes = (changes.where(~F.col("pending_dim") | (F.size("vector") == F.col("_first_dim")))
+               .select("collection", "key", F.lit(1).alias("_origin"), "slice_file", "row_index", "vector"))
     allrows = base.unionByName(changes)
     return R.last_per_key(allrows, ["collection", "key"], slice_order(), ["slice_file", "row_index", "vector"])
