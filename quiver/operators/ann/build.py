@@ -9,6 +9,7 @@ is kept as is and reported READY; writes elsewhere never trigger a build.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +72,7 @@ def build_indexes(spark: SparkSession, specs: DataFrame, rows: DataFrame, out: s
         base = f"{out}/{name}/ivf_pq"
         cells.to_frame(spark).write.mode("errorifexists").parquet(f"{base}/centroids")
         codebooks.to_frame(spark).write.mode("errorifexists").parquet(f"{base}/codebooks")
-        x = ivf.training_points(sel, normalise).select("key", "x")
-        assigned = sel.join(x, "key").withColumn("cell", ivf.assign_column(spark, cells, F.col("x")))
+        assigned = sel.withColumn("cell", ivf.assign_column(spark, cells, ivf.space_column(normalise)))
         (assigned.select("cell", "key", pq.encode_column(spark, codebooks).alias("codes"))
          .write.mode("errorifexists").partitionBy("cell").parquet(f"{base}/codes"))
         done.append((name, "IVF_PQ"))
@@ -83,3 +83,55 @@ def build_indexes(spark: SparkSession, specs: DataFrame, rows: DataFrame, out: s
                  F.current_timestamp().alias("built_at"))
          .write.mode("append").parquet(manifest_path))
     return planned.select("collection", "status", "index_type", "nlist", "m", "hnsw_m", "ef_construction")
+
+
+def _load_ivf_pq(spark: SparkSession, base: str, dim: int):
+    cents = sorted(spark.read.parquet(f"{base}/centroids").collect())
+    cells = ivf.IvfModel(np.array([r.centroid for r in cents], dtype=np.float64),
+                         np.array([r.size for r in cents], dtype=np.int64))
+    book_rows = spark.read.parquet(f"{base}/codebooks").collect()
+    m = 1 + max(r.subspace for r in book_rows)
+    k = 1 + max(r.code for r in book_rows)
+    books = np.zeros((m, k, len(book_rows[0].centroid)))
+    for r in book_rows:
+        books[r.subspace, r.code] = r.centroid
+    return cells, pq.PqModel(books, dim)
+
+
+def add_to_indexes(spark: SparkSession, index_dir: str, new_rows: DataFrame, batch_id: int) -> None:
+    """Add rows (collection, key, vector) to the indexes built under ``index_dir`` without
+    retraining: IVF-PQ rows get their cell and codes, HNSW rows a new graph shard per batch.
+    Everything a batch adds goes to ``.../batch=<id>`` folders written with overwrite, so a
+    replayed batch changes nothing; a later batch supersedes older rows of the same key.
+    """
+    manifest_path = f"{index_dir}/_manifest"
+    if not path_exists(spark, manifest_path):
+        return
+    # the manifest has one row per built collection
+    built = spark.read.parquet(manifest_path).select("collection", "algorithm", "dimension", "metric").collect()
+    names = [r.collection for r in built]
+    rows = new_rows.where(F.col("collection").isin(names)).persist()
+    try:
+        counts = rows.groupBy("collection").agg(F.count(F.lit(1)).alias("rows_added"))
+        for r in built:
+            if r.algorithm != "IVF_PQ":
+                continue
+            sel = rows.where(F.col("collection") == r.collection)
+            base = f"{index_dir}/{r.collection}/ivf_pq"
+            cells, books = _load_ivf_pq(spark, base, r.dimension)
+            normalise = r.metric == "cosine"
+            (sel.withColumn("cell", ivf.assign_column(spark, cells, ivf.space_column(normalise)))
+             .select("cell", "key", pq.encode_column(spark, books).alias("codes"), F.lit(batch_id).alias("batch_id"))
+             .write.mode("overwrite").partitionBy("cell").parquet(f"{base}/codes_added/batch={batch_id}"))
+        graph_names = [r.collection for r in built if r.algorithm == "HNSW"]
+        if graph_names:
+            metrics = spark.createDataFrame([(r.collection, r.metric) for r in built], "collection string, metric string")
+            sel = rows.where(F.col("collection").isin(graph_names)).join(metrics, "collection")
+            (hnsw.build(sel).write.mode("overwrite").partitionBy("collection")
+             .parquet(f"{index_dir}/hnsw_added/batch={batch_id}"))
+        (counts.join(spark.createDataFrame([(r.collection, r.algorithm) for r in built],
+                                           "collection string, algorithm string"), "collection")
+         .withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").parquet(f"{index_dir}/_manifest_updates/batch={batch_id}"))
+    finally:
+        rows.unpersist()

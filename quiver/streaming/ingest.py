@@ -48,7 +48,7 @@ def validate_slices(batch: DataFrame, dims: DataFrame) -> DataFrame:
             .withColumn("pending_dim", ~has_spec))
 
 
-def _batch_writer(out: str, dims: DataFrame):
+def _batch_writer(out: str, dims: DataFrame, index_dir: str | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = validate_slices(batch, dims).persist()
         try:
@@ -68,19 +68,28 @@ def _batch_writer(out: str, dims: DataFrame):
             (good.groupBy("collection").agg(F.count(F.lit(1)).alias("rows_added"))
              .withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").parquet(f"{out}/manifest/batch={batch_id}"))
+            if index_dir is not None:
+                from quiver.operators.ann.build import add_to_indexes
+
+                add_to_indexes(batch.sparkSession, index_dir,
+                               good.where(~F.col("pending_dim")).select("collection", "key", "vector"), batch_id)
         finally:
             checked.unpersist()
     return write
 
 
 def start(spark: SparkSession, source_glob: str, base_dir: str, dims: DataFrame, out: str, checkpoint: str,
-          max_files_per_trigger: int | None = None):
-    """Start the ingest stream over files matching ``source_glob`` and return the query."""
+          max_files_per_trigger: int | None = None, index_dir: str | None = None):
+    """Start the ingest stream over files matching ``source_glob`` and return the query.
+
+    With ``index_dir`` (a folder written by the index build job), each batch's rows are also
+    added to the indexes built there.
+    """
     reader = spark.readStream.schema(SLICE_ROW_SCHEMA).option("basePath", base_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_glob)
-    return (stream.writeStream.foreachBatch(_batch_writer(out, dims))
+    return (stream.writeStream.foreachBatch(_batch_writer(out, dims, index_dir))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

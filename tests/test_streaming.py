@@ -51,3 +51,26 @@ def test_slice_stream_resumes_without_loss_or_double_apply(spark, data_dir):
                   + [(c, k, None, None) for c, k in _rows(kept, ["collection", "key"])],
                   key=lambda t: tuple("" if x is None else x for x in t))
     assert sorted(got, key=lambda t: tuple("" if x is None else x for x in t)) == want
+
+
+def test_stream_adds_rows_to_built_indexes(spark, data_dir):
+    from quiver.operators.ann.build import build_indexes
+
+    root = os.path.join(data_dir, "sf0.01")
+    work = tempfile.mkdtemp(prefix="stream-index-")
+    specs = read_table(spark, root, "vector_collections").withColumn(
+        "metric", F.lower(F.coalesce("distance_metric", F.lit("cosine"))))
+    stored = read_table(spark, root, "stored_vectors")
+    index_dir = os.path.join(work, "index")
+    build_indexes(spark, specs, stored, index_dir).collect()
+    dims = specs.select("collection", F.col("dimension").cast("int"))
+    src = os.path.join(root, "staged_slices.parque[t]")
+    q = stream_ingest.start(spark, src, root, dims, os.path.join(work, "out"), os.path.join(work, "ckpt"),
+                            index_dir=index_dir)
+    q.awaitTermination()
+    added = {r.collection: r.rows_added for r in spark.read.parquet(os.path.join(index_dir, "_manifest_updates")).collect()}
+    consumed = {r.collection: r.rows_added for r in spark.read.parquet(os.path.join(work, "out", "manifest")).collect()}
+    built = {r.collection for r in spark.read.parquet(os.path.join(index_dir, "_manifest")).collect()}
+    assert added and all(added[c] == consumed[c] for c in added) and set(added) <= built
+    codes = spark.read.parquet(os.path.join(index_dir, "news_clips", "ivf_pq", "codes_added"))
+    assert codes.count() == added.get("news_clips", 0)
