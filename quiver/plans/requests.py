@@ -43,10 +43,11 @@ def top_k_col(col: str = "top_k") -> Column:
     return F.coalesce(F.col(col), F.lit(DEFAULT_TOP_K))
 
 
-def request_checks(req: DataFrame, sp: DataFrame) -> DataFrame:
+def request_checks(req: DataFrame, sp: DataFrame, check_filter: bool = True) -> DataFrame:
     """Adds ``kind``, ``reasons`` (sorted) and ``valid`` to search requests, plus spec columns.
 
-    ``sp`` holds ``collection``, ``dimension`` and ``metric`` for each spec.
+    ``sp`` holds ``collection``, ``dimension`` and ``metric`` for each spec. Jobs that ignore
+    filters pass ``check_filter=False``.
     """
     qv = F.col("query_vector.float32")
     kind = (F.when(qv.isNotNull(), "vector")
@@ -59,7 +60,7 @@ def request_checks(req: DataFrame, sp: DataFrame) -> DataFrame:
         F.when(F.col("kind").isNull(), "query_missing"),
         F.when((F.col("kind") == "vector") & known & (F.size(qv) != F.col("dimension")), "dimension_mismatch"),
         F.when((F.col("kind") == "vector") & ~V.is_finite_vector(qv), "vector_not_finite"),
-        F.when(~valid_filter(F.col("filter")), "filter_invalid"),
+        F.when(~valid_filter(F.col("filter")), "filter_invalid") if check_filter else F.lit(None).cast("string"),
     ))
     return (req.join(sp.select("collection", "dimension", "metric"), "collection", "left")
             .withColumn("kind", kind)
@@ -87,7 +88,7 @@ def answerable_requests(spark: SparkSession, root: str, kind: str = "vector", ig
         req = req.where(F.col("collection") == collection)
     if ignore_filter:
         req = req.withColumn("filter", F.lit(None).cast("string"))
-    checked = request_checks(req, specs(spark, root))
+    checked = request_checks(req, specs(spark, root), check_filter=not ignore_filter)
     ok = checked.where(F.col("valid") & (F.col("kind") == kind)).withColumn("k", top_k_col())
     return ok.checkpoint(eager=True)
 
