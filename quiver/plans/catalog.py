@@ -159,3 +159,50 @@ SCAN_COLLECTION_SQL = """
 SELECT key, vector, metadata_json, category, score, published_date, is_public, age
 FROM stored_vectors WHERE collection = 'photo_tiles'
 """
+
+
+def vector_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection with stored rows: how many vectors have the wrong dimension for the spec,
+    a null, NaN or infinite element, all zeros, or an exact copy in another row of the same
+    collection. Copies are found by grouping on the vector itself (a partial aggregate), so a
+    vector repeated across a third of all rows is still counted map-side."""
+    from quiver.functions import vectors as V
+
+    rows = stored(spark, root).join(specs(spark, root).select("collection", "dimension"), "collection", "left")
+    flags = rows.select(
+        "collection", "vector",
+        (F.col("dimension").isNotNull() & (F.size("vector") != F.col("dimension"))).alias("wrong_dim"),
+        (~V.is_finite_vector("vector")).alias("non_finite"),
+        (V.is_finite_vector("vector") & (F.size("vector") > 0) & F.forall("vector", lambda x: x == 0)).alias("zero"))
+    per = flags.groupBy("collection").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("wrong_dim").alias("wrong_dimension"),
+        F.count_if("non_finite").alias("non_finite"),
+        F.count_if("zero").alias("zero_vectors"))
+    copies = (flags.groupBy("collection", "vector").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+              .groupBy("collection").agg(F.sum("n").alias("duplicate_rows")))
+    return (per.join(copies, "collection", "left")
+            .select("collection", F.col("rows").cast("bigint"), F.col("wrong_dimension").cast("bigint"),
+                    F.col("non_finite").cast("bigint"), F.col("zero_vectors").cast("bigint"),
+                    F.coalesce("duplicate_rows", F.lit(0)).cast("bigint").alias("duplicate_rows")))
+
+
+# Reference SQL (DuckDB) for the per-collection vector quality counts.
+VECTOR_QUALITY_REPORT_SQL = """
+WITH r AS (SELECT s.collection, s.vector, c.dimension,
+                  len(list_filter(s.vector, lambda x: x IS NULL OR NOT isfinite(x))) > 0 AS non_finite
+           FROM stored_vectors s LEFT JOIN vector_collections c ON s.collection = c.collection),
+per AS (SELECT collection, count(*) AS rows,
+               count(*) FILTER (WHERE dimension IS NOT NULL AND len(vector) <> dimension) AS wrong_dimension,
+               count(*) FILTER (WHERE non_finite) AS non_finite,
+               count(*) FILTER (WHERE NOT non_finite AND len(vector) > 0
+                                AND len(list_filter(vector, lambda x: x <> 0)) = 0) AS zero_vectors
+        FROM r GROUP BY 1),
+dup AS (SELECT collection, sum(n) AS duplicate_rows FROM
+          (SELECT collection, vector, count(*) AS n FROM stored_vectors GROUP BY 1, 2 HAVING count(*) > 1)
+        GROUP BY 1)
+SELECT per.collection, rows::BIGINT AS rows, wrong_dimension::BIGINT AS wrong_dimension,
+       non_finite::BIGINT AS non_finite, zero_vectors::BIGINT AS zero_vectors,
+       coalesce(dup.duplicate_rows, 0)::BIGINT AS duplicate_rows
+FROM per LEFT JOIN dup ON per.collection = dup.collection
+"""

@@ -39,6 +39,7 @@ CASES = {
     "append_vectors": (ingest.append_vectors, ingest.APPEND_VECTORS_SQL),
     "stream_ingest": (streams.stream_ingest, streams.STREAM_INGEST_SQL),
     "parquet_slices": (slices.parquet_slices, slices.PARQUET_SLICES_SQL),
+    "vector_quality_report": (catalog.vector_quality_report, catalog.VECTOR_QUALITY_REPORT_SQL),
 }
 
 
