@@ -8,7 +8,6 @@ every rewrite goes to a new folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quiver.session import path_exists
 from quiver.sources.tables import STORED_SCHEMA

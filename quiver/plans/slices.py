@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.functions import vectors as V
 from quiver.functions.metadata import is_object
 from quiver.session import fresh_dir
 from quiver.sources import slices as S

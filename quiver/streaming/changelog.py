@@ -11,7 +11,6 @@ is written per collection; it equals the batch replay whatever the batch boundar
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quiver.operators import records as R
 from quiver.operators import writes as W
