@@ -1,32 +1,100 @@
-"""Key-ordered paging for many list requests at once.
+"""Key-ordered paging for many list requests at once, by exact ranks.
 
-Each request wants the first ``m`` keys of its collection after a token (optionally within
-one hash segment). Rows of a collection are split into hash blocks; every (request block,
-row block) pair meets in one Arrow task that sorts the block's keys once and answers each
-request with a binary search, emitting at most ``m`` keys per request and block. A per-request
-window keeps the first ``m`` overall. No request is ever paired with rows one by one.
+Each request wants the first ``m`` keys of its collection (optionally of one hash segment)
+after a token. Keys are ranked inside their (collection, segment count, segment) group with a
+range-partitioned sort; a token's rank is the number of keys not above it, found by ranking
+tokens and keys together. A page is then the keys whose rank lies in ``[start, start + m)``,
+reached by an equi-join on rank buckets: a request touches only the buckets its page spans,
+so no request is ever paired with a whole collection. Collections that fit one block skip the
+ranking and are answered by one sorted pass per block.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quiver.operators.ids import dense_ids
 from quiver.operators.knn import typed_frame
 from quiver.session import ship_package
 
+BUCKET = 4096
 ROW_BLOCK = 65536
 REQUEST_BLOCK = 1024
 
 
-def first_keys_after(requests: DataFrame, rows: DataFrame, carry=(), row_block: int = ROW_BLOCK,
-                     request_block: int = REQUEST_BLOCK) -> DataFrame:
+def _group(collection: Column, seg_n: Column, seg: Column) -> Column:
+    return F.struct(collection.alias("c"), seg_n.alias("n"), seg.alias("s"))
+
+
+def first_keys_after(requests: DataFrame, rows: DataFrame, carry=(), small_rows: int = ROW_BLOCK) -> DataFrame:
     """``requests``: rid, collection, m, token (null for none), seg_n, seg_id (null for none).
     ``rows``: collection, key, seg_hash (bigint) and ``carry`` columns.
-    Returns rid, rank, key, carry for each request's first m keys in binary order.
+    Returns rid, rank, key and the carry columns for each request's first m keys in binary order.
+
+    Collections of at most ``small_rows`` rows are paged inside one block; larger ones by ranks.
+    The per-collection row counts (one row per collection) are read on the driver to choose.
+    """
+    sizes = rows.groupBy("collection").count().collect()
+    large = [c for c, n in sizes if n > small_rows]
+    carry = [c for c in carry if c not in ("key", "collection", "seg_hash")]
+    small_part = _first_keys_in_blocks(requests.where(~F.col("collection").isin(large)),
+                                       rows.where(~F.col("collection").isin(large)), carry, row_block=small_rows)
+    if not large:
+        return small_part
+    return small_part.unionByName(_first_keys_by_rank(requests.where(F.col("collection").isin(large)),
+                                                      rows.where(F.col("collection").isin(large)), carry))
+
+
+def _first_keys_by_rank(requests: DataFrame, rows: DataFrame, carry=(), bucket: int = BUCKET) -> DataFrame:
+    """Pages by exact ranks (see the module docstring)."""
+    carry = [c for c in carry if c not in ("key", "collection", "seg_hash")]
+    sn = F.coalesce(F.col("seg_n"), F.lit(0)).cast("bigint")
+    req = requests.select(
+        "rid", "collection", "m", "token", sn.alias("_n"),
+        F.when(F.col("seg_n").isNotNull(), F.col("seg_id")).otherwise(F.lit(0)).cast("bigint").alias("_s"))
+    req = req.withColumn("_g", _group(F.col("collection"), F.col("_n"), F.col("_s")))
+    # each key once per segment count its collection's requests use (0 stands for no segments)
+    counts = req.select("collection", "_n").distinct()
+    keyed = rows.join(counts, "collection").withColumn(
+        "_s", F.when(F.col("_n") == 0, F.lit(0).cast("bigint")).otherwise(F.pmod(F.col("seg_hash"), F.col("_n"))))
+    keyed = keyed.withColumn("_g", _group(F.col("collection"), F.col("_n"), F.col("_s")))
+    wanted = req.select("_g").distinct()
+    keyed = keyed.join(wanted, "_g", "left_semi")
+    ranked = dense_ids(keyed.select("_g", "key", *carry), "_g", ["key"]).withColumnRenamed("_idx", "_pos")
+    sizes = ranked.groupBy("_g").agg(F.count(F.lit(1)).alias("_size"))
+
+    # rank of each token: its place among keys and tokens, less its place among tokens
+    has_token = F.col("token").isNotNull() & (F.col("token") != "")
+    tokens = req.where(has_token).select("_g", F.col("token").alias("_k"), "rid")
+    both = (ranked.select("_g", F.col("key").alias("_k"), F.lit(0).alias("_t"), F.lit(None).cast("bigint").alias("rid"))
+            .unionByName(tokens.select("_g", "_k", F.lit(1).alias("_t"), "rid")))
+    in_both = dense_ids(both, "_g", ["_k", "_t", "rid"]).where(F.col("_t") == 1).select("rid", F.col("_idx").alias("_u"))
+    among = dense_ids(tokens, "_g", ["_k", "rid"]).select("rid", F.col("_idx").alias("_v"))
+    starts = in_both.join(among, "rid").select("rid", (F.col("_u") - F.col("_v")).alias("_start"))
+
+    q = (req.join(starts, "rid", "left").withColumn("_start", F.coalesce("_start", F.lit(0)))
+         .join(sizes, "_g")
+         .withColumn("_end", F.least(F.col("_start") + F.col("m"), F.col("_size")))
+         .where(F.col("_end") > F.col("_start"))
+         .select("rid", "_g", "_start", "_end",
+                 F.explode(F.sequence((F.col("_start") / bucket).cast("bigint"),
+                                      ((F.col("_end") - 1) / bucket).cast("bigint"))).alias("_b")))
+    keys = ranked.withColumn("_b", (F.col("_pos") / bucket).cast("bigint"))
+    page = (keys.join(q, ["_g", "_b"])
+            .where((F.col("_pos") >= F.col("_start")) & (F.col("_pos") < F.col("_end"))))
+    return page.select("rid", (F.col("_pos") - F.col("_start") + 1).cast("int").alias("rank"), "key", *carry)
+
+
+def _first_keys_in_blocks(requests: DataFrame, rows: DataFrame, carry=(), row_block: int = ROW_BLOCK,
+                          request_block: int = REQUEST_BLOCK) -> DataFrame:
+    """Pages by hash blocks: every (request block, row block) pair meets in one Arrow task that
+    sorts the block's keys once and answers each request by binary search, emitting at most
+    ``m`` keys per request and block; a per-request window keeps the first ``m``. Used for
+    collections that fit one row block, where it is one pass with no extra sort.
     """
     ship_package(requests.sparkSession)
     carry = [c for c in carry if c != "key"]
