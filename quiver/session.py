@@ -37,9 +37,11 @@ def shared_root(spark: SparkSession) -> str:
     Cluster sessions must configure the setting.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if conf:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf)
         return conf.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
