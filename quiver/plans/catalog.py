@@ -53,11 +53,15 @@ def collection_stats(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("alive_count", F.col("row_count") - F.col("deleted_count")))
 
 
-def collection_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Specs sorted by name with dimension, data type, metric, creation time and vector count."""
+def collection_inventory(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
+    """Specs sorted by name with dimension, data type, metric, creation time and vector count;
+    optionally only names starting with ``prefix`` (an exact name describes one collection)."""
     from pyspark.sql import Window
 
-    inv = (specs(spark, root).join(_counts(spark, root), "collection", "left")
+    sp = specs(spark, root)
+    if prefix is not None:
+        sp = sp.where(F.col("collection").startswith(prefix))
+    inv = (sp.join(_counts(spark, root), "collection", "left")
            .select("collection", F.col("dimension").cast("int"), F.lit("float32").alias("data_type"), "metric",
                    "created_at", F.coalesce("n", F.lit(0)).cast("bigint").alias("vector_count")))
     # one row per spec: the catalog is small, so ranking it in one window is fine

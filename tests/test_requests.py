@@ -35,3 +35,14 @@ def test_unfiltered_requests_match_batch_knn(spark, data_dir):
     b = sorted(tuple(r) for r in search.knn_join(spark, root).join(unfiltered, "query_id")
                .select("query_id", "rank", "key").collect())
     assert a == b and len(a) > 0
+
+
+def test_inventory_prefix(spark, data_dir):
+    from quiver.plans import catalog
+
+    root = os.path.join(data_dir, "sf0.01")
+    everything = catalog.collection_inventory(spark, root).collect()
+    some = catalog.collection_inventory(spark, root, prefix="ca").collect()
+    assert [r.collection for r in everything] == sorted(r.collection for r in everything)
+    assert [r.collection for r in some] == [r.collection for r in everything if r.collection.startswith("ca")]
+    assert [r.rank for r in some] == list(range(1, len(some) + 1))
