@@ -209,3 +209,40 @@ SELECT per.collection, rows::BIGINT AS rows, wrong_dimension::BIGINT AS wrong_di
        coalesce(dup.duplicate_rows, 0)::BIGINT AS duplicate_rows
 FROM per LEFT JOIN dup ON per.collection = dup.collection
 """
+
+
+def metadata_key_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection and metadata key: how many stored rows carry a non-null value for it in the
+    merged metadata object, the share of the collection's rows, and whether it is a typed
+    column. Keys are counted with one explode and a partial aggregate, so a key present in
+    every row is combined map-side."""
+    from quiver.functions.json_values import merged_members
+    from quiver.sources.tables import TYPED_COLUMNS
+
+    rows = stored(spark, root)
+    per_key = (rows.select("collection", F.explode(F.map_keys(merged_members())).alias("metadata_key"))
+               .groupBy("collection", "metadata_key").agg(F.count(F.lit(1)).alias("rows_with_key")))
+    return (per_key.join(_counts(spark, root), "collection")
+            .select("collection", "metadata_key", F.col("rows_with_key").cast("bigint"),
+                    (F.col("rows_with_key") / F.col("n")).alias("share"),
+                    F.col("metadata_key").isin(*TYPED_COLUMNS).alias("typed")))
+
+
+# Reference SQL (DuckDB) for metadata key coverage: JSON members with non-null values and
+# non-null typed columns, each key counted once per row.
+METADATA_KEY_COVERAGE_SQL = """
+WITH j AS (SELECT row_id, collection, metadata_json AS m FROM stored_vectors WHERE json_valid(metadata_json)),
+members AS (SELECT row_id, collection, k AS metadata_key
+            FROM (SELECT row_id, collection, m, unnest(json_keys(m)) AS k FROM j)
+            WHERE json_type(json_extract(m, '$."' || k || '"')) <> 'NULL'),
+typed AS (SELECT row_id, collection, 'category' AS metadata_key FROM stored_vectors WHERE category IS NOT NULL
+          UNION ALL SELECT row_id, collection, 'score' FROM stored_vectors WHERE score IS NOT NULL
+          UNION ALL SELECT row_id, collection, 'published_date' FROM stored_vectors WHERE published_date IS NOT NULL
+          UNION ALL SELECT row_id, collection, 'is_public' FROM stored_vectors WHERE is_public IS NOT NULL
+          UNION ALL SELECT row_id, collection, 'age' FROM stored_vectors WHERE age IS NOT NULL),
+allk AS (SELECT DISTINCT row_id, collection, metadata_key FROM (SELECT * FROM members UNION ALL SELECT * FROM typed)),
+n AS (SELECT collection, count(*) AS n FROM stored_vectors GROUP BY 1)
+SELECT a.collection, a.metadata_key, count(*)::BIGINT AS rows_with_key, count(*) / any_value(n.n) AS share,
+       a.metadata_key IN ('category', 'score', 'published_date', 'is_public', 'age') AS typed
+FROM allk a JOIN n ON a.collection = n.collection GROUP BY a.collection, a.metadata_key
+"""

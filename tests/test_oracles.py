@@ -40,6 +40,7 @@ CASES = {
     "stream_ingest": (streams.stream_ingest, streams.STREAM_INGEST_SQL),
     "parquet_slices": (slices.parquet_slices, slices.PARQUET_SLICES_SQL),
     "vector_quality_report": (catalog.vector_quality_report, catalog.VECTOR_QUALITY_REPORT_SQL),
+    "metadata_key_coverage": (catalog.metadata_key_coverage, catalog.METADATA_KEY_COVERAGE_SQL),
 }
 
 
