@@ -32,13 +32,14 @@ def create_collections(spark: SparkSession, new_specs: DataFrame, catalog: str)
         spark.createDataFrame([], STORED_SCHEMA).write.partitionBy("collection").parquet(data_path)
 
 
-def compact(rows: DataFrame, out: str, files_per_collection_rows: int = 1_000_000) -> None:
+def compact(rows: DataFrame, out: str, rows_per_file: int = 1_000_000) -> None:
     """Rewrite rows into ``out`` partitioned by collection, range-clustered and sorted by key.
 
     Range partitioning on (collection, key) keeps a large collection spread over many tasks
-    and files, each holding a contiguous key range.
+    and files, each holding a contiguous key range of about ``rows_per_file`` rows at most.
     """
-    n = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    total = rows.count()
+    n = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // rows_per_file))
     (rows.repartitionByRange(n, "collection", "key")
      .sortWithinPartitions("collection", "key")
      .write.mode("errorifexists").option("compression", "zstd")
