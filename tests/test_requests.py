@@ -76,3 +76,13 @@ def test_search_request_reasons(spark):
     assert got[6] == ("vector", ["collection_unknown"])
     assert got[7] == ("vector", ["filter_invalid"])
     assert got[8] == ("vector", ["filter_invalid"])
+
+
+def test_compaction_keeps_every_row(spark, data_dir):
+    from quiver.plans import catalog
+
+    root = os.path.join(data_dir, "sf0.01")
+    got = catalog.compact_collection(spark, root)
+    want = read_table(spark, root, "stored_vectors").select(*got.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
