@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm import languages, simhash
+from quiver.llm import bpe, contamination, credentials, languages, simhash
 from quiver.sources.tables import read_table
 
 
@@ -25,3 +25,35 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(crc_of_id(3) == 1, F.lit(False))
     profiles = languages.learn_profiles(docs.where(~held_out))
     return languages.identify(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that contains at least 0.8 of a test item's five-word shingles, with the item."""
+    return contamination.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets in every document: counts and a hash of the certain kinds, and all spans.
+
+    ``n_live`` counts spans whose secret isn't a widely copied example.
+    """
+    found = credentials.scan(read_table(spark, root, "documents"))
+    base = F.filter("spans", lambda s: s["certain"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: ~s["example"])).cast("long").alias("n_live"),
+    )
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts and hashes of every document's ids and decoded text, by the multilingual byte-level vocabulary."""
+    return bpe.digests(read_table(spark, root, "documents"), bpe.read_ranks(spark))

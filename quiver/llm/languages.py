@@ -80,7 +80,7 @@ class Profiles:
 def learn_profiles(labelled: DataFrame, top: int = PROFILE, sample: int = SAMPLE) -> Profiles:
     """Profiles of every non-null ``lang`` of the labelled documents.
 
-    About ``sample`` documents of each language, picked by a hash of their text's id, are read;
+    About ``sample`` documents of each language, picked by a hash of their ids, are read;
     their n-gram counts are added up in Spark. The driver gets ``top`` n-grams per language.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
@@ -107,6 +107,14 @@ def learn_profiles(labelled: DataFrame, top: int = PROFILE, sample: int = SAMPLE
     return Profiles(languages, keys, ranks, top)
 
 
+def in_known_languages(docs: DataFrame, profiles: Profiles, least: float) -> DataFrame:
+    """The documents with a letter and a score of at least ``least``; a missing ``lang`` is filled in."""
+    renamed = docs.select(*(F.col(f"`{c}`").alias(c if c == "text" else f"__{c}") for c in docs.columns))
+    judged = identify(renamed, profiles, tuple(renamed.columns)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
+    judged = judged.withColumn("__lang", F.coalesce("__lang", "lang_pred"))
+    return judged.select(*(F.col(a).alias(c) for a, c in zip(renamed.columns, docs.columns)))
+
+
 def identify(docs: DataFrame, profiles: Profiles, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of every document with ``lang_pred`` and ``score`` (0 to 1).
 

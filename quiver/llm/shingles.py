@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import repeat
 
 import numpy as np
@@ -10,23 +11,28 @@ from xxhash import xxh64_intdigest
 SEED = 42
 
 
+def plain_words(text: str) -> list[str]:
+    """The text's runs of letters, digits and underscores, in lower case."""
+    return re.findall(r"\w+", text.lower())
+
+
 def ascii_words(text: str) -> list[bytes]:
     """The text's runs of anything but ASCII white space, with A-Z in lower case."""
     return text.encode("utf-8", "surrogatepass").lower().split()
 
 
-def shingle_texts(words: list[bytes], size: int) -> list[bytes]:
+def shingle_texts[T: (str, bytes)](words: list[T], size: int) -> list[T]:
     """Every run of ``size`` words, joined by spaces; a shorter sequence is one shingle, no words are none."""
+    space = " " if words and isinstance(words[0], str) else b" "
     if len(words) <= size:
-        return [b" ".join(words)] if words else []
-    joined = b" ".join(words)
+        return [space.join(words)] if words else []
+    joined = space.join(words)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     ends = np.cumsum(lengths + 1) - 1
-    starts = ends - lengths
-    return [joined[a:b] for a, b in zip(starts[: 1 - size].tolist() if size > 1 else starts.tolist(), ends[size - 1 :].tolist())]
+    starts = (ends - lengths)[: len(words) - size + 1]
+    return [joined[a:b] for a, b in zip(starts.tolist(), ends[size - 1 :].tolist())]
 
 
-def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """XXH64 of every shingle, repeats included."""
-    shingles = shingle_texts(words, size)
+def hashes(shingles: list[str] | list[bytes]) -> np.ndarray:
+    """XXH64 of every shingle's UTF-8 bytes."""
     return np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), np.uint64, len(shingles))

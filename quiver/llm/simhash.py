@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quiver.llm.arrow import checkpointed, map_column
 from quiver.llm.graphs import block_pairs, connected_components, merge_labels
-from quiver.llm.shingles import ascii_words, shingle_hashes
+from quiver.llm.shingles import ascii_words, hashes, shingle_texts
 from quiver.session import ship_package
 
 BITS = 64
@@ -25,12 +25,12 @@ LEAF, BLOCK = 512, 16_384
 
 def fingerprint(text: str | None, size: int) -> int:
     """The 64-bit SimHash of the text's word shingles: a bit is 1 if over half the shingle hashes set it."""
-    hashes = shingle_hashes(ascii_words(text or ""), size)
+    found = hashes(shingle_texts(ascii_words(text or ""), size))
     ones = np.zeros(BITS, np.int64)
-    for i in range(0, len(hashes), 65_536):
-        block = hashes[i : i + 65_536].view(np.uint8).reshape(-1, 8)
+    for i in range(0, len(found), 65_536):
+        block = found[i : i + 65_536].view(np.uint8).reshape(-1, 8)
         ones += np.unpackbits(block, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.int64)[0])
+    return int(np.packbits(2 * ones > len(found), bitorder="little").view(np.int64)[0])
 
 
 def fingerprints(docs: DataFrame, size: int = 4) -> DataFrame:
