@@ -12,6 +12,8 @@ from pyspark.sql.types import StructField, StructType
 from quiver.session import shared_root, ship_package
 
 ARGUMENT = "__argument"
+#: Rows that a function gets at once.
+ROWS = 1000
 
 
 def map_column(
@@ -19,7 +21,7 @@ def map_column(
 ) -> DataFrame:
     """The columns ``keep`` of every row, followed by the new ``fields`` that ``fn`` derives from ``column``.
 
-    ``fn`` gets the column of one batch and returns one array per new field, as long as the batch.
+    ``fn`` gets the column for ``ROWS`` rows at most and returns one array of that length per new field.
     A new field replaces a kept column of the same name. Rows are neither dropped nor reordered.
     """
     ship_package(df.sparkSession)
@@ -31,8 +33,10 @@ def map_column(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arrays = [batch.column(i) for i in range(len(kept))]
-            yield pa.RecordBatch.from_arrays([*arrays, *fn(batch.column(len(kept)))], names=names)
+            for start in range(0, batch.num_rows, ROWS):
+                some = batch.slice(start, ROWS)
+                arrays = [some.column(i) for i in range(len(kept))]
+                yield pa.RecordBatch.from_arrays([*arrays, *fn(some.column(len(kept)))], names=names)
 
     return source.mapInArrow(run, schema)
 

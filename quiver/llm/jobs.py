@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm import bpe, contamination, credentials, languages, simhash
+from quiver.llm import bpe, contamination, credentials, languages, quality, simhash, token_store, url_rules, vectors_dedup
+from quiver.session import fresh_dir
 from quiver.sources.tables import read_table
 
 
@@ -57,3 +60,40 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and hashes of every document's ids and decoded text, by the multilingual byte-level vocabulary."""
     return bpe.digests(read_table(spark, root, "documents"), bpe.read_ranks(spark))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document's ids are in the token store, by the word vocabulary, as read back from it."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    return token_store.store_and_read_back(read_table(spark, root, "documents"), vocabulary, fresh_dir(spark, "tokens"))
+
+
+#: Listed sites and sections: host, path, verdict.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every page's url is allowed or blocked by the listed sites; unlisted ones are allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge(read_table(spark, root, "pages"), rules)
+
+
+def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of all vectors linked by a cosine of 0.9 or more, whatever their labels."""
+    return vectors_dedup.near_duplicates(read_table(spark, root, "embeddings"), least=0.9)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document; a fifth of the ids is held out of learning."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(crc_of_id(5) == 0, F.lit(False))
+    model = quality.learn(docs, read_table(spark, root, "labels").where(~held_out))
+    scored = quality.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
