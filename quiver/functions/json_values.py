@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from quiver.sources.tables import TYPED_COLUMNS
 
 MEMBER_MAP = "map<string,variant>"
+STRICT = {"allowNonNumericNumbers": "false"}
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_TYPES = ("DOUBLE", "FLOAT")
@@ -27,18 +28,28 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def one_object_shape(json_text) -> Column:
-    """Cheap JVM-side guard that the text looks like one JSON object: trimmed, it starts with
-    ``{`` and ends with ``}``. Spark's JSON reader stops after the first value, so this rejects
-    text with trailing content such as ``{"a":1} x``; exact checks use ``json_kind``."""
-    t = F.trim(_c(json_text))
-    return t.startswith("{") & t.endswith("}")
+def is_one_object(json_text) -> Column:
+    """Whether the text is exactly one JSON object, white space around it aside.
+
+    Spark's JSON reader stops after the first value and would accept text behind it. Whatever
+    stands there breaks the text as the only element of an array or as the only member of an object.
+    """
+    t = _c(json_text)
+    element = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<map<string,string>>", STRICT)
+    value = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), "map<string,map<string,string>>", STRICT)
+    one = (F.size(element) == 1) & F.get(element, F.lit(0)).isNotNull()
+    return F.coalesce(one & (F.size(value) == 1) & F.try_element_at(value, F.lit("v")).isNotNull(), F.lit(False))
 
 
 def members(json_text) -> Column:
     """The members of a JSON object text as map<string,variant>; null unless it is an object."""
     t = _c(json_text)
-    return F.when(one_object_shape(t), F.from_json(t, MEMBER_MAP))
+    return F.when(is_one_object(t), F.from_json(t, MEMBER_MAP, STRICT))
+
+
+def member_texts(json_text) -> Column:
+    """The members of a JSON object text as they are written, strings without their quotes."""
+    return F.from_json(_c(json_text), "map<string,string>", STRICT)
 
 
 def member(json_text, name: str) -> Column:
@@ -46,13 +57,19 @@ def member(json_text, name: str) -> Column:
     return F.try_element_at(members(json_text), F.lit(name))
 
 
-def kind_of(v: Column) -> Column:
-    """JSON kind of a variant: string, integer, number, boolean, object, array; null for null."""
+def kind_of(v: Column, text: Column | None = None) -> Column:
+    """JSON kind of a variant: string, integer, number, boolean, object, array; null for null.
+
+    A variant doesn't tell ``8.0`` from ``8``; with the member's ``text``, only the latter is an integer.
+    """
     t = F.schema_of_variant(v)
+    whole = t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
+    fraction = F.lit(False) if text is None else ~text.rlike(r"^-?\d+$")
     return (
         F.when(v.isNull(), F.lit(None))
         .when(t == "STRING", "string")
-        .when(t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+        .when(whole & fraction, "number")
+        .when(whole, "integer")
         .when(t.isin(*_FLOAT_TYPES) | t.startswith("DECIMAL"), "number")
         .when(t == "BOOLEAN", "boolean")
         .when(t.startswith("OBJECT"), "object")

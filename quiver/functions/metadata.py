@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quiver.functions.json_values import MEMBER_MAP, kind_of, members
+from quiver.functions.json_values import MEMBER_MAP, kind_of, member_texts, members
 
 # Promotion schema of the stored typed columns.
 STORED_PROMOTION = {
@@ -31,8 +31,11 @@ SPARK_TYPES = {
 }
 
 
-def _fits(v: Column, kind: str) -> Column:
-    k = kind_of(v)
+def _fits(v: Column, kind: str, text: Column) -> Column:
+    """Whether a member moves to a column of this kind: it has the kind, and the column's type can hold it."""
+    k = kind_of(v, text)
+    if kind == "integer":
+        return F.coalesce((k == kind) & F.try_variant_get(v, "$", "bigint").isNotNull(), F.lit(False))
     if kind == "number":
         return F.coalesce(k.isin("integer", "number"), F.lit(False))
     if kind == "string[]":
@@ -45,7 +48,8 @@ def _fits(v: Column, kind: str) -> Column:
 def promoted(meta: Column, name: str, kind: str) -> Column:
     """The typed value of member ``name`` of a JSON object text, null when absent or a misfit."""
     v = F.try_element_at(members(meta), F.lit(name))
-    return F.when(_fits(v, kind), F.try_variant_get(v, "$", SPARK_TYPES[kind])).cast(SPARK_TYPES[kind])
+    text = F.try_element_at(member_texts(meta), F.lit(name))
+    return F.when(_fits(v, kind, text), F.try_variant_get(v, "$", SPARK_TYPES[kind])).cast(SPARK_TYPES[kind])
 
 
 def residual(meta: Column, schema: dict[str, str], keep_names=()) -> Column:
@@ -54,14 +58,14 @@ def residual(meta: Column, schema: dict[str, str], keep_names=()) -> Column:
     Names in ``keep_names`` always stay in the residual (non-filterable keys).
     """
     m = F.coalesce(members(meta), F.create_map().cast(MEMBER_MAP))
-    keep = set(keep_names)
+    keep, texts = set(keep_names), member_texts(meta)
 
     def stays(k: Column, v: Column) -> Column:
         cond = F.schema_of_variant(v) != "VOID"
         for name, kind in schema.items():
             if name in keep:
                 continue
-            cond = cond & ~((k == F.lit(name)) & _fits(v, kind))
+            cond = cond & ~((k == F.lit(name)) & _fits(v, kind, F.try_element_at(texts, k)))
         return cond
 
     rest = F.map_filter(m, stays)

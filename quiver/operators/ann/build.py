@@ -2,15 +2,17 @@
 
 Sizes each collection's index from its spec and row count, builds READY ones (HNSW graphs for
 all HNSW collections in one sharded job per parameter set; IVF cells plus PQ codebooks and
-codes per IVF-PQ collection), saves them under ``<out>/<collection>/`` and appends a manifest row
-(collection, algorithm, dimension, metric, vector count). A collection already in the manifest
+codes per IVF-PQ collection), saves each build in a folder of its own and appends manifest rows
+(collection, algorithm, dimension, metric, vector count, parameters, folder). A collection already in the manifest
 is kept as is and reported READY; writes elsewhere never trigger a build.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.operators.ann import hnsw, ivf, pq
@@ -18,6 +20,9 @@ from quiver.operators.ann.sizing import (AUTO_IVF_MIN_DIM, AUTO_IVF_MIN_ROWS, HN
                                          auto_m, auto_nlist)
 from quiver.session import path_exists
 
+PARAMETERS = ("nlist", "m", "hnsw_m", "ef_construction")
+MANIFEST = ("collection string, algorithm string, dimension int, metric string, vector_count bigint, nlist int, m int, "
+            "hnsw_m int, ef_construction int, folder string, built_at timestamp")
 KNOWN_TYPES = ("AUTO", "HNSW", "IVF_PQ", "NONE")
 
 
@@ -47,42 +52,56 @@ def plan(specs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def build_indexes(spark: SparkSession, specs: DataFrame, rows: DataFrame, out: str) -> DataFrame:
-    planned = plan(specs, rows)
+    """Builds the READY indexes that the manifest lacks, and reports all: kept ones as they were built.
+
+    Every build writes a new folder and enters it in the manifest at once. A rerun after a crash
+    therefore repeats only the builds that were not entered, and leaves their old folders alone.
+    """
     manifest_path = f"{out}/_manifest"
-    built = set()
-    if path_exists(spark, manifest_path):
-        built = {r[0] for r in spark.read.parquet(manifest_path).select("collection").distinct().collect()}
+    built = _manifest(spark, manifest_path)
+    names = {r["collection"] for r in built.select("collection").collect()}
     # the plan has one row per collection spec, so it is read on the driver to drive the builds
-    todo = [r for r in planned.where(F.col("status") == "READY").collect() if r["collection"] not in built]
-    done = []
+    planned = plan(specs, rows)
+    todo = [r for r in planned.where(F.col("status") == "READY").collect() if r["collection"] not in names]
+
+    def enter(done: list[Row], folder: str) -> None:
+        entries = [(r["collection"], r["index_type"], r["dimension"], r["metric"], r["vector_count"], *(r[p] for p in PARAMETERS), folder)
+                   for r in done]
+        (spark.createDataFrame(entries, MANIFEST.replace(", built_at timestamp", "")).coalesce(1)
+         .withColumn("built_at", F.current_timestamp()).write.mode("append").parquet(manifest_path))
+
     for (m, efc) in sorted({(r["hnsw_m"], r["ef_construction"]) for r in todo if r["index_type"] == "HNSW"}):
-        names = [r["collection"] for r in todo if r["index_type"] == "HNSW" and (r["hnsw_m"], r["ef_construction"]) == (m, efc)]
-        sel = rows.where(F.col("collection").isin(names)).join(specs.select("collection", "metric"), "collection")
-        graph = hnsw.build(sel, m=m, ef_construction=efc)
-        graph.write.mode("errorifexists").partitionBy("collection").parquet(f"{out}/hnsw/m={m}/efc={efc}")
-        done += [(n, "HNSW") for n in names]
+        alike = [r for r in todo if r["index_type"] == "HNSW" and (r["hnsw_m"], r["ef_construction"]) == (m, efc)]
+        sel = rows.where(F.col("collection").isin([r["collection"] for r in alike]))
+        folder = f"hnsw/{uuid.uuid4().hex}"
+        graph = hnsw.build(sel.join(specs.select("collection", "metric"), "collection"), m=m, ef_construction=efc)
+        graph.write.partitionBy("collection").parquet(f"{out}/{folder}")
+        enter(alike, folder)
     for r in todo:
         if r["index_type"] != "IVF_PQ":
             continue
-        name = r["collection"]
-        sel = rows.where(F.col("collection") == name)
-        normalise = r["metric"] == "cosine"
+        sel = rows.where(F.col("collection") == r["collection"])
+        normalise, folder = r["metric"] == "cosine", f"ivf_pq/{uuid.uuid4().hex}"
         cells = ivf.train(ivf.training_points(sel, normalise), nlist=r["nlist"])
         codebooks = pq.train(sel, r["dimension"], r["m"])
-        base = f"{out}/{name}/ivf_pq"
-        cells.to_frame(spark).write.mode("errorifexists").parquet(f"{base}/centroids")
-        codebooks.to_frame(spark).write.mode("errorifexists").parquet(f"{base}/codebooks")
+        cells.to_frame(spark).write.parquet(f"{out}/{folder}/centroids")
+        codebooks.to_frame(spark).write.parquet(f"{out}/{folder}/codebooks")
         assigned = sel.withColumn("cell", ivf.assign_column(spark, cells, ivf.space_column(normalise)))
         (assigned.select("cell", "key", pq.encode_column(spark, codebooks).alias("codes"))
-         .write.mode("errorifexists").partitionBy("cell").parquet(f"{base}/codes"))
-        done.append((name, "IVF_PQ"))
-    if done:
-        names = [n for n, _ in done]
-        (planned.where(F.col("collection").isin(names))
-         .select("collection", F.col("index_type").alias("algorithm"), "dimension", "metric", "vector_count",
-                 F.current_timestamp().alias("built_at"))
-         .write.mode("append").parquet(manifest_path))
-    return planned.select("collection", "status", "index_type", "nlist", "m", "hnsw_m", "ef_construction")
+         .write.partitionBy("cell").parquet(f"{out}/{folder}/codes"))
+        enter([r], folder)
+
+    kept = built.select("collection", F.struct(F.col("algorithm").alias("index_type"), *PARAMETERS).alias("kept"))
+    report = planned.join(F.broadcast(kept), "collection", "left")
+    return report.select(
+        "collection", F.when(F.col("kept").isNotNull(), "READY").otherwise(F.col("status")).alias("status"),
+        *(F.when(F.col("kept").isNotNull(), F.col(f"kept.{c}")).otherwise(F.col(c)).alias(c) for c in ("index_type", *PARAMETERS)))
+
+
+def _manifest(spark: SparkSession, path: str) -> DataFrame:
+    """One row per built collection; its rows are few, and held by the session, so that later builds don't change them."""
+    rows = spark.read.schema(MANIFEST).parquet(path).collect() if path_exists(spark, path) else []
+    return spark.createDataFrame(rows, MANIFEST)
 
 
 def _load_ivf_pq(spark: SparkSession, base: str, dim: int):
@@ -108,7 +127,7 @@ def add_to_indexes(spark: SparkSession, index_dir: str, new_rows: DataFrame, bat
     if not path_exists(spark, manifest_path):
         return
     # the manifest has one row per built collection
-    built = spark.read.parquet(manifest_path).select("collection", "algorithm", "dimension", "metric").collect()
+    built = _manifest(spark, manifest_path).collect()
     names = [r.collection for r in built]
     rows = new_rows.where(F.col("collection").isin(names)).persist()
     try:
@@ -117,18 +136,17 @@ def add_to_indexes(spark: SparkSession, index_dir: str, new_rows: DataFrame, bat
             if r.algorithm != "IVF_PQ":
                 continue
             sel = rows.where(F.col("collection") == r.collection)
-            base = f"{index_dir}/{r.collection}/ivf_pq"
+            base = f"{index_dir}/{r.folder}"
             cells, books = _load_ivf_pq(spark, base, r.dimension)
             normalise = r.metric == "cosine"
             (sel.withColumn("cell", ivf.assign_column(spark, cells, ivf.space_column(normalise)))
              .select("cell", "key", pq.encode_column(spark, books).alias("codes"), F.lit(batch_id).alias("batch_id"))
              .write.mode("overwrite").partitionBy("cell").parquet(f"{base}/codes_added/batch={batch_id}"))
-        graph_names = [r.collection for r in built if r.algorithm == "HNSW"]
-        if graph_names:
-            metrics = spark.createDataFrame([(r.collection, r.metric) for r in built], "collection string, metric string")
-            sel = rows.where(F.col("collection").isin(graph_names)).join(metrics, "collection")
-            (hnsw.build(sel).write.mode("overwrite").partitionBy("collection")
-             .parquet(f"{index_dir}/hnsw_added/batch={batch_id}"))
+        for (m, efc) in sorted({(r.hnsw_m, r.ef_construction) for r in built if r.algorithm == "HNSW"}):
+            alike = [(r.collection, r.metric) for r in built if r.algorithm == "HNSW" and (r.hnsw_m, r.ef_construction) == (m, efc)]
+            sel = rows.join(F.broadcast(spark.createDataFrame(alike, "collection string, metric string")), "collection")
+            (hnsw.build(sel, m=m, ef_construction=efc).write.mode("overwrite").partitionBy("collection")
+             .parquet(f"{index_dir}/hnsw_added/m={m}/efc={efc}/batch={batch_id}"))
         (counts.join(spark.createDataFrame([(r.collection, r.algorithm) for r in built],
                                            "collection string, algorithm string"), "collection")
          .withColumn("batch_id", F.lit(batch_id))

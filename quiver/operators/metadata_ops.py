@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiver.functions.json_values import kind_of, members
+from quiver.functions.json_values import kind_of, member_texts, members
 
 RESERVED = ("key", "vector")  # core column names; metadata keys equal to them (any case) stay JSON
 
@@ -16,8 +16,9 @@ def infer_types(df: DataFrame, meta_col: str, group: str = "collection") -> Data
     boolean / bigint / double / string when every value has that kind (integers and other
     numbers together give double); anything else, nested values and reserved names give json.
     """
-    ex = df.select(group, F.explode(members(F.col(meta_col))).alias("metadata_key", "v"))
-    ex = ex.select(group, "metadata_key", kind_of(F.col("v")).alias("kind")).where(F.col("kind").isNotNull())
+    ex = df.select(group, member_texts(meta_col).alias("texts"), F.explode(members(meta_col)).alias("metadata_key", "v"))
+    text = F.try_element_at("texts", F.col("metadata_key"))
+    ex = ex.select(group, "metadata_key", kind_of(F.col("v"), text).alias("kind")).where(F.col("kind").isNotNull())
     agg = ex.groupBy(group, "metadata_key").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("kind") == "boolean").alias("nb"),

@@ -65,13 +65,12 @@ def rejection_reasons(key: Column, vector: Column, metadata: Column, dimension:
         from quiver.functions.metadata import is_object
         meta_ok = metadata.isNull() | is_object(metadata)
     n_keys = F.size(F.json_object_keys(metadata))
-    has_vec = vector.isNotNull() & (F.size(vector) > 0)
     reasons = F.array(
         F.when(key.isNull() | (key == ""), "key_missing"),
         F.when(F.length(key) > MAX_KEY_CHARS, "key_too_long"),
         F.when(vector.isNull(), "vector_missing"),
         F.when(vector.isNotNull() & (F.size(vector) == 0), "vector_empty"),
-        F.when(has_vec & (dimension.isNull() | (F.size(vector) != dimension)), "dimension_mismatch"),
+        F.when(vector.isNotNull() & (dimension.isNull() | (F.size(vector) != dimension)), "dimension_mismatch"),
         F.when(vector.isNotNull() & ~V.is_finite_vector(vector), "vector_not_finite"),
         F.when(~meta_ok, "metadata_invalid"),
         F.when(F.coalesce(F.octet_length(metadata) > MAX_METADATA_BYTES, F.lit(False)), "metadata_too_large"),

@@ -7,6 +7,8 @@ every rewrite goes to a new folder.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quiver.session import path_exists
@@ -17,19 +19,21 @@ class CollectionExists(RuntimeError):
     """A create would overwrite an existing collection."""
 
 
-
-
 def create_collections(spark: SparkSession, new_specs: DataFrame, catalog: str) -> None:
-    """Add specs (and their empty collections) to a catalog; fail if any name already exists."""
+    """Add specs and their empty collections to a catalog; fail if any name already exists.
+
+    Every collection gets a readable table without rows, in its own partition folder.
+    """
     spec_path = f"{catalog}/specs"
     if path_exists(spark, spec_path):
         clash = spark.read.parquet(spec_path).select("collection").join(new_specs.select("collection"), "collection")
         if clash.limit(1).count() > 0:
             raise CollectionExists(f"collections already exist in {catalog}")
+    empty = spark.createDataFrame([], STORED_SCHEMA).drop("collection")
+    # one small write per new spec; specs are few
+    for row in new_specs.select("collection").collect():
+        empty.write.mode("append").parquet(f"{catalog}/collections/collection={quote(row['collection'], safe=' ')}")
     new_specs.write.mode("append").parquet(spec_path)
-    data_path = f"{catalog}/collections"
-    if not path_exists(spark, data_path):
-        spark.createDataFrame([], STORED_SCHEMA).write.partitionBy("collection").parquet(data_path)
 
 
 def compact(rows: DataFrame, out: str, rows_per_file: int = 1_000_000) -> None:

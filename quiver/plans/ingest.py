@@ -259,7 +259,7 @@ r AS (SELECT p.*, list_sort(list_filter([
         CASE WHEN length(key) > 512 THEN 'key_too_long' END,
         CASE WHEN v IS NULL THEN 'vector_missing' END,
         CASE WHEN v IS NOT NULL AND len(v) = 0 THEN 'vector_empty' END,
-        CASE WHEN v IS NOT NULL AND len(v) > 0 AND (dims.dim IS NULL OR len(v) <> dims.dim)
+        CASE WHEN v IS NOT NULL AND (dims.dim IS NULL OR len(v) <> dims.dim)
              THEN 'dimension_mismatch' END,
         CASE WHEN v IS NOT NULL AND len(list_filter(v, lambda x: x IS NULL OR NOT isfinite(x))) > 0
              THEN 'vector_not_finite' END,

@@ -70,7 +70,8 @@ def test_stream_adds_rows_to_built_indexes(spark, data_dir):
     q.awaitTermination()
     added = {r.collection: r.rows_added for r in spark.read.parquet(os.path.join(index_dir, "_manifest_updates")).collect()}
     consumed = {r.collection: r.rows_added for r in spark.read.parquet(os.path.join(work, "out", "manifest")).collect()}
-    built = {r.collection for r in spark.read.parquet(os.path.join(index_dir, "_manifest")).collect()}
+    folders = {r.collection: r.folder for r in spark.read.parquet(os.path.join(index_dir, "_manifest")).collect()}
+    built = set(folders)
     assert added and all(added[c] == consumed[c] for c in added) and set(added) <= built
-    codes = spark.read.parquet(os.path.join(index_dir, "news_clips", "ivf_pq", "codes_added"))
+    codes = spark.read.parquet(os.path.join(index_dir, folders["news_clips"], "codes_added"))
     assert codes.count() == added.get("news_clips", 0)
