@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm import bpe, contamination, credentials, languages, quality, simhash, token_store, url_rules, vectors_dedup
+from quiver.llm import bpe, contamination, credentials, dialogues, languages, quality, simhash, token_store, url_rules, vectors_dedup
 from quiver.session import fresh_dir
 from quiver.sources.tables import read_table
 
@@ -17,6 +17,11 @@ def crc_of_id(parts: int):
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
+def formatted_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation with its roles repaired, rendered for training."""
+    return dialogues.format_conversations(read_table(spark, root, "conversations"))
+
+
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, at most 4 of 64 bits different."""
     return simhash.near_duplicates(read_table(spark, root, "documents"), size=4, max_bits=4)
