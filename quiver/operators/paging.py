@@ -5,52 +5,28 @@ after a token. Keys are ranked inside their (collection, segment count, segment)
 range-partitioned sort; a token's rank is the number of keys not above it, found by ranking
 tokens and keys together. A page is then the keys whose rank lies in ``[start, start + m)``,
 reached by an equi-join on rank buckets: a request touches only the buckets its page spans,
-so no request is ever paired with a whole collection. Collections that fit one block skip the
-ranking and are answered by one sorted pass per block.
+so no request is ever paired with a whole collection.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quiver.operators.ids import dense_ids
-from quiver.operators.knn import typed_frame
-from quiver.session import ship_package
 
 BUCKET = 4096
-ROW_BLOCK = 65536
-REQUEST_BLOCK = 1024
 
 
 def _group(collection: Column, seg_n: Column, seg: Column) -> Column:
     return F.struct(collection.alias("c"), seg_n.alias("n"), seg.alias("s"))
 
 
-def first_keys_after(requests: DataFrame, rows: DataFrame, carry=(), small_rows: int = ROW_BLOCK) -> DataFrame:
+def first_keys_after(requests: DataFrame, rows: DataFrame, carry=(), bucket: int = BUCKET) -> DataFrame:
     """``requests``: rid, collection, m, token (null for none), seg_n, seg_id (null for none).
     ``rows``: collection, key, seg_hash (bigint) and ``carry`` columns.
     Returns rid, rank, key and the carry columns for each request's first m keys in binary order.
-
-    Collections of at most ``small_rows`` rows are paged inside one block; larger ones by ranks.
-    The per-collection row counts (one row per collection) are read on the driver to choose.
     """
-    sizes = rows.groupBy("collection").count().collect()
-    large = [c for c, n in sizes if n > small_rows]
-    carry = [c for c in carry if c not in ("key", "collection", "seg_hash")]
-    small_part = _first_keys_in_blocks(requests.where(~F.col("collection").isin(large)),
-                                       rows.where(~F.col("collection").isin(large)), carry, row_block=small_rows)
-    if not large:
-        return small_part
-    return small_part.unionByName(_first_keys_by_rank(requests.where(F.col("collection").isin(large)),
-                                                      rows.where(F.col("collection").isin(large)), carry))
-
-
-def _first_keys_by_rank(requests: DataFrame, rows: DataFrame, carry=(), bucket: int = BUCKET) -> DataFrame:
-    """Pages by exact ranks (see the module docstring)."""
     carry = [c for c in carry if c not in ("key", "collection", "seg_hash")]
     sn = F.coalesce(F.col("seg_n"), F.lit(0)).cast("bigint")
     req = requests.select(
@@ -87,54 +63,3 @@ def _first_keys_by_rank(requests: DataFrame, rows: DataFrame, carry=(), bucket:
     page = (keys.join(q, ["_g", "_b"])
             .where((F.col("_pos") >= F.col("_start")) & (F.col("_pos") < F.col("_end"))))
     return page.select("rid", (F.col("_pos") - F.col("_start") + 1).cast("int").alias("rank"), "key", *carry)
-
-
-def _first_keys_in_blocks(requests: DataFrame, rows: DataFrame, carry=(), row_block: int = ROW_BLOCK,
-                          request_block: int = REQUEST_BLOCK) -> DataFrame:
-    """Pages by hash blocks: every (request block, row block) pair meets in one Arrow task that
-    sorts the block's keys once and answers each request by binary search, emitting at most
-    ``m`` keys per request and block; a per-request window keeps the first ``m``. Used for
-    collections that fit one row block, where it is one pass with no extra sort.
-    """
-    ship_package(requests.sparkSession)
-    carry = [c for c in carry if c != "key"]
-    q = requests.select(F.col("rid").alias("rid"), F.col("collection").alias("collection"), "m", "token",
-                        "seg_n", "seg_id")
-    r = rows.select(F.col("collection").alias("collection"), F.col("key").alias("key"), "seg_hash", *carry)
-    rc = r.groupBy("collection").agg(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / row_block)).cast("int").alias("_nrb"))
-    qc = q.groupBy("collection").agg(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / request_block)).cast("int").alias("_nqb"))
-    stats = rc.join(qc, "collection")
-    rb = r.join(stats, "collection").select(
-        "*", F.pmod(F.xxhash64("key"), F.col("_nrb")).cast("int").alias("_rb"),
-        F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)).alias("_qb")).drop("_nrb", "_nqb")
-    qb = q.join(stats, "collection").select(
-        "*", F.pmod(F.xxhash64("rid"), F.col("_nqb")).cast("int").alias("_qb"),
-        F.explode(F.sequence(F.lit(0), F.col("_nrb") - 1)).alias("_rb")).drop("_nrb", "_nqb")
-    carry_fields = [f for f in r.schema.fields if f.name in carry]
-    out = T.StructType([T.StructField("rid", T.LongType()), T.StructField("key", T.StringType()),
-                        T.StructField("_m", T.LongType()), *carry_fields])
-
-    def kernel(rp: pd.DataFrame, qp: pd.DataFrame) -> pd.DataFrame:
-        if len(rp) == 0 or len(qp) == 0:
-            return typed_frame([], out)
-        keys = rp["key"].to_numpy(dtype=object)
-        # binary order of UTF-8 text equals code point order of Python strings
-        order = np.argsort(keys.astype(str), kind="stable")
-        skeys = keys[order].astype(str)
-        shash = rp["seg_hash"].to_numpy()[order]
-        res = []
-        for rid, m, token, seg_n, seg_id in zip(qp["rid"], qp["m"], qp["token"], qp["seg_n"], qp["seg_id"]):
-            start = 0
-            if isinstance(token, str) and token != "":
-                start = int(np.searchsorted(skeys, token, side="right"))
-            idx = np.arange(start, len(skeys))
-            if seg_n is not None and not (isinstance(seg_n, float) and np.isnan(seg_n)):
-                idx = idx[(shash[idx] % int(seg_n)) == int(seg_id)]
-            for j in idx[: int(m)]:
-                ri = order[j]
-                res.append((int(rid), keys[ri], int(m), *[rp[c].iat[ri] for c in carry]))
-        return typed_frame(res, out)
-
-    hits = rb.groupBy("collection", "_qb", "_rb").cogroup(qb.groupBy("collection", "_qb", "_rb")).applyInPandas(kernel, out)
-    w = Window.partitionBy("rid").orderBy(F.col("key").cast("binary"))
-    return (hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("_m")).drop("_m"))
