@@ -19,21 +19,34 @@ class CollectionExists(RuntimeError):
     """A create would overwrite an existing collection."""
 
 
-def create_collections(spark: SparkSession, new_specs: DataFrame, catalog: str) -> None:
-    """Add specs and their empty collections to a catalog; fail if any name already exists.
+def create_collections(spark: SparkSession, new_specs: DataFrame, catalog: str, *, replaces: str | None = None) -> None:
+    """Writes specs and their empty collections to a catalog; fails if any name already exists there.
 
-    Every collection gets a readable table without rows, in its own partition folder.
+    Every collection gets a readable table without rows, in its own partition folder. To create
+    with overwriting on, name the existing catalog in ``replaces``, and a new folder in
+    ``catalog``: that gets the old catalog's other collections with their rows, and the old one
+    stays as it is for its readers.
     """
-    spec_path = f"{catalog}/specs"
-    if path_exists(spark, spec_path):
-        clash = spark.read.parquet(spec_path).select("collection").join(new_specs.select("collection"), "collection")
-        if clash.limit(1).count() > 0:
+    names = new_specs.select("collection")
+    if replaces == catalog:
+        raise ValueError("overwriting needs a new catalog folder")
+    if path_exists(spark, f"{catalog}/specs"):
+        if spark.read.parquet(f"{catalog}/specs").join(names, "collection", "left_semi").limit(1).count() > 0:
             raise CollectionExists(f"collections already exist in {catalog}")
+    if replaces is not None:
+        read_collections(spark, replaces).join(names, "collection", "left_anti").write.partitionBy("collection").parquet(f"{catalog}/collections")
+        if path_exists(spark, f"{replaces}/specs"):
+            spark.read.parquet(f"{replaces}/specs").join(names, "collection", "left_anti").write.parquet(f"{catalog}/specs")
     empty = spark.createDataFrame([], STORED_SCHEMA).drop("collection")
     # one small write per new spec; specs are few
-    for row in new_specs.select("collection").collect():
+    for row in names.collect():
         empty.write.mode("append").parquet(f"{catalog}/collections/collection={quote(row['collection'], safe=' ')}")
-    new_specs.write.mode("append").parquet(spec_path)
+    new_specs.write.mode("append").parquet(f"{catalog}/specs")
+
+
+def read_collections(spark: SparkSession, catalog: str) -> DataFrame:
+    """All rows of a catalog's collections."""
+    return spark.read.schema(STORED_SCHEMA).parquet(f"{catalog}/collections")
 
 
 def compact(rows: DataFrame, out: str, rows_per_file: int = 1_000_000) -> None:

@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quiver.operators.records import MAX_DIMENSION, MIN_DIMENSION
+from quiver.operators.store import create_collections, read_collections
 from quiver.session import fresh_dir
 from quiver.sources.tables import STORED_SCHEMA, read_table, specs, stored
 
@@ -17,24 +19,41 @@ def _counts(spark, root) -> DataFrame:
     return stored(spark, root).groupBy("collection").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _judged_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Every spec with its status: CREATED (dimension 1..4096, metric cosine or euclidean) or ERROR."""
+    valid = F.col("dimension").between(MIN_DIMENSION, MAX_DIMENSION) & F.col("metric").isin(*METRICS)
+    return specs(spark, root).select(
+        "collection", F.col("dimension").cast("int"), "metric", F.coalesce("index_type", F.lit("AUTO")).alias("index_type"),
+        F.when(valid, "CREATED").otherwise("ERROR").alias("status"), "index_params", "nonfilterable_keys", "created_at")
+
+
 def create_collection(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One status per spec: CREATED (dimension 1..4096, metric cosine or euclidean) or ERROR.
 
     Writes the created specs and an empty, partitioned collection table; refuses to run when a
     created name already exists in the target catalog.
     """
-    from quiver.operators.records import MAX_DIMENSION, MIN_DIMENSION
-    from quiver.operators.store import create_collections
+    judged = _judged_specs(spark, root)
+    create_collections(spark, judged.where("status = 'CREATED'").drop("status"), out or fresh_dir(spark, "catalog"))
+    return judged.select("collection", "dimension", "metric", "index_type", "status")
 
-    out = out or fresh_dir(spark, "catalog")
-    sp = specs(spark, root)
-    status = F.when(F.col("dimension").between(MIN_DIMENSION, MAX_DIMENSION) & F.col("metric").isin(*METRICS),
-                    "CREATED").otherwise("ERROR")
-    res = sp.select("collection", F.col("dimension").cast("int"), "metric",
-                    F.coalesce("index_type", F.lit("AUTO")).alias("index_type"), status.alias("status"),
-                    "index_params", "nonfilterable_keys", "created_at")
-    create_collections(spark, res.where(F.col("status") == "CREATED").drop("status"), out)
-    return res.select("collection", "dimension", "metric", "index_type", "status")
+
+def overwrite_collections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Creates every spec's collection anew in a copy of the stored ones, and counts the rows dropped and left.
+
+    A valid spec leaves its collection empty; an invalid one leaves an existing collection as it
+    was. Collections without a spec are copied and not listed.
+    """
+    out = out or fresh_dir(spark, "catalogs")
+    before, after = f"{out}/before", f"{out}/after"
+    stored(spark, root).write.partitionBy("collection").parquet(f"{before}/collections")
+    judged = _judged_specs(spark, root)
+    create_collections(spark, judged.where("status = 'CREATED'").drop("status"), after, replaces=before)
+    left = read_collections(spark, after).groupBy("collection").agg(F.count(F.lit(1)).alias("left"))
+    remaining = F.coalesce("left", F.lit(0))
+    return (judged.join(_counts(spark, root), "collection", "left").join(left, "collection", "left")
+            .select("collection", "status", (F.coalesce("n", F.lit(0)) - remaining).alias("dropped_rows"),
+                    remaining.alias("remaining_rows")))
 
 
 def collection_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -127,6 +146,17 @@ def storage_footprint(spark: SparkSession, root: str, out: str | None = None) ->
             .withColumn("ratio", F.col("stored_bytes") / F.col("raw_bytes")))
 
 
+# Reference SQL (DuckDB) for the rows that creating every valid spec anew drops and leaves.
+OVERWRITE_COLLECTIONS_SQL = """
+WITH s AS (SELECT collection, dimension BETWEEN 1 AND 4096
+                  AND lower(coalesce(distance_metric, 'cosine')) IN ('cosine', 'euclidean') AS valid FROM vector_collections),
+n AS (SELECT collection, count(*) AS n FROM stored_vectors GROUP BY 1)
+SELECT collection, CASE WHEN valid THEN 'CREATED' ELSE 'ERROR' END AS status,
+       CASE WHEN valid THEN coalesce(n, 0) ELSE 0 END::BIGINT AS dropped_rows,
+       CASE WHEN valid THEN 0 ELSE coalesce(n, 0) END::BIGINT AS remaining_rows
+FROM s LEFT JOIN n USING (collection)
+"""
+
 # Reference SQL (DuckDB) for stored, deleted-after-write and alive rows per spec.
 COLLECTION_STATS_SQL = """
 WITH d AS (SELECT collection, key, max(requested_at) AS last_delete FROM vector_deletes

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quiver.operators.ann.build import build_indexes
-from quiver.operators.store import CollectionExists, create_collections
+from quiver.operators.store import CollectionExists, create_collections, read_collections
 
 
 def specs_of(spark, rows):
@@ -19,6 +19,23 @@ def test_new_collections_read_back_empty(spark, tmp_path):
         create_collections(spark, specs.limit(1), str(tmp_path))
 
 
+def test_overwriting_empties_named_collections_only(spark, tmp_path):
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    create_collections(spark, specs_of(spark, [("one", 4, "cosine", "AUTO", {}), ("a=b/ä", 4, "cosine", "AUTO", {})]), old)
+    rows = spark.createDataFrame([(1, "one", "k"), (2, "a=b/ä", "k"), (3, "no spec", "k")], "row_id bigint, collection string, key string")
+    rows.write.mode("append").partitionBy("collection").parquet(f"{old}/collections")
+    again = specs_of(spark, [("one", 8, "euclidean", "AUTO", {}), ("fresh", 4, "cosine", "AUTO", {})])
+    with pytest.raises(CollectionExists):
+        create_collections(spark, again, old)
+    create_collections(spark, again, new, replaces=old)
+    assert sorted(r["row_id"] for r in read_collections(spark, new).collect()) == [2, 3]
+    assert read_collections(spark, old).count() == 3
+    dimensions = {r["collection"]: r["dimension"] for r in spark.read.parquet(f"{new}/specs").collect()}
+    assert dimensions == {"one": 8, "a=b/ä": 4, "fresh": 4}
+    with pytest.raises(ValueError):
+        create_collections(spark, again, old, replaces=old)
+
+
 def test_builds_can_be_rerun_as_collections_are_added(spark, tmp_path):
     random = np.random.default_rng(0)
     rows = spark.createDataFrame(

@@ -15,6 +15,7 @@ CASES = {
     "filter_equals": (filtering.filter_equals, filtering.FILTER_EQUALS_SQL),
     "list_segment": (paging.list_segment, paging.LIST_SEGMENT_SQL),
     "export_segments": (paging.export_segments, paging.EXPORT_SEGMENTS_SQL),
+    "overwrite_collections": (catalog.overwrite_collections, catalog.OVERWRITE_COLLECTIONS_SQL),
     "collection_stats": (catalog.collection_stats, catalog.COLLECTION_STATS_SQL),
     "index_sizing": (catalog.index_sizing, catalog.INDEX_SIZING_SQL),
     "scan_collection": (catalog.scan_collection, catalog.SCAN_COLLECTION_SQL),
