@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quiver.functions.json_values import merged_json
 from quiver.operators.records import last_per_key
 
 KEYS = ["collection", "key"]
@@ -80,3 +81,16 @@ def change_order() -> Column:
 def live_from_changes(log: DataFrame) -> DataFrame:
     last = last_per_key(log, KEYS, change_order(), ["kind", "put_id", "ts", "request_id", "position"])
     return last.where(F.col("kind") != DELETE).select("collection", "key", "put_id")
+
+
+def with_data(live: DataFrame, stored: DataFrame, puts: DataFrame) -> DataFrame:
+    """Live keys (collection, key, put_id) with the vector and the metadata of their last change.
+
+    ``puts`` has one row per put_id. Metadata is a JSON object without null members, or null. The
+    replay itself moves keys only; vectors and metadata are read for the changes that won.
+    """
+    by_put = puts.select("put_id", F.col("vector").cast("array<float>").alias("vector"), merged_json("metadata", {}).alias("metadata"))
+    by_key = stored.select(*KEYS, F.col("vector").cast("array<float>").alias("vector"), merged_json().alias("metadata"))
+    columns = [*KEYS, "put_id", "vector", "metadata"]
+    return (live.where(F.col("put_id").isNotNull()).join(by_put, "put_id").select(*columns)
+            .unionByName(live.where(F.col("put_id").isNull()).join(by_key, KEYS).select(*columns)))

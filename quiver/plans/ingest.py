@@ -14,6 +14,7 @@ from quiver.functions.json_values import merged_json
 from quiver.functions.metadata import STORED_PROMOTION, is_object, promote, promoted
 from quiver.operators import records as R
 from quiver.operators import writes as W
+from quiver.operators.ann.build import build_indexes
 from quiver.session import fresh_dir
 from quiver.sources.tables import read_table, specs, stored
 
@@ -66,6 +67,24 @@ def upsert_vectors(spark: SparkSession, root: str) -> DataFrame:
         "collection", "key", "put_id", F.col("vector").cast("array<float>"))
 
 
+def _write_quarantine(checked: DataFrame, out: str) -> None:
+    (checked.where(~F.col("valid"))
+     .select("put_id", "request_id", "collection", "key", "reasons", "received_at")
+     .write.mode("errorifexists").parquet(f"{out}/quarantine"))
+
+
+def _write_new_specs(checked: DataFrame, known: DataFrame, out: str) -> DataFrame:
+    """Writes and returns a spec for each collection that only valid puts name."""
+    new = (checked.where(F.col("valid")).join(known.select("collection"), "collection", "left_anti")
+           .groupBy("collection")
+           .agg(F.min_by(F.size("vector"), R.arrival()).cast("int").alias("dimension"),
+                F.min("received_at").alias("created_at"))
+           .select("collection", "dimension", F.lit("cosine").alias("distance_metric"),
+                   F.lit("AUTO").alias("index_type"), "created_at"))
+    new.write.mode("errorifexists").parquet(f"{out}/new_specs")
+    return checked.sparkSession.read.parquet(f"{out}/new_specs")
+
+
 def put_vectors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply every put: validate, quarantine invalid records with reasons, type metadata, keep
     the last valid write per (collection, key), write each collection's new snapshot and a spec
@@ -75,9 +94,7 @@ def put_vectors(spark: SparkSession, root: str, out: str | None = None) -> DataF
     sp = specs(spark, root)
     # validated once: quarantine, snapshot and new specs all read the checkpointed result
     v = R.validated_puts(_puts(spark, root), sp).checkpoint(eager=True)
-    (v.where(~F.col("valid"))
-     .select("put_id", "request_id", "collection", "key", "reasons", "received_at")
-     .write.mode("errorifexists").parquet(f"{out}/quarantine"))
+    _write_quarantine(v, out)
 
     good = v.where(F.col("valid")).select(
         "collection", "key", "put_id", F.col("vector").cast("array<float>").alias("vector"),
@@ -90,14 +107,7 @@ def put_vectors(spark: SparkSession, root: str, out: str | None = None) -> DataF
     snap = W.upsert(base, good, R.arrival(), payload)
     snap.write.mode("errorifexists").partitionBy("collection").parquet(f"{out}/collections")
 
-    new_specs = (v.where(F.col("valid")).join(sp.select("collection"), "collection", "left_anti")
-                 .groupBy("collection")
-                 .agg(F.min_by(F.size("vector"), R.arrival()).cast("int").alias("dimension"),
-                      F.min("received_at").alias("created_at"))
-                 .select("collection", "dimension", F.lit("cosine").alias("distance_metric"),
-                         F.lit("AUTO").alias("index_type"), "created_at"))
-    new_specs.write.mode("errorifexists").parquet(f"{out}/new_specs")
-
+    _write_new_specs(v, sp, out)
     written = spark.read.parquet(f"{out}/collections")
     return written.select("collection", "key", "put_id", "vector")
 
@@ -119,6 +129,29 @@ def tombstone_vectors(spark: SparkSession, root: str, out: str | None = None) ->
     return W.live_from_changes(spark.read.parquet(out))
 
 
+def refresh_collections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replays all puts and deletes and publishes every collection's live rows.
+
+    Writes the rows with their vectors and metadata as the new snapshot, invalid puts with their
+    reasons, a spec for each new collection, and new indexes for the collections that changed.
+    Returns the snapshot: collection, key, put_id (null for a stored row), vector, metadata.
+    """
+    out = out or fresh_dir(spark, "refreshed")
+    known, rows, deletes = specs(spark, root), stored(spark, root), read_table(spark, root, "vector_deletes")
+    checked = R.validated_puts(_puts(spark, root), known).checkpoint(eager=True)
+    _write_quarantine(checked, out)
+    new = _write_new_specs(checked, known, out)
+    valid = checked.where("valid")
+    live = W.with_data(W.replay(rows, valid, deletes), rows, valid)
+    live.write.mode("errorifexists").partitionBy("collection").parquet(f"{out}/collections")
+    written = spark.read.schema(live.schema).parquet(f"{out}/collections").select(*live.columns)
+
+    changed = valid.select("collection").union(deletes.select("collection")).distinct()
+    all_specs = known.unionByName(new.withColumn("metric", F.lit("cosine")), allowMissingColumns=True)
+    build_indexes(spark, all_specs.join(changed, "collection", "left_semi"), written.select("collection", "key", "vector"), f"{out}/indexes")
+    return written
+
+
 def delete_vectors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply delete requests in (requested_at, request_id) order; per request, count the
     distinct keys it names and the stored rows it actually removed. Writes each collection

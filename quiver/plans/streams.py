@@ -28,7 +28,10 @@ def stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def stream_change_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Maintain live collections from put and delete streams; equals the batch replay."""
+    """Maintain live collections from put and delete streams; equals the batch replay.
+
+    The live rows are written per collection with their vectors and metadata; their keys are returned.
+    """
     out = out or fresh_dir(spark, "stream-changes")
     put_schema = read_table(spark, root, "vector_puts").schema
     del_schema = read_table(spark, root, "vector_deletes").schema
@@ -38,7 +41,7 @@ def stream_change_log(spark: SparkSession, root: str, out: str | None = None) ->
         queries.append(changelog.start(spark, schema, glob, base, f"{out}/{folder}", f"{out}/_checkpoints/{folder}"))
     for q in queries:
         q.awaitTermination()
-    live = changelog.live_keys(spark, stored(spark, root), specs(spark, root), out, put_schema, del_schema)
+    live = changelog.live_rows(spark, stored(spark, root), specs(spark, root), out, put_schema, del_schema)
     live.write.mode("overwrite").partitionBy("collection").parquet(f"{out}/live")
     return spark.read.parquet(f"{out}/live").select("collection", "key", "put_id")
 

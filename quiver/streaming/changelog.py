@@ -32,11 +32,11 @@ def start(spark: SparkSession, schema, source_glob: str, base_dir: str, folder:
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def live_keys(spark: SparkSession, stored: DataFrame, specs: DataFrame, out: str, put_schema, delete_schema) -> DataFrame:
-    """Replay stored rows and every appended change; returns collection, key, put_id."""
+def live_rows(spark: SparkSession, stored: DataFrame, specs: DataFrame, out: str, put_schema, delete_schema) -> DataFrame:
+    """Replay stored rows and every appended change; returns collection, key, put_id, vector, metadata."""
     puts = (spark.read.schema(put_schema).parquet(f"{out}/puts") if path_exists(spark, f"{out}/puts")
             else spark.createDataFrame([], put_schema))
     dels = (spark.read.schema(delete_schema).parquet(f"{out}/deletes") if path_exists(spark, f"{out}/deletes")
             else spark.createDataFrame([], delete_schema))
     valid = R.validated_puts(puts, specs).where("valid")
-    return W.replay(stored, valid, dels)
+    return W.with_data(W.replay(stored, valid, dels), stored, valid)
