@@ -9,19 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.session import fresh_dir
+from quiver.session import fresh_dir, path_exists
 from quiver.sources.tables import read_table, specs, stored, table_stream_path
 from quiver.streaming import changelog, ingest
 
 
-def stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def stream_ingest(spark: SparkSession, root: str, out: str | None = None, index_dir: str | None = None) -> DataFrame:
     """Consume staged slice rows as a stream, validate and upsert them into the stored
-    collections, and return each key's winning row (slice file and row, or the stored row)."""
+    collections, and return each key's winning row (slice file and row, or the stored row).
+
+    Rejected rows are written with their reasons. With ``index_dir``, a folder that the index
+    build job wrote, the rows are also added to the indexes there.
+    """
     out = out or fresh_dir(spark, "stream-ingest")
     glob, base = table_stream_path(root, "staged_slices")
     dims = specs(spark, root).select("collection", F.col("dimension").cast("int").alias("dimension"))
-    q = ingest.start(spark, glob, base, dims, out, f"{out}/_checkpoint")
+    q = ingest.start(spark, glob, base, dims, out, f"{out}/_checkpoint", index_dir=index_dir)
     q.awaitTermination()
+    if path_exists(spark, f"{out}/changes"):
+        ingest.late_rejections(spark, out).write.mode("overwrite").parquet(f"{out}/quarantine_late")
     live = ingest.live_rows(spark, stored(spark, root), out)
     return live.select("collection", "key", "slice_file", F.col("row_index").cast("int"),
                        F.col("vector").cast("array<float>"))

@@ -7,7 +7,8 @@ micro-batch:
 * validates rows against the collection's dimension and the metadata rules, writing invalid
   rows with their reasons to ``quarantine/batch=<id>``;
 * appends valid rows, tagged with their slice order, to ``changes/batch=<id>`` per collection;
-* writes a manifest row per collection (rows added in the batch) to ``manifest/batch=<id>``.
+* writes a manifest row per collection to ``manifest/batch=<id>``: rows added in the batch, and
+  rows pending until their collection, which has no spec, gets its dimension.
 
 Every batch folder is written with overwrite, so a replayed micro-batch rewrites the same
 rows and changes nothing. The live view is the last row per (collection, key) in slice order
@@ -65,7 +66,8 @@ def _batch_writer(out: str, dims: DataFrame, index_dir: str | None = None):
                 "collection", "key", "slice_file", "row_index", F.col("vec").alias("vector"),
                 F.coalesce("meta", F.lit("{}")).alias("meta"), "pending_dim")
             good.write.mode("overwrite").partitionBy("collection").parquet(f"{out}/changes/batch={batch_id}")
-            (good.groupBy("collection").agg(F.count(F.lit(1)).alias("rows_added"))
+            (good.groupBy("collection")
+             .agg(F.count_if(~F.col("pending_dim")).alias("rows_added"), F.count_if("pending_dim").alias("rows_pending"))
              .withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").parquet(f"{out}/manifest/batch={batch_id}"))
             if index_dir is not None:
@@ -93,6 +95,20 @@ def start(spark: SparkSession, source_glob: str, base_dir: str, dims: DataFrame,
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _changes(spark: SparkSession, out: str) -> DataFrame:
+    """All change rows; ``fits`` tells whether a pending row has the dimension of its collection's first row."""
+    firsts = (spark.read.parquet(f"{out}/first_rows").groupBy("collection")
+              .agg(F.min_by("dim", "first").alias("_first_dim")))
+    return (spark.read.parquet(f"{out}/changes").join(firsts, "collection", "left")
+            .withColumn("fits", ~F.col("pending_dim") | F.coalesce(F.size("vector") == F.col("_first_dim"), F.lit(False))))
+
+
+def late_rejections(spark: SparkSession, out: str) -> DataFrame:
+    """Consumed rows whose collection has no spec and another dimension, like the quarantined rows of the batches."""
+    return _changes(spark, out).where(~F.col("fits")).select(
+        "slice_file", "row_index", "collection", "key", F.array(F.lit("dimension_mismatch")).alias("reasons"))
+
+
 def live_rows(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
     """The last row per (collection, key): stored rows first, then change rows in slice order."""
     base = stored.select("collection", "key", F.lit(0).alias("_origin"),
@@ -100,14 +116,7 @@ def live_rows(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
                          "vector")
     if not path_exists(spark, f"{out}/changes"):
         return base.drop("_origin")
-    changes = spark.read.parquet(f"{out}/changes")
-    if path_exists(spark, f"{out}/first_rows"):
-        firsts = (spark.read.parquet(f"{out}/first_rows").groupBy("collection")
-                  .agg(F.min_by("dim", "first").alias("_first_dim")))
-        changes = changes.join(firsts, "collection", "left")
-    else:
-        changes = changes.withColumn("_first_dim", F.lit(None).cast("int"))
-    changes = (changes.where(~F.col("pending_dim") | (F.size("vector") == F.col("_first_dim")))
-               .select("collection", "key", F.lit(1).alias("_origin"), "slice_file", "row_index", "vector"))
+    changes = _changes(spark, out).where("fits").select(
+        "collection", "key", F.lit(1).alias("_origin"), "slice_file", "row_index", "vector")
     allrows = base.unionByName(changes)
     return R.last_per_key(allrows, ["collection", "key"], slice_order(), ["slice_file", "row_index", "vector"])

@@ -75,3 +75,17 @@ def test_stream_adds_rows_to_built_indexes(spark, data_dir):
     assert added and all(added[c] == consumed[c] for c in added) and set(added) <= built
     codes = spark.read.parquet(os.path.join(index_dir, folders["news_clips"], "codes_added"))
     assert codes.count() == added.get("news_clips", 0)
+
+
+def test_every_consumed_row_is_kept_or_rejected(spark, data_dir, tmp_path):
+    root, out = os.path.join(data_dir, "sf0.01"), str(tmp_path / "out")
+    streams.stream_ingest(spark, root, out)
+    row = ["slice_file", "row_index"]
+    staged = read_table(spark, root, "staged_slices").select("collection", *row)
+    early, late = (spark.read.parquet(f"{out}/{name}") for name in ("quarantine", "quarantine_late"))
+    added = spark.read.parquet(f"{out}/manifest").agg(F.sum("rows_added"), F.sum("rows_pending")).first()
+    assert sum(added) + early.count() == staged.count()
+    known = read_table(spark, root, "vector_collections").select("collection")
+    unspecified = staged.join(known, "collection", "left_anti")
+    assert late.join(unspecified, row, "left_anti").count() == 0 and late.count() <= added[1]
+    assert {tuple(r["reasons"]) for r in late.collect()} <= {("dimension_mismatch",)}
