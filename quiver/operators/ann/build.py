@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from quiver.operators import knn
 from quiver.operators.ann import hnsw, ivf, pq
 from quiver.operators.ann.sizing import (AUTO_IVF_MIN_DIM, AUTO_IVF_MIN_ROWS, HNSW_EF_CONSTRUCTION, HNSW_M,
                                          auto_m, auto_nlist)
@@ -87,7 +88,7 @@ def build_indexes(spark: SparkSession, specs: DataFrame, rows: DataFrame, out: s
         cells.to_frame(spark).write.parquet(f"{out}/{folder}/centroids")
         codebooks.to_frame(spark).write.parquet(f"{out}/{folder}/codebooks")
         assigned = sel.withColumn("cell", ivf.assign_column(spark, cells, ivf.space_column(normalise)))
-        (assigned.select("cell", "key", pq.encode_column(spark, codebooks).alias("codes"))
+        (assigned.select("cell", "key", pq.encode_column(spark, codebooks).alias("codes"), "vector")
          .write.partitionBy("cell").parquet(f"{out}/{folder}/codes"))
         enter([r], folder)
 
@@ -104,17 +105,53 @@ def _manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, MANIFEST)
 
 
-def _load_ivf_pq(spark: SparkSession, base: str, dim: int):
+def _load_cells(spark: SparkSession, base: str) -> ivf.IvfModel:
     cents = sorted(spark.read.parquet(f"{base}/centroids").collect())
-    cells = ivf.IvfModel(np.array([r.centroid for r in cents], dtype=np.float64),
-                         np.array([r.size for r in cents], dtype=np.int64))
+    return ivf.IvfModel(np.array([r.centroid for r in cents], dtype=np.float64),
+                        np.array([r["size"] for r in cents], dtype=np.int64))
+
+
+def _load_codebooks(spark: SparkSession, base: str, dim: int) -> pq.PqModel:
     book_rows = spark.read.parquet(f"{base}/codebooks").collect()
     m = 1 + max(r.subspace for r in book_rows)
     k = 1 + max(r.code for r in book_rows)
     books = np.zeros((m, k, len(book_rows[0].centroid)))
     for r in book_rows:
         books[r.subspace, r.code] = r.centroid
-    return cells, pq.PqModel(books, dim)
+    return pq.PqModel(books, dim)
+
+
+LISTED = "cell int, key string, vector array<float>"
+
+
+def _listed(spark: SparkSession, base: str, cells: list[int]) -> DataFrame:
+    """The rows that an IVF-PQ index holds in ``cells``. Only those cells' files are read, and the
+    keys of the added batches: a key's last batch supersedes its older rows."""
+    rows = spark.read.schema(LISTED).parquet(f"{base}/codes")
+    if path_exists(spark, f"{base}/codes_added"):
+        added = spark.read.schema(f"{LISTED}, batch bigint").parquet(f"{base}/codes_added")
+        last = added.groupBy("key").agg(F.max("batch").alias("batch"))
+        rows = rows.join(last, "key", "left_anti").unionByName(added.join(last, ["key", "batch"]).drop("batch"))
+    return rows.where(F.col("cell").isin(cells))
+
+
+def search_indexes(spark: SparkSession, index_dir: str, queries: DataFrame, nprobe: int) -> DataFrame:
+    """The top k of every query among the rows in its ``nprobe`` nearest cells, by exact distance.
+
+    ``queries``: qid, collection, qvec, metric, k. Queries of collections without an IVF-PQ index
+    under ``index_dir`` get no rows. Returns qid, rank, key, distance.
+    """
+    probed = queries.withColumn("cell", F.lit(None).cast("int")).where(F.lit(False))
+    rows = spark.createDataFrame([], f"collection string, {LISTED}")
+    for r in _manifest(spark, f"{index_dir}/_manifest").where(F.col("algorithm") == "IVF_PQ").collect():
+        model = _load_cells(spark, f"{index_dir}/{r.folder}")
+        x = ivf.space_column(r.metric == "cosine", "qvec")
+        asked = queries.where(F.col("collection") == r.collection).withColumn("cell", F.explode(ivf.probe_column(spark, model, x, nprobe)))
+        # at most as many values as the index has cells
+        cells = [c["cell"] for c in asked.select("cell").distinct().collect()]
+        probed = probed.unionByName(asked)
+        rows = rows.unionByName(_listed(spark, f"{index_dir}/{r.folder}", cells).withColumn("collection", F.lit(r.collection)))
+    return knn.knn_join(probed, rows, part_cols=["collection", "cell"])
 
 
 def add_to_indexes(spark: SparkSession, index_dir: str, new_rows: DataFrame, batch_id: int) -> None:
@@ -122,6 +159,7 @@ def add_to_indexes(spark: SparkSession, index_dir: str, new_rows: DataFrame, bat
     retraining: IVF-PQ rows get their cell and codes, HNSW rows a new graph shard per batch.
     Everything a batch adds goes to ``.../batch=<id>`` folders written with overwrite, so a
     replayed batch changes nothing; a later batch supersedes older rows of the same key.
+    A row without a vector removes its key from the IVF-PQ indexes.
     """
     manifest_path = f"{index_dir}/_manifest"
     if not path_exists(spark, manifest_path):
@@ -137,10 +175,12 @@ def add_to_indexes(spark: SparkSession, index_dir: str, new_rows: DataFrame, bat
                 continue
             sel = rows.where(F.col("collection") == r.collection)
             base = f"{index_dir}/{r.folder}"
-            cells, books = _load_ivf_pq(spark, base, r.dimension)
-            normalise = r.metric == "cosine"
-            (sel.withColumn("cell", ivf.assign_column(spark, cells, ivf.space_column(normalise)))
-             .select("cell", "key", pq.encode_column(spark, books).alias("codes"), F.lit(batch_id).alias("batch_id"))
+            cells, books = _load_cells(spark, base), _load_codebooks(spark, base, r.dimension)
+            coded = (sel.where(F.col("vector").isNotNull())
+                     .withColumn("cell", ivf.assign_column(spark, cells, ivf.space_column(r.metric == "cosine")))
+                     .select("cell", "key", pq.encode_column(spark, books).alias("codes"), "vector"))
+            removed = sel.where(F.col("vector").isNull()).select("key")
+            (coded.unionByName(removed, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").partitionBy("cell").parquet(f"{base}/codes_added/batch={batch_id}"))
         for (m, efc) in sorted({(r.hnsw_m, r.ef_construction) for r in built if r.algorithm == "HNSW"}):
             alike = [(r.collection, r.metric) for r in built if r.algorithm == "HNSW" and (r.hnsw_m, r.ef_construction) == (m, efc)]

@@ -200,10 +200,12 @@ def build(rows: DataFrame, metric_col: str = "metric", m: int = DEFAULT_M,
     return clean.groupBy("collection", "shard").applyInPandas(build_shard, GRAPH_SCHEMA)
 
 
-def search(graph: DataFrame, queries: DataFrame, metrics: DataFrame, query_block: int = QUERY_BLOCK) -> DataFrame:
+def search(graph: DataFrame, queries: DataFrame, metrics: DataFrame, query_block: int = QUERY_BLOCK,
+           ef: int | None = None) -> DataFrame:
     """Top k per query over every shard of its collection.
 
-    ``queries``: qid, collection, qvec, k. ``metrics``: collection, metric.
+    ``queries``: qid, collection, qvec, k. ``metrics``: collection, metric. ``ef`` is the number of
+    candidates kept (default: by k), and at least k.
     Returns qid, rank, key, distance (exact distance of each returned key).
     """
     ship_package(graph.sparkSession)
@@ -234,7 +236,7 @@ def search(graph: DataFrame, queries: DataFrame, metrics: DataFrame, query_block
         res = []
         for qid, qv, k in zip(qp["qid"], qp["qvec"], qp["k"]):
             qv = np.asarray(qv, dtype=np.float64)
-            for d, i in graph_.search(qv, int(k), search_ef(int(k))):
+            for d, i in graph_.search(qv, int(k), ef or search_ef(int(k))):
                 res.append((int(qid), keys[i], float(d), int(k)))
         return typed_frame(res, out)
 

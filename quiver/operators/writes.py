@@ -7,7 +7,7 @@ table goes to a new folder: a job never overwrites the folder it reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiver.functions.json_values import merged_json
@@ -83,14 +83,23 @@ def live_from_changes(log: DataFrame) -> DataFrame:
     return last.where(F.col("kind") != DELETE).select("collection", "key", "put_id")
 
 
+def versions(log: DataFrame) -> DataFrame:
+    """Every state that a key was ever in: collection, key, put_id, and the times it held ``since`` and ``until``.
+
+    ``until`` is the time of the key's next change, which already counts then; null if there is none.
+    """
+    until = F.lead("ts").over(Window.partitionBy(*KEYS).orderBy(change_order()))
+    return log.withColumn("until", until).where(F.col("kind") != DELETE).select(*KEYS, "put_id", F.col("ts").alias("since"), "until")
+
+
 def with_data(live: DataFrame, stored: DataFrame, puts: DataFrame) -> DataFrame:
-    """Live keys (collection, key, put_id) with the vector and the metadata of their last change.
+    """Live keys (collection, key, put_id, and any more columns) with the vector and the metadata of their last change.
 
     ``puts`` has one row per put_id. Metadata is a JSON object without null members, or null. The
     replay itself moves keys only; vectors and metadata are read for the changes that won.
     """
     by_put = puts.select("put_id", F.col("vector").cast("array<float>").alias("vector"), merged_json("metadata", {}).alias("metadata"))
     by_key = stored.select(*KEYS, F.col("vector").cast("array<float>").alias("vector"), merged_json().alias("metadata"))
-    columns = [*KEYS, "put_id", "vector", "metadata"]
+    columns = [*live.columns, "vector", "metadata"]
     return (live.where(F.col("put_id").isNotNull()).join(by_put, "put_id").select(*columns)
             .unionByName(live.where(F.col("put_id").isNull()).join(by_key, KEYS).select(*columns)))
