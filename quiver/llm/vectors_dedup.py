@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
+from itertools import count as count_up
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiver.llm.arrow import checkpointed
-from quiver.llm.graphs import block_pairs, connected_components
+from quiver.llm.graphs import block_pairs, connected_components, merge_labels
 from quiver.session import ship_package
 
 log = logging.getLogger(__name__)
-#: Neighbours in a list, random-hyperplane tables that the first lists come from, rows of their buckets.
-NEIGHBOURS, TABLES, BUCKET = 12, 12, 256
-#: Vectors whose links the audit counts, the share to be found, and the most rounds of refinement.
-AUDITED, RECALL, ROUNDS = 500, 0.98, 8
+#: Neighbours in a list, vectors that a bucket is aimed to hold, and the odds that a search of all buckets misses a link.
+NEIGHBOURS, BUCKET, MISSED = 12, 1024, 0.03
 #: Neighbourhoods, and vectors of small components, that one task takes at once; rows compared in one block.
 CHUNK, BLOCK = 512, 2048
+#: Neighbours with their cosine. Without one, ``a`` and ``b`` are connected over links.
 GRAPH = "a bigint, b bigint, cosine double"
 
 
@@ -50,12 +50,29 @@ def best_lists(graph: DataFrame, neighbours: int, of: str = "a") -> DataFrame:
     return graph.withColumn("place", place).where(F.col("place") <= neighbours).drop("place")
 
 
-def first_lists(points: DataFrame, count: int, neighbours: int) -> DataFrame:
-    """A neighbour graph from vectors that fall on the same side of a few random hyperplanes.
+def connections(ids: np.ndarray, labels: np.ndarray) -> pa.Table:
+    """One row without a cosine per vector that ``labels`` connects with an earlier one."""
+    joined = np.flatnonzero(labels != np.arange(len(ids)))
+    return pa.table({"a": ids[joined], "b": ids[labels[joined]], "cosine": pa.nulls(len(joined), pa.float64())})
 
-    A full bucket is cut at random: the lists need not be right yet.
+
+def bucket_bits(count: int) -> int:
+    return max(0, math.ceil(math.log2(max(count, 1) / BUCKET)))
+
+
+def table_count(bits: int, least: float) -> int:
+    """Tables of ``bits`` random hyperplanes in which two vectors within ``least`` share a bucket, but for the odds ``MISSED``."""
+    together = (1 - math.acos(max(-1.0, min(1.0, least))) / math.pi) ** bits
+    return 1 if together >= 1 else math.ceil(math.log(MISSED) / math.log1p(-together))
+
+
+def bucket_neighbours(points: DataFrame, count: int, least: float, neighbours: int, turn: int) -> DataFrame:
+    """Neighbours and connections of vectors that fall on the same side of a few random hyperplanes.
+
+    All vectors of a bucket are compared. Every ``turn`` has hyperplanes of its own.
     """
-    bits = max(0, math.ceil(math.log2(max(count, 1) / BUCKET)))
+    bits = bucket_bits(count)
+    tables = table_count(bits, least)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,29 +80,43 @@ def first_lists(points: DataFrame, count: int, neighbours: int) -> DataFrame:
             for size in np.unique(sizes):
                 some = batch.filter(pa.array(sizes == size))
                 x = unit(some.column(1))
-                for table in range(TABLES):
-                    planes = np.random.default_rng([table, size]).standard_normal((size, bits))
+                for table in range(tables):
+                    planes = np.random.default_rng([turn, table, size]).standard_normal((size, bits))
                     side = (x @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64))
-                    key = (side * TABLES + table) * 65_536 + int(size)
+                    key = (side * tables + table) * 65_536 + int(size)
                     yield pa.RecordBatch.from_arrays([pa.array(key.astype(np.int64)), *some.columns], names=["bucket", "id", "vector"])
 
     def link(rows: pa.Table) -> pa.Table:
-        ids, x = rows["id"].to_numpy(), unit(rows["vector"])
-        cosine = x @ x.T
-        np.fill_diagonal(cosine, -2)
-        near = np.argpartition(-cosine, min(neighbours, len(ids)) - 1, axis=1)[:, : min(neighbours, len(ids) - 1)]
-        row = np.repeat(np.arange(len(ids)), near.shape[1])
-        return pa.table({"a": ids[row], "b": ids[near.ravel()], "cosine": cosine[row, near.ravel()]})
+        part, low, high = rows["part"].to_numpy(), rows["low"][0].as_py(), rows["high"][0].as_py()
+        ids, x, labels = rows["id"].to_numpy(), unit(rows["vector"]), np.arange(rows.num_rows)
+        left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+        found = []
+        for own, others in [(left, right)] if low == high else [(left, right), (right, left)]:
+            if not len(own) or not len(others):
+                continue
+            step = max(1, 2_000_000 // len(others))
+            for some in (own[i : i + step] for i in range(0, len(own), step)):
+                cosine = x[some] @ x[others].T
+                cosine[some[:, None] == others[None, :]] = -2
+                a, b = np.nonzero(cosine >= least)
+                labels = merge_labels(labels, some[a], others[b])
+                near = np.argpartition(-cosine, min(neighbours, len(others)) - 1, axis=1)[:, :neighbours]
+                row = np.repeat(np.arange(len(some)), near.shape[1])
+                near = near.ravel()
+                real = cosine[row, near] > -2
+                row, near = row[real], near[real]
+                found.append(pa.table({"a": ids[some[row]], "b": ids[others[near]], "cosine": cosine[row, near]}))
+        return pa.concat_tables([*found, connections(ids, labels)])
 
     placed = points.select("id", "vector").mapInArrow(place, "bucket bigint, id bigint, vector array<float>")
-    parts = placed.groupBy("bucket").count().select("bucket", F.ceil(F.col("count") / (4 * BUCKET)).alias("parts"))
-    cut = placed.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    linked = cut.select("bucket", "part", "id", "vector").groupBy("bucket", "part").applyInArrow(link, GRAPH)
-    return best_lists(linked.distinct(), neighbours)
+    return block_pairs(placed, "bucket", "id", 4 * BUCKET).groupBy("bucket", "low", "high").applyInArrow(link, GRAPH)
+
 
+def introduced(graph: DataFrame, points: DataFrame, count: int, least: float, neighbours: int) -> DataFrame:
+    """Introduces all neighbours of a vector, in either direction, to each other.
 
-def refined(graph: DataFrame, points: DataFrame, count: int, neighbours: int) -> DataFrame:
-    """Introduces all neighbours of a vector, in either direction, to each other; everyone keeps the best."""
+    Returns those that are better than the neighbours in a list, and all connections.
+    """
     back = best_lists(graph, neighbours, of="b").select(F.col("b").alias("pivot"), F.col("a").alias("id"))
     around = graph.select(F.col("a").alias("pivot"), F.col("b").alias("id")).unionByName(back).distinct()
     chunk = F.pmod(F.xxhash64("pivot"), F.lit(max(1, count // CHUNK)).cast("bigint"))
@@ -103,45 +134,52 @@ def refined(graph: DataFrame, points: DataFrame, count: int, neighbours: int) ->
         pivot, member = pairs["pivot"].to_numpy(), np.searchsorted(ids, pairs["id"].to_numpy())
         order = np.argsort(pivot, kind="stable")
         member, starts = member[order], np.flatnonzero(np.diff(pivot[order], prepend=pivot.min() - 1))
-        found = []
+        found, labels = [], np.arange(len(ids))
         for group in np.split(member, starts[1:]):
             cosine = x[group] @ x[group].T
+            a, b = np.nonzero(cosine >= least)
+            labels = merge_labels(labels, group[a], group[b])
             a, b = np.nonzero(cosine > worst[group][:, None])
             other = a != b
             a, b = a[other], b[other]
             found.append((group[a], group[b], cosine[a, b]))
         a, b, cosine = (np.concatenate(c) for c in zip(*found))
         kept = best(a, b, cosine, neighbours)
-        return pa.table({"a": ids[a[kept]], "b": ids[b[kept]], "cosine": cosine[kept]})
+        better = pa.table({"a": ids[a[kept]], "b": ids[b[kept]], "cosine": cosine[kept]})
+        return pa.concat_tables([better, connections(ids, labels)])
 
-    met = around.groupBy("chunk").cogroup(needed.groupBy("room")).applyInArrow(introduce, GRAPH)
-    both = graph.unionByName(met).groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    return best_lists(both, neighbours)
+    return around.groupBy("chunk").cogroup(needed.groupBy("room")).applyInArrow(introduce, GRAPH)
 
 
-def recall(graph: DataFrame, points: DataFrame, least: float, neighbours: int) -> float:
-    """The share of links in the lists of up to ``AUDITED`` vectors, against a comparison with all vectors.
+def merged_lists(graph: DataFrame, met: DataFrame, neighbours: int) -> DataFrame:
+    both = graph.unionByName(met.where("cosine is not null")).groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+    return best_lists(both, neighbours)
 
-    Of a vector with more links than a list holds, a full list is all that is asked for.
-    """
-    sample = points.select("id", "vector").orderBy(F.xxhash64("id", F.lit(1))).limit(AUDITED).toArrow()
-    ids, sizes = sample["id"].to_numpy(), sample["vector"].combine_chunks().value_lengths().to_numpy()
-    held = {s: (ids[sizes == s], unit(sample.filter(pa.array(sizes == s))["vector"])) for s in np.unique(sizes)}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch.column(1).value_lengths().to_numpy()
-            for size, (own, x) in held.items():
-                some = batch.filter(pa.array(sizes == size))
-                if some.num_rows:
-                    close = (x @ unit(some.column(1)).T >= least) & (own[:, None] != some.column(0).to_numpy()[None, :])
-                    yield pa.RecordBatch.from_pydict({"a": own, "n": close.sum(axis=1)})
+def connected(points: DataFrame, count: int, least: float, neighbours: int) -> DataFrame:
+    """``node``, ``root`` of every vector that has links.
 
-    true = points.select("id", "vector").mapInArrow(count, "a bigint, n bigint").groupBy("a").agg(F.sum("n").alias("n"))
-    found = graph.where(F.col("cosine") >= least).groupBy("a").agg(F.count("*").alias("found"))
-    asked = F.least("n", F.lit(neighbours))
-    row = true.join(found, "a", "left").agg(F.sum(asked), F.sum(F.least(asked, F.coalesce("found", F.lit(0))))).first()
-    return row[1] / row[0] if row[0] else 1.0
+    Each turn searches new random buckets, and introduces the neighbours of neighbours known so far.
+    Every pair within ``least`` that meets is connected, whether or not the lists have room for it.
+    The search ends when a whole turn connects nothing new or at once
+    if a single bucket held all vectors.
+    """
+    session = points.sparkSession
+    graph, roots, before = session.createDataFrame([], GRAPH), session.createDataFrame([], "node bigint, root bigint"), None
+    for turn in count_up():
+        met = checkpointed(bucket_neighbours(points, count, least, neighbours, turn))
+        links = met.where("cosine is null").select("a", "b").unionByName(roots.toDF("a", "b"))
+        if bucket_bits(count) == 0:
+            return connected_components(links)
+        graph = checkpointed(merged_lists(graph, met, neighbours))
+        met = checkpointed(introduced(graph, points, count, least, neighbours))
+        graph = merged_lists(graph, met, neighbours)
+        roots = checkpointed(connected_components(links.unionByName(met.where("cosine is null").select("a", "b"))))
+        joined = roots.where("node <> root").count()
+        log.info("turn %d: %d vectors joined to others", turn, joined)
+        if joined == before:
+            return roots
+        before = joined
 
 
 def component_links(members: DataFrame, count: int, least: float) -> DataFrame:
@@ -176,10 +214,10 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.9, neighbours: int =
     elements have no links, nor do vectors of different lengths with each other. Repeated rows and
     equal vectors are linked copies; they are searched for once.
 
-    A neighbour graph starts from random buckets and is refined by NN-descent until an audit
-    against all vectors finds the share ``RECALL`` of links in the lists, ``ROUNDS`` times at most.
-    Groups with more links than a list holds saturate it. The lists of all connected vectors are
-    therefore enlarged to their whole component, compared exactly in double precision.
+    Links are found by NN-descent over a neighbour graph that starts from random buckets, see
+    ``connected``. A list of neighbours only guides the search: pairs are connected when they meet,
+    so groups with more links than a list holds stay whole. The links of all connected vectors are
+    then counted in their whole component, compared exactly in double precision.
     """
     ship_package(embeddings.sparkSession)
     usable = F.col("embedding").isNotNull() & (F.size("embedding") > 0) & F.forall(
@@ -190,15 +228,7 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.9, neighbours: int =
     points = checkpointed(distinct.select(F.monotonically_increasing_id().alias("id"), F.col("embedding").alias("vector"), "vec_id", "copies"))
     count = points.count()
 
-    graph = checkpointed(first_lists(points, count, neighbours))
-    for _ in range(ROUNDS):
-        graph = checkpointed(refined(graph, points, count, neighbours))
-        found = recall(graph, points, least, neighbours)
-        log.info("recall of links: %.4f", found)
-        if found >= RECALL:
-            break
-
-    roots = connected_components(graph.where(F.col("cosine") >= least).select("a", "b"))
+    roots = connected(points, count, least, neighbours)
     members = checkpointed(points.join(roots, points["id"] == roots["node"]).select("id", "vector", "copies", "root", "vec_id"))
     groups = members.groupBy("root").agg(F.min("vec_id").alias("component_id"))
     linked = component_links(members, count, least).join(members.select("id", "root"), "id").join(groups, "root")

@@ -30,3 +30,17 @@ def test_links_equal_a_comparison_of_all(spark, monkeypatch):
     assert all((found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True) for i in range(5000, 5006))
     assert [(found[i]["n_links"], found[i]["component_id"]) for i in (6000, 6001)] == [(1, 6000)] * 2
     assert vectors_dedup.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_dense_groups_larger_than_a_list_stay_linked(spark, monkeypatch):
+    """Two groups of 40 vectors, nearer to their own group than to the other, but all within the threshold."""
+    monkeypatch.setattr(vectors_dedup, "BUCKET", 64)
+    random = np.random.default_rng(4)
+    axes = np.linalg.qr(random.standard_normal((64, 64)))[0]
+    centres = [axes[0], 0.94 * axes[0] + np.sqrt(1 - 0.94**2) * axes[1]]
+    groups = [c + 0.1 * axes[2 + i] for c in centres for i in range(40)]
+    x = np.array([*groups, *random.standard_normal((600, 64))], np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<float>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in vectors_dedup.near_duplicates(table).collect()}
+    assert [found[i] for i in range(80)] == [(79, 0, i == 0) for i in range(80)]
+    assert all(found[i] == (0, i, True) for i in range(80, 680))
