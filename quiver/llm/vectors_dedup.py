@@ -19,6 +19,8 @@ from quiver.session import ship_package
 log = logging.getLogger(__name__)
 #: Neighbours in a list, vectors that a bucket is aimed to hold, and the odds that a search of all buckets misses a link.
 NEIGHBOURS, BUCKET, MISSED = 12, 1024, 0.03
+#: Vectors, and as many linked ones, that the audit compares with all others.
+AUDITED = 500
 #: Neighbourhoods, and vectors of small components, that one task takes at once; rows compared in one block.
 CHUNK, BLOCK = 512, 2048
 #: Neighbours with their cosine. Without one, ``a`` and ``b`` are connected over links.
@@ -156,12 +158,38 @@ def merged_lists(graph: DataFrame, met: DataFrame, neighbours: int) -> DataFrame
     return best_lists(both, neighbours)
 
 
+def missed_links(points: DataFrame, roots: DataFrame, least: float) -> int:
+    """How many links of a sample of vectors lead out of their component, by a comparison with all vectors.
+
+    Links may be rare, so half of the sample are vectors that have some.
+    """
+    placed = points.join(roots, points["id"] == roots["node"], "left").select("id", "vector", F.coalesce("root", "id").alias("root"), "node")
+    order = F.xxhash64("id", F.lit(1))
+    linked = placed.where("node is not null").orderBy(order).limit(AUDITED)
+    sample = placed.orderBy(order).limit(AUDITED).unionByName(linked).dropDuplicates(["id"]).drop("node").toArrow()
+    sizes = sample["vector"].combine_chunks().value_lengths().to_numpy()
+    parts = {s: sample.filter(pa.array(sizes == s)) for s in np.unique(sizes)}
+    held = {s: (part["root"].to_numpy(), unit(part["vector"])) for s, part in parts.items()}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(0).value_lengths().to_numpy()
+            for size, (own, x) in held.items():
+                some = batch.filter(pa.array(sizes == size))
+                if some.num_rows:
+                    # products of other shapes round differently
+                    close = x @ unit(some.column(0)).T >= least + 1e-9
+                    yield pa.RecordBatch.from_pydict({"n": [int((close & (own[:, None] != some.column(1).to_numpy()[None, :])).sum())]})
+
+    return placed.select("vector", "root").mapInArrow(count, "n bigint").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
 def connected(points: DataFrame, count: int, least: float, neighbours: int) -> DataFrame:
     """``node``, ``root`` of every vector that has links.
 
     Each turn searches new random buckets, and introduces the neighbours of neighbours known so far.
     Every pair within ``least`` that meets is connected, whether or not the lists have room for it.
-    The search ends when a whole turn connects nothing new or at once
+    The search ends when a whole turn connects nothing new and the audit misses no link, or at once
     if a single bucket held all vectors.
     """
     session = points.sparkSession
@@ -177,7 +205,7 @@ def connected(points: DataFrame, count: int, least: float, neighbours: int) -> D
         roots = checkpointed(connected_components(links.unionByName(met.where("cosine is null").select("a", "b"))))
         joined = roots.where("node <> root").count()
         log.info("turn %d: %d vectors joined to others", turn, joined)
-        if joined == before:
+        if joined == before and missed_links(points, roots, least) == 0:
             return roots
         before = joined
 

@@ -44,3 +44,19 @@ def test_dense_groups_larger_than_a_list_stay_linked(spark, monkeypatch):
     found = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in vectors_dedup.near_duplicates(table).collect()}
     assert [found[i] for i in range(80)] == [(79, 0, i == 0) for i in range(80)]
     assert all(found[i] == (0, i, True) for i in range(80, 680))
+
+
+def test_rare_links_are_found_without_help_of_the_audit(spark, monkeypatch):
+    """Pairs just within the threshold among many small buckets; the audit sees next to none of them."""
+    monkeypatch.setattr(vectors_dedup, "BUCKET", 8)
+    monkeypatch.setattr(vectors_dedup, "AUDITED", 1)
+    random = np.random.default_rng(5)
+    x = random.standard_normal((4000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside = random.standard_normal((100, 64))
+    aside -= (aside * x[:100]).sum(axis=1)[:, None] * x[:100]
+    near = 0.905 * x[:100] + np.sqrt(1 - 0.905**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(np.array([*x, *near], np.float32))]
+    found = vectors_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"))
+    assert found.where("n_links = 1").count() >= 198
+    assert found.where("not kept").count() >= 99
