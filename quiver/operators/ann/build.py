@@ -3,7 +3,7 @@
 Sizes each collection's index from its spec and row count, builds READY ones (HNSW graphs for
 all HNSW collections in one sharded job per parameter set; IVF cells plus PQ codebooks and
 codes per IVF-PQ collection), saves each build in a folder of its own and appends manifest rows
-(collection, algorithm, dimension, metric, vector count, parameters, folder). A collection already in the manifest
+(collection, algorithm, dimension, metric, vector count, parameters, cells to probe, folder). A collection already in the manifest
 is kept as is and reported READY; writes elsewhere never trigger a build.
 """
 
@@ -23,8 +23,13 @@ from quiver.session import path_exists
 
 PARAMETERS = ("nlist", "m", "hnsw_m", "ef_construction")
 MANIFEST = ("collection string, algorithm string, dimension int, metric string, vector_count bigint, nlist int, m int, "
-            "hnsw_m int, ef_construction int, folder string, built_at timestamp")
+            "hnsw_m int, ef_construction int, nprobe int, folder string, built_at timestamp")
 KNOWN_TYPES = ("AUTO", "HNSW", "IVF_PQ", "NONE")
+# a search probes as many cells as find this share of the nearest rows; later rows may lie less well
+TARGET_RECALL = 0.95
+MIN_NPROBE = 16
+MEASURED_QUERIES = 200
+MEASURED_K = 100  # the most that a request asks for
 
 
 def _param(name: str) -> Column:
@@ -52,9 +57,44 @@ def plan(specs: DataFrame, rows: DataFrame) -> DataFrame:
         F.col("dimension").cast("int").alias("dimension"), "metric", F.col("n").cast("bigint").alias("vector_count"))
 
 
-def build_indexes(spark: SparkSession, specs: DataFrame, rows: DataFrame, out: str) -> DataFrame:
+def probes_needed(model: ivf.IvfModel, assigned: DataFrame, metric: str, queries: DataFrame | None = None) -> int:
+    """How many cells a search must probe to find ``TARGET_RECALL`` of the nearest rows on average.
+
+    Measured against exact search, for a sample of the index's own rows and, if given, of
+    ``queries`` (qvec, k). Each of the two must reach the target.
+    """
+    own = assigned.orderBy(F.xxhash64("key")).limit(MEASURED_QUERIES).select(
+        F.lit(0).alias("kind"), F.col("key").alias("qkey"), F.col("vector").alias("qvec"), F.lit(MEASURED_K).alias("k"))
+    if queries is not None:
+        asked = queries.orderBy(F.xxhash64("qvec")).limit(MEASURED_QUERIES)
+        own = own.unionByName(asked.select(F.lit(1).alias("kind"), F.lit(None).cast("string").alias("qkey"), "qvec", F.col("k").cast("int").alias("k")))
+    sample = own.collect()  # a few hundred at most
+    asked = assigned.sparkSession.createDataFrame(
+        [(i, "", q.qkey or "", q.qvec, metric, q.k) for i, q in enumerate(sample)],
+        "qid bigint, collection string, qkey string, qvec array<float>, metric string, k int")
+    near = knn.knn_join(asked, assigned.select(F.lit("").alias("collection"), "key", "vector", "cell"),
+                        exclude_self=True, carry=["cell"]).select("qid", "cell").toPandas()
+    if near.empty:
+        return min(MIN_NPROBE, model.cells)
+    x = np.array([q.qvec for q in sample], dtype=np.float64)
+    if metric == "cosine":
+        x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
+    place = np.argsort(ivf.nearest_n(x, model.centroids, model.cells), axis=1)
+    qid = near["qid"].to_numpy()
+    wanted = np.bincount(qid, minlength=len(sample))
+    found = np.zeros((len(sample), model.cells))
+    np.add.at(found, (qid, place[qid, near["cell"].to_numpy()]), 1 / wanted[qid])
+    kind = np.array([q.kind for q in sample])
+    recall = np.min([found[(kind == k) & (wanted > 0)].mean(axis=0).cumsum() for k in set(kind[wanted > 0])], axis=0)
+    return min(model.cells, max(MIN_NPROBE, 1 + int(np.argmax(recall >= TARGET_RECALL))))
+
+
+def build_indexes(spark: SparkSession, specs: DataFrame, rows: DataFrame, out: str, queries: DataFrame | None = None) -> DataFrame:
     """Builds the READY indexes that the manifest lacks, and reports all: kept ones as they were built.
 
+    The number of cells that a search of an IVF-PQ index probes is measured and entered with it, on
+    its rows and on ``queries`` (collection, qvec, k) that are typical of later ones.
+
     Every build writes a new folder and enters it in the manifest at once. A rerun after a crash
     therefore repeats only the builds that were not entered, and leaves their old folders alone.
     """
@@ -65,8 +105,8 @@ def build_indexes(spark: SparkSession, specs: DataFrame, rows: DataFrame, out: s
     planned = plan(specs, rows)
     todo = [r for r in planned.where(F.col("status") == "READY").collect() if r["collection"] not in names]
 
-    def enter(done: list[Row], folder: str) -> None:
-        entries = [(r["collection"], r["index_type"], r["dimension"], r["metric"], r["vector_count"], *(r[p] for p in PARAMETERS), folder)
+    def enter(done: list[Row], folder: str, nprobe: int | None = None) -> None:
+        entries = [(r["collection"], r["index_type"], r["dimension"], r["metric"], r["vector_count"], *(r[p] for p in PARAMETERS), nprobe, folder)
                    for r in done]
         (spark.createDataFrame(entries, MANIFEST.replace(", built_at timestamp", "")).coalesce(1)
          .withColumn("built_at", F.current_timestamp()).write.mode("append").parquet(manifest_path))
@@ -90,7 +130,9 @@ def build_indexes(spark: SparkSession, specs: DataFrame, rows: DataFrame, out: s
         assigned = sel.withColumn("cell", ivf.assign_column(spark, cells, ivf.space_column(normalise)))
         (assigned.select("cell", "key", pq.encode_column(spark, codebooks).alias("codes"), "vector")
          .write.partitionBy("cell").parquet(f"{out}/{folder}/codes"))
-        enter([r], folder)
+        listed = spark.read.schema(LISTED).parquet(f"{out}/{folder}/codes")
+        typical = queries.where(F.col("collection") == r["collection"]) if queries is not None else None
+        enter([r], folder, probes_needed(cells, listed, r["metric"], typical))
 
     kept = built.select("collection", F.struct(F.col("algorithm").alias("index_type"), *PARAMETERS).alias("kept"))
     report = planned.join(F.broadcast(kept), "collection", "left")
@@ -135,9 +177,11 @@ def _listed(spark: SparkSession, base: str, cells: list[int]) -> DataFrame:
     return rows.where(F.col("cell").isin(cells))
 
 
-def search_indexes(spark: SparkSession, index_dir: str, queries: DataFrame, nprobe: int) -> DataFrame:
+def search_indexes(spark: SparkSession, index_dir: str, queries: DataFrame, nprobe: int | None = None) -> DataFrame:
     """The top k of every query among the rows in its ``nprobe`` nearest cells, by exact distance.
 
+    Without ``nprobe``, as many cells are probed as the index was measured to need, or all if it never was.
+
     ``queries``: qid, collection, qvec, metric, k. Queries of collections without an IVF-PQ index
     under ``index_dir`` get no rows. Returns qid, rank, key, distance.
     """
@@ -146,7 +190,8 @@ def search_indexes(spark: SparkSession, index_dir: str, queries: DataFrame, npro
     for r in _manifest(spark, f"{index_dir}/_manifest").where(F.col("algorithm") == "IVF_PQ").collect():
         model = _load_cells(spark, f"{index_dir}/{r.folder}")
         x = ivf.space_column(r.metric == "cosine", "qvec")
-        asked = queries.where(F.col("collection") == r.collection).withColumn("cell", F.explode(ivf.probe_column(spark, model, x, nprobe)))
+        cells = ivf.probe_column(spark, model, x, nprobe or r.nprobe or model.cells)
+        asked = queries.where(F.col("collection") == r.collection).withColumn("cell", F.explode(cells))
         # at most as many values as the index has cells
         cells = [c["cell"] for c in asked.select("cell").distinct().collect()]
         probed = probed.unionByName(asked)

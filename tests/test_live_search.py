@@ -9,6 +9,7 @@ from quiver.functions.filter_eval import MetadataBlock, evaluate
 from quiver.functions.filters import parse_filter
 from quiver.operators import knn
 from quiver.operators import writes as W
+from quiver.operators.ann import build
 from quiver.plans import indexing, search
 from quiver.plans.ingest import valid_puts
 from quiver.plans.requests import answerable_requests
@@ -102,6 +103,25 @@ def test_saved_indexes_follow_later_changes(spark, data_dir, tmp_path):
         assert [h["key"] for h in hits] == [k for k, _ in nearest(state(changes, r["collection"]), r)]
 
 
+def test_an_index_of_many_cells_is_probed_as_far_as_its_recall_needs(spark, tmp_path):
+    random = np.random.default_rng(6)
+    x = random.standard_normal((5000, 32)).astype(np.float32)
+    rows = spark.createDataFrame([("c", f"{i:04}", v.tolist()) for i, v in enumerate(x)], "collection string, key string, vector array<float>")
+    spec = spark.createDataFrame([("c", 32, "euclidean", "IVF_PQ", {"numPartitions": 120, "numSubVectors": 4})],
+                                 "collection string, dimension int, metric string, index_type string, index_params map<string, int>")
+    build.build_indexes(spark, spec, rows, str(tmp_path / "index"))
+    asked = random.standard_normal((40, 32)).astype(np.float32)
+    queries = spark.createDataFrame([(i, "c", v.tolist(), "euclidean", 10) for i, v in enumerate(asked)],
+                                    "qid bigint, collection string, qvec array<float>, metric string, k int")
+
+    def recall(**probes):
+        found = {(r["qid"], int(r["key"])) for r in build.search_indexes(spark, str(tmp_path / "index"), queries, **probes).collect()}
+        return len(found & exact) / len(exact)
+
+    exact = {(q, int(i)) for q, v in enumerate(asked) for i in np.argsort(((x - v) ** 2).sum(axis=1))[:10]}
+    assert recall(nprobe=16) < 0.9 <= recall()
+
+
 def test_graph_recall_grows_with_the_candidates_kept(spark, data_dir):
     rows = indexing.hnsw_recall_curve(spark, os.path.join(data_dir, "sf0.001"), efs=(32, 256)).collect()
     recall = {(r["collection"], r["ef"]): r["recall"] for r in rows}
