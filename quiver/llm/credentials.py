@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiver.llm.arrow import checkpointed
+from quiver.llm.shingles import text_digest
 
 
 @dataclass(frozen=True)
@@ -87,9 +88,10 @@ def ownership(spans: DataFrame, owners: int, repositories: int) -> DataFrame:
 
 
 def scan(
-    docs: DataFrame, repository: str = "doc_id", owner: str = "source", owners: int = 3, repositories: int = 5
+    docs: DataFrame, repository: str = "doc_id", owner: str = "source", owners: int = 3, repositories: int = 5,
+    identity: str = "doc_id",
 ) -> DataFrame:
-    """``doc_id`` and ``spans`` of every document: the secrets in its whole text, live or examples.
+    """``doc_id`` (the column ``identity``) and ``spans`` of every document: the secrets in its whole text, live or examples.
 
     A span has ``kind``, ``start``, ``end`` (code points, end exclusive), ``size`` (characters of
     the secret, which ends the match), ``certain`` and ``example``. A secret that at least
@@ -99,7 +101,7 @@ def scan(
     spans; repeated rows are each answered, and count once for ownership.
     """
     found = docs.select(
-        "doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"),
+        F.col(identity).alias("doc_id"), F.col(repository).alias("repository"), F.col(owner).alias("owner"),
         candidate_spans(F.col("text")).alias("spans"),
     )
     found = checkpointed(found).withColumn("row", F.monotonically_increasing_id())
@@ -118,16 +120,17 @@ def redact(docs: DataFrame, mark: str = "<secret>", **limits: int) -> DataFrame:
     """The documents with every live-looking secret replaced by ``mark``; examples stay.
 
     ``n_chars``, if there is such a column, is the new length of changed texts. Texts without a live
-    secret, null ones among them, don't change. Rows that share a ``doc_id`` with different texts
-    are each redacted at the positions found in all of them.
+    secret, null ones among them, don't change. Secrets are looked up by text, so ids may be
+    missing or repeated.
     """
-    live = scan(docs, **limits).select(
+    digest = text_digest(F.col("text"))
+    live = scan(docs.withColumn("__digest", digest), identity="__digest", **limits).select(
         F.col("doc_id").alias("live_id"), F.filter("spans", lambda s: ~s["example"]).alias("live")
     ).where(F.size("live") > 0)
     live = live.select("live_id", F.explode("live").alias("s")).groupBy("live_id").agg(
         F.sort_array(F.collect_set(F.struct("s.end", "s.size")), asc=False).alias("live")
     )
-    joined = docs.join(live, docs["doc_id"].eqNullSafe(live["live_id"]), "left")
+    joined = docs.join(live, digest == F.col("live_id"), "left")
 
     def cut(done: Column, span: Column) -> Column:
         start, end = span["end"] - span["size"], F.least(span["end"], done["before"])

@@ -1,4 +1,4 @@
-"""Words and hashed word shingles of a text."""
+"""Words, hashed word shingles and digests of a text."""
 
 from __future__ import annotations
 
@@ -6,11 +6,18 @@ import re
 from itertools import repeat
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 SEED = 42
 
 
+def text_digest(text: Column) -> Column:
+    """Tells texts apart where ids are missing or repeated; never null."""
+    return F.coalesce(F.md5(text.cast("binary")), F.lit(""))
+
+
 def plain_words(text: str) -> list[str]:
     """The text's runs of letters, digits and underscores, in lower case."""
     return re.findall(r"\w+", text.lower())

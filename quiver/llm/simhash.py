@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quiver.llm.arrow import checkpointed, map_column
 from quiver.llm.graphs import block_pairs, connected_components, merge_labels
-from quiver.llm.shingles import ascii_words, hashes, shingle_texts
+from quiver.llm.shingles import ascii_words, hashes, shingle_texts, text_digest
 from quiver.session import ship_package
 
 BITS = 64
@@ -33,13 +33,13 @@ def fingerprint(text: str | None, size: int) -> int:
     return int(np.packbits(2 * ones > len(found), bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, size: int = 4) -> DataFrame:
-    """``doc_id``, ``fp`` (the fingerprint as a signed long) of every row of ``docs``."""
+def fingerprints(docs: DataFrame, size: int = 4, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``fp`` (the fingerprint as a signed long) of every row of ``docs``."""
 
     def run(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([fingerprint(t.as_py(), size) for t in texts], pa.int64())]
 
-    return map_column(docs, "text", run, "fp bigint", keep=["doc_id"])
+    return map_column(docs, "text", run, "fp bigint", keep=keep)
 
 
 @dataclass
@@ -141,6 +141,18 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     )
 
 
+def fingerprint_groups(every: DataFrame, max_bits: int) -> DataFrame:
+    """``fp``, ``root``, ``component_id`` of every distinct fingerprint: its group and the group's smallest ``doc_id``."""
+    distinct = checkpointed(every.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(fingerprint_links(distinct, max_bits))
+    members = roots.join(distinct, roots["node"] == distinct["fp"]).select("fp", "root", "first_id")
+    smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = members.join(smallest, "root").select("fp", "root", "component_id")
+    return distinct.join(groups, "fp", "left").select(
+        "fp", F.coalesce("root", "fp").alias("root"), F.coalesce("component_id", "first_id").alias("component_id")
+    )
+
+
 def near_duplicates(docs: DataFrame, size: int = 4, max_bits: int = 4) -> DataFrame:
     """Groups documents whose SimHash fingerprints differ in ``max_bits`` bits or fewer.
 
@@ -155,19 +167,23 @@ def near_duplicates(docs: DataFrame, size: int = 4, max_bits: int = 4) -> DataFr
     any size costs one search.
     """
     every = checkpointed(fingerprints(docs, size))
-    distinct = checkpointed(every.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(fingerprint_links(distinct, max_bits))
-    members = roots.join(distinct, roots["node"] == distinct["fp"]).select("fp", "root", "first_id")
-    smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = members.join(smallest, "root").select("fp", "component_id")
-    groups = distinct.join(groups, "fp", "left").select("fp", F.coalesce("component_id", "first_id").alias("component_id"))
+    groups = fingerprint_groups(every, max_bits)
     return every.join(groups, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def one_of_each_group(docs: DataFrame, size: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents without near duplicates: of each group, the row with the smallest ``doc_id`` stays."""
-    kept = near_duplicates(docs, size, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """The documents without near duplicates: of each group, the row with the smallest ``doc_id`` stays.
+
+    Null ids come last. Rows are told apart by id and text, so different documents that share an id
+    or have none all stay.
+    """
+    digest = "__digest"
+    marked = docs.withColumn(digest, text_digest(F.col("text")))
+    every = checkpointed(fingerprints(marked, size, keep=["doc_id", digest]))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest)).alias("first")
+    kept = every.join(fingerprint_groups(every, max_bits), "fp").groupBy("root").agg(first)
+    kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col(f"first.{digest}").alias("kept_digest"))
+    same = marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked[digest] == kept["kept_digest"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)

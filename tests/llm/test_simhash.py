@@ -56,6 +56,14 @@ def test_repeated_rows_empty_tables_and_null_ids(documents):
     assert simhash.near_duplicates(twice.limit(0)).count() == 0
 
 
+def test_different_documents_without_an_own_id_all_stay(documents):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcdef"]
+    docs = documents([*texts, texts[0], texts[1]], ids=[None, None, None, 5, 5, 6, None, 7])
+    kept = simhash.one_of_each_group(docs).collect()
+    assert sorted(r["text"] for r in kept) == texts
+    assert {r["text"]: r["doc_id"] for r in kept}[texts[1]] == 7
+
+
 def test_trees_lose_no_close_pair(spark):
     """Many leaves, chains of close fingerprints and dense groups against a comparison of all pairs."""
     random_ = np.random.default_rng(3)
