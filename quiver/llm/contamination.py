@@ -28,6 +28,9 @@ class Sketches:
     of them at most, so it has at least one of any larger number. Items of a size class keep that
     many of their smallest hashes, counted for the largest size of the class: no item that a
     document contains can be missed, whatever the document's length.
+
+    An item of fewer than ``size`` words is one shingle of its own length. ``short`` has their ids
+    by number of words and text.
     """
 
     size: int
@@ -35,12 +38,17 @@ class Sketches:
     items: list[tuple[int, frozenset[str]]]
     minima: np.ndarray
     owners: list[list[int]]
+    short: dict[int, dict[str, list[int]]]
 
     @classmethod
     def build(cls, rows: list[tuple[int, str]], size: int, least: float) -> Sketches:
-        """Items with fewer than ``size`` words have no shingle to search for and are left out."""
-        shingled = ((i, plain_words(text or "")) for i, text in rows)
-        items = [(i, frozenset(shingle_texts(words, size))) for i, words in shingled if len(words) >= size]
+        """Items without a word are left out."""
+        split = [(i, plain_words(text or "")) for i, text in rows]
+        items = [(i, frozenset(shingle_texts(words, size))) for i, words in split if len(words) >= size]
+        short = defaultdict(lambda: defaultdict(list))
+        for i, words in split:
+            if 0 < len(words) < size:
+                short[len(words)][" ".join(words)].append(i)
         owners = defaultdict(list)
         for at, (_, shingles) in enumerate(items):
             largest = 2 ** len(shingles).bit_length() - 1
@@ -48,19 +56,26 @@ class Sketches:
             for x in np.sort(hashes(list(shingles)))[:kept].tolist():
                 owners[x].append(at)
         minima = np.array(sorted(owners), np.uint64)
-        return cls(size, least, items, minima, [owners[x] for x in minima.tolist()])
+        return cls(size, least, items, minima, [owners[x] for x in minima.tolist()], {n: dict(x) for n, x in short.items()})
 
     def search(self, text: str | None) -> list[dict]:
         """The items whose shingles the text contains to the share ``least``, counted exactly."""
-        shingles = shingle_texts(plain_words(text or ""), self.size)
+        words = plain_words(text or "")
+        quoted = [
+            {"item_id": i, "containment": 1.0}
+            for length, items in self.short.items()
+            for run in items.keys() & set(shingle_texts(words, length))
+            for i in items[run]
+        ]
+        shingles = shingle_texts(words, self.size)
         if not shingles or not self.items:
-            return []
+            return quoted
         own = hashes(shingles)
         at = np.minimum(np.searchsorted(self.minima, own), len(self.minima) - 1)
         candidates = {item for x in set(at[self.minima[at] == own].tolist()) for item in self.owners[x]}
         present = set(shingles) if candidates else set()
         shares = ((i, len(s & present) / len(s)) for i, s in (self.items[c] for c in sorted(candidates)))
-        return [{"item_id": i, "containment": share} for i, share in shares if share >= self.least]
+        return quoted + [{"item_id": i, "containment": share} for i, share in shares if share >= self.least]
 
 
 def find_items(
@@ -70,8 +85,8 @@ def find_items(
 
     ``benchmark`` has ``item_id`` and ``text``. A document contains an item if it has the share
     ``least`` of the item's distinct shingles of ``size`` words (runs of letters and digits, in
-    lower case). Null and empty texts contain nothing, items of fewer than ``size`` words are in
-    nothing, and every one of several equal items is named. Repeated rows are each answered.
+    lower case); a shorter item is one shingle of its own length. Null and empty texts contain
+    nothing, items without a word are in nothing, and every one of several equal items is named. Repeated rows are each answered.
 
     Items are searched for in blocks of about ``BLOCK_CHARS`` characters, one pass over the
     documents per block, so that neither the driver nor a task holds a large benchmark whole.

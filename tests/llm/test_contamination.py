@@ -5,6 +5,8 @@ from quiver.llm import contamination
 
 
 def plain_share(item, text, size=5):
+    size = min(size, max(1, len(re.findall(r"\w+", item or ""))))
+
     def shingles(t):
         w = re.findall(r"\w+", (t or "").lower())
         return {tuple(w[i : i + size]) for i in range(len(w) - size + 1)}
@@ -46,3 +48,10 @@ def test_blocks_of_items_and_clean_documents(spark, documents, monkeypatch):
     assert sorted(r["doc_id"] for r in clean.collect()) == [*range(0, 30, 2), 30, 31]
     assert contamination.without_items(docs, benchmark.limit(0)).count() == 32
     assert contamination.contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_short_items_are_found_as_whole_runs_of_words(spark, documents):
+    benchmark = spark.createDataFrame([(0, "Blue whale?"), (1, "42"), (2, "!!")], "item_id bigint, text string")
+    docs = documents(["the blue whale sings", "a whale, blue", "blue whales", "number 42", "!!", "blue whale"])
+    found = contamination.contaminated(docs, benchmark).collect()
+    assert {tuple(r) for r in found} == {(0, 0, 1.0), (3, 1, 1.0), (5, 0, 1.0)}
