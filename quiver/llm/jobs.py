@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm import bpe, contamination, credentials, dialogues, languages, quality, simhash, token_store, url_rules, vectors_dedup
+from quiver.llm import (bpe, contamination, credentials, dialogues, languages, packing, quality, simhash, token_store, url_rules,
+                        vectors_dedup)
 from quiver.session import fresh_dir
 from quiver.sources.tables import read_table
 
@@ -67,11 +68,20 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     return bpe.digests(read_table(spark, root, "documents"), bpe.read_ranks(spark))
 
 
+def word_vocabulary() -> str:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Where every document's ids are in the token store, by the word vocabulary, as read back from it."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        vocabulary = file.read()
-    return token_store.store_and_read_back(read_table(spark, root, "documents"), vocabulary, fresh_dir(spark, "tokens"))
+    return token_store.store_and_read_back(read_table(spark, root, "documents"), word_vocabulary(), fresh_dir(spark, "tokens"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in training sequences of 2048 ids: where every piece lies, and a checksum of its ids."""
+    pieces = packing.cut(read_table(spark, root, "documents"), word_vocabulary(), length=2048)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 2048)
 
 
 #: Listed sites and sections: host, path, verdict.

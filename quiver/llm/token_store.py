@@ -7,96 +7,24 @@ documents. Shards in order of their names hold the documents in ascending order
 
 from __future__ import annotations
 
-import os
-from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from quiver.llm.arrow import checkpointed
+from quiver.llm.word_ids import encoder, id_kind
 from quiver.session import ship_package
 
-#: Words that a task remembers the ids of, and keys in a bucket of the index, about.
-WORDS, BUCKET = 500_000, 4096
-#: A control character that is a token of its own between spaces, and marks that never join a letter before them.
-BETWEEN, MARKS = "\x01", (".", ",")
+#: Keys in a bucket of the index, about.
+BUCKET = 4096
 #: Stands for a null key in a footer.
 NULL = np.iinfo(np.int64).min
 FOOTER = np.dtype([("key", "<i8"), ("count", "<i8")])
 
 
-class Known(dict):
-    """The ids of words, as bytes; remembers which words were asked for in vain."""
-
-    def __init__(self) -> None:
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> bytes:
-        self.new.append(word)
-        self[word] = b""
-        return b""
-
-
-class WordEncoder:
-    """Encodes texts word by word, for lower-casing vocabularies whose tokens never cross white space."""
-
-    def __init__(self, vocabulary: str, kind: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self.kind, self.known = np.dtype(kind), Known()
-        (self.between,) = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of every text, as bytes; each distinct word is encoded once for all."""
-        words = [self.words(t) for t in texts]
-        if len(self.known) > WORDS:
-            self.known = Known()
-        for some in words:
-            deque(map(self.known.__getitem__, some), 0)
-        marked = [w for w in self.known.new if w[-1:] in MARKS and w[-2:-1].isalpha()]
-        deque(map(self.known.__getitem__, (w[:-1] for w in marked)), 0)
-        apart, new, self.known.new = set(marked), self.known.new, []
-        new = [*MARKS, *(w for w in new if w not in apart)] if new else []
-        for start in range(0, len(new), 5000):
-            self.learn(new[start : start + 5000])
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in marked)
-        return [b"".join(map(self.known.__getitem__, some)) for some in words]
-
-    @staticmethod
-    def words(text: str | None) -> list[str]:
-        """The text's runs without spaces and line ends, with A-Z in lower case."""
-        lower = (text or "").encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
-        return lower.replace("\n", " ").split(" ")
-
-    def learn(self, words: list[str]) -> None:
-        """Encodes the words as one text, with a character between them that is a token of its own."""
-        plain = [w for w in words if BETWEEN not in w]
-        odd = [w for w in words if BETWEEN in w]
-        joined = f" {BETWEEN} ".join(plain)
-        *found, joint = self.tokenizer.encode_batch_fast([*odd, joined], add_special_tokens=False)
-        ids = np.array(joint.ids, self.kind)
-        cuts = np.flatnonzero(ids == self.between)
-        raw, width = ids.tobytes(), self.kind.itemsize
-        starts, ends = [0, *((cuts + 1) * width).tolist()], [*(cuts * width).tolist(), len(raw)]
-        self.known.update(zip(plain, map(raw.__getitem__, map(slice, starts, ends))))
-        self.known.update((w, np.array(f.ids, self.kind).tobytes()) for w, f in zip(odd, found))
-
-
-@lru_cache(1)
-def encoder(vocabulary: str, kind: str) -> WordEncoder:
-    return WordEncoder(vocabulary, kind)
-
-
-def id_kind(vocabulary: str) -> str:
-    return "<u2" if Tokenizer.from_str(vocabulary).get_vocab_size() <= 1 << 16 else "<u4"
-
-
 def write_shards(docs: DataFrame, vocabulary: str, path: str, end_id: int = 1) -> None:
     """Encodes every whole text and writes the ids, each document's followed by ``end_id``, in order of ``doc_id``.
 

@@ -15,16 +15,6 @@ def vocabulary():
         return file.read()
 
 
-def test_words_encode_like_whole_texts(vocabulary, odd_texts):
-    whole = Tokenizer.from_str(vocabulary)
-    whole.encode_special_tokens = True
-    pick = random.Random(4)
-    parts = ["It's ", "don't", " ", "\n", "\t", "12", "É", "e\u0301", "ΣΑΣ ", "日本", "<|endoftext|>", "\u00a0", "\x1c", "!?", "a\u200db", "\x01", ".", ",", "A. ", "é, ", "²."]
-    texts = [t for t in odd_texts if t] + ["".join(pick.choices(parts, k=40)) for _ in range(300)]
-    own = token_store.WordEncoder(vocabulary, "<u2").encode(texts)
-    assert [np.frombuffer(x, "<u2").tolist() for x in own] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
-
-
 def test_perfect_hash_gives_every_key_its_slot():
     for size in (1, 2, 3, 50, 5000):
         keys = np.unique(np.random.default_rng(size).integers(0, 2**63, size, np.uint64))
