@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm import (bpe, contamination, credentials, dialogues, languages, packing, quality, simhash, token_store, url_rules,
-                        vectors_dedup)
+from quiver.llm import (bpe, contamination, credentials, dialogues, hard_negatives, languages, packing, quality, ranking, simhash,
+                        token_store, url_rules, vectors_dedup)
 from quiver.session import fresh_dir
 from quiver.sources.tables import read_table
 
@@ -112,3 +112,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.learn(docs, read_table(spark, root, "labels").where(~held_out))
     scored = quality.score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for every item of the benchmark."""
+    return ranking.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; each seventh counts as one of the next class, as if mislabelled."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(read_table(spark, root, "embeddings").withColumn("label", label), every=100, positives=5, negatives=5, least=80)
