@@ -4,11 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections import deque
 from functools import lru_cache
-from itertools import chain
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -20,16 +17,16 @@ SPACE = "Ġ"
 
 
 class Known(dict):
-    """The ids of words, as bytes; notes which words were asked for in vain."""
+    """The ids of words, one character each; notes which words were asked for in vain."""
 
     def __init__(self) -> None:
-        super().__init__({"": b""})
+        super().__init__({"": ""})
         self.new: list[str] = []
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> str:
         self.new.append(word)
-        self[word] = b""
-        return b""
+        self[word] = ""
+        return ""
 
 
 class WordEncoder:
@@ -43,10 +40,12 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.pattern = regex.compile(json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.pieces = regex.compile(f"{pattern}| ").findall
         self.as_letters = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.kind = np.dtype(kind)
-        self.raw = [np.array(i, kind).tobytes() for i in range(self.tokenizer.get_vocab_size())]
+        size = self.tokenizer.get_vocab_size()
+        self.raw, self.between = [*map(chr, range(size))], chr(size)
+        self.width = {"<u2": "utf-16-le", "<u4": "utf-32-le"}[kind]
         self.forget()
 
     def forget(self) -> None:
@@ -57,12 +56,13 @@ class WordEncoder:
         if self.held > REMEMBERED:
             self.forget()
         words = [self.words(t) for t in texts]
-        for some in words:
-            deque(map(self.known.__getitem__, some), 0)
+        ids = [[*map(self.known.__getitem__, some)] for some in words]
         new, self.known.new = self.known.new, []
         for start in range(0, len(new), 5000):
             self.learn(new[start : start + 5000])
-        return [b"".join(map(self.known.__getitem__, some)) for some in words]
+        # only words that were new when they were asked for are looked up again
+        again = ([i or self.known[w] for i, w in zip(*x)] for x in zip(ids, words))
+        return ["".join(x).encode(self.width, "surrogatepass") for x in again]
 
     @staticmethod
     def words(text: str | None) -> list[str]:
@@ -71,20 +71,23 @@ class WordEncoder:
         return lower.replace("\n", " ").split(" ")
 
     def learn(self, words: list[str]) -> None:
-        """Encodes new words piece by piece; those with unusual characters go through the whole tokenizer."""
-        plain = [w for w in words if w.isprintable()]
-        odd = [w for w in words if not w.isprintable()]
-        even = self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ") if plain else []
-        split = [self.pattern.findall(w) for w in even]
-        pieces = list({p for p in chain.from_iterable(split) if not self.known.get(p)})
-        letters = self.as_letters.pre_tokenize_str(" ".join(pieces))[0][0].split(SPACE) if pieces else []
+        """Encodes new words: plain English letters at once, others piece by piece, and unusual characters by the whole tokenizer."""
+        simple, plain, odd = [], [], []
+        for w in words:
+            (simple if w.isascii() and w.isalpha() else plain if w.isprintable() else odd).append(w)
         tokenize, raw = self.tokenizer.model.tokenize, self.raw
-        ids = {p: b"".join([raw[t.id] for t in tokenize(x)]) for p, x in zip(pieces, letters)}
-        found = [b"".join([ids.get(p) or self.known[p] for p in some]) for some in split]
-        for encoding in self.tokenizer.encode_batch_fast(odd, add_special_tokens=False):
-            found.append(np.array(encoding.ids, self.kind).tobytes())
-        self.known.update(zip(plain + odd, found))
-        self.held += sum(ENTRY + 2 * len(w) for w in words) + sum(map(len, found))
+        found = ["".join([raw[t.id] for t in tokenize(w)]) for w in simple]
+        if plain:
+            pieces = self.pieces(self.tokenizer.normalizer.normalize_str(" ".join(plain)))
+            ids = {p: self.known.get(p) for p in set(pieces)}
+            new = [p for p, known in ids.items() if not known and p != " "]
+            letters = self.as_letters.pre_tokenize_str(" ".join(new))[0][0].split(SPACE) if new else []
+            ids.update((p, "".join([raw[t.id] for t in tokenize(x)])) for p, x in zip(new, letters))
+            ids[" "] = self.between
+            found += "".join(map(ids.__getitem__, pieces)).split(self.between)
+        found += ["".join(map(chr, e.ids)) for e in self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)]
+        self.known.update(zip([*simple, *plain, *odd], found))
+        self.held += ENTRY * len(words) + 2 * (sum(map(len, words)) + sum(map(len, found)))
 
 
 @lru_cache(1)
