@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.operators import knn
+from quiver.operators import batch_search
 from quiver.operators.ann import hnsw, ivf, pq
 from quiver.operators.ann.sizing import (AUTO_IVF_MIN_DIM, AUTO_IVF_MIN_ROWS, HNSW_EF_CONSTRUCTION, HNSW_M,
                                          auto_m, auto_nlist)
@@ -72,7 +72,7 @@ def probes_needed(model: ivf.IvfModel, assigned: DataFrame, metric: str, queries
     asked = assigned.sparkSession.createDataFrame(
         [(i, "", q.qkey or "", q.qvec, metric, q.k) for i, q in enumerate(sample)],
         "qid bigint, collection string, qkey string, qvec array<float>, metric string, k int")
-    near = knn.knn_join(asked, assigned.select(F.lit("").alias("collection"), "key", "vector", "cell"),
+    near = batch_search.search(asked, assigned.select(F.lit("").alias("collection"), "key", "vector", "cell"),
                         exclude_self=True, carry=["cell"]).select("qid", "cell").toPandas()
     if near.empty:
         return min(MIN_NPROBE, model.cells)
@@ -196,7 +196,7 @@ def search_indexes(spark: SparkSession, index_dir: str, queries: DataFrame, npro
         cells = [c["cell"] for c in asked.select("cell").distinct().collect()]
         probed = probed.unionByName(asked)
         rows = rows.unionByName(_listed(spark, f"{index_dir}/{r.folder}", cells).withColumn("collection", F.lit(r.collection)))
-    return knn.knn_join(probed, rows, part_cols=["collection", "cell"])
+    return batch_search.search(probed, rows, parts=["collection", "cell"])
 
 
 def add_to_indexes(spark: SparkSession, index_dir: str, new_rows: DataFrame, batch_id: int) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quiver.functions.embed import embed_column
 from quiver.functions.metadata import promote
-from quiver.operators import knn
+from quiver.operators import batch_search
 from quiver.operators import writes as W
 from quiver.operators.records import last_per_key
 from quiver.session import fresh_dir
@@ -54,5 +54,5 @@ def text_search(spark: SparkSession, root: str, embedder=None) -> DataFrame:
     from quiver.functions.json_values import merged_json
 
     rows = stored(spark, root).select("collection", "key", "vector", merged_json().alias("metadata"))
-    hits = knn.knn_join(q, rows, filter_col="filter", meta_col="metadata")
+    hits = batch_search.search(q, rows, filter_col="filter", meta_col="metadata")
     return hits.select(F.col("qid").alias("query_id"), F.col("rank").cast("int"), "key", "distance")

@@ -7,7 +7,7 @@ import numpy as np
 
 from quiver.functions.filter_eval import MetadataBlock, evaluate
 from quiver.functions.filters import parse_filter
-from quiver.operators import knn
+from quiver.operators import batch_search
 from quiver.operators import writes as W
 from quiver.operators.ann import build
 from quiver.plans import indexing, search
@@ -80,7 +80,7 @@ def test_a_change_counts_from_its_own_time(spark):
     rows = W.versions(log).selectExpr("*", "array(float(coalesce(put_id, 0))) AS vector")
     queries = spark.createDataFrame([(i, "c", [0.0], "euclidean", 5, t) for i, t in enumerate([*at, None])],
                                     "qid bigint, collection string, qvec array<float>, metric string, k int, at timestamp")
-    found = knn.knn_join(queries, rows, as_of=True)
+    found = batch_search.search(queries, rows, as_of=True)
     assert {(r["qid"], r["distance"]) for r in found.collect()} == {(1, 0.0), (2, 64.0)}
 
 
