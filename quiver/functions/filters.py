@@ -24,7 +24,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quiver.functions.json_values import Value, resolve, merged_members, variant_value
+from quiver.functions.json_values import Value, members, merged_members, resolve, variant_value
 
 # Operator names accepted in filter documents, with their `$`-style aliases.
 OPERATORS = {
@@ -328,7 +328,7 @@ def by_field_column(doc: dict, json_col: str = "metadata_json", typed=None) -> C
 
     typed = TYPED_COLUMNS if typed is None else typed
     merged = merged_members(json_col, typed)
-    raw_members = F.from_json(F.col(json_col), "map<string,variant>")
+    raw_members = members(json_col)
     conds: list[Column] = []
     for field, spec in doc.items():
         if not isinstance(spec, dict):

@@ -3,6 +3,9 @@
 A metadata member is classified by ``schema_of_variant`` into one of the JSON kinds
 ``string``, ``number``, ``boolean``, ``object``, ``array``; a JSON null is treated as absent.
 Numbers keep the distinction between integers (no fraction or exponent) and other numbers.
+
+Of members that repeat a name, at any depth, the last one counts. Spark's variant type refuses such
+text unless ``session.accept_repeated_names`` was called, which reading a table does.
 """
 
 from __future__ import annotations
@@ -44,12 +47,15 @@ def is_one_object(json_text) -> Column:
 def members(json_text) -> Column:
     """The members of a JSON object text as map<string,variant>; null unless it is an object."""
     t = _c(json_text)
-    return F.when(is_one_object(t), F.from_json(t, MEMBER_MAP, STRICT))
+    return F.when(is_one_object(t), F.try_variant_get(F.try_parse_json(t), "$", MEMBER_MAP))
 
 
 def member_texts(json_text) -> Column:
     """The members of a JSON object text as they are written, strings without their quotes."""
-    return F.from_json(_c(json_text), "map<string,string>", STRICT)
+    found = F.from_json(_c(json_text), "map<string,string>", STRICT)
+    names = F.map_keys(found)
+    last = F.filter(F.map_entries(found), lambda e, i: i == F.size(names) - F.array_position(F.reverse(names), e["key"]))
+    return F.when(F.size(names) == F.size(F.array_distinct(names)), found).otherwise(F.map_from_entries(last))
 
 
 def member(json_text, name: str) -> Column:

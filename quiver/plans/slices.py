@@ -24,13 +24,13 @@ def parquet_slices(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def jsonl_slices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """JSON Lines slice rows written with nested meta, one file per slice, and read back with
-    meta as JSON text. Rows whose meta is not an object or
-    repeats a member name, or whose vector has a NaN or infinite
-    element, are rejected and listed in ``<out>/rejected``."""
+    meta as JSON text. Of members that repeat a name, the last is written. Rows whose meta is not
+    an object, or whose vector has a NaN or infinite element, are rejected and listed in
+    ``<out>/rejected``."""
     out = out or fresh_dir(spark, "jsonl-slices")
     rows = _staged(spark, root, ".jsonl")
     finite = F.forall("vec", lambda x: x.isNull() | (~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))))
-    nests = F.col("meta").isNull() | (is_object(F.col("meta")) & F.try_parse_json("meta").isNotNull())
+    nests = F.col("meta").isNull() | is_object(F.col("meta"))
     ok = nests & F.coalesce(finite, F.lit(True))
     flagged = rows.withColumn("_ok", ok)
     (flagged.where(~F.col("_ok"))

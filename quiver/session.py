@@ -52,6 +52,11 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Lets this session read JSON objects that repeat a member name; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared root, unique to this call."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -34,7 +34,7 @@ def read_parquet_slices(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_jsonl_slices(rows: DataFrame, out: str) -> None:
-    """``rows``: slice_file, row_index, key, vec, meta (a JSON object text without repeated names, or null → {})."""
+    """``rows``: slice_file, row_index, key, vec, meta (a JSON object text, or null → {})."""
     nested = F.try_parse_json(F.coalesce("meta", F.lit("{}")))
     (_one_file_per_slice(rows.select("slice_file", "row_index", "key", "vec", nested.alias("meta")))
      .write.mode("errorifexists").partitionBy("slice_file").json(out))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quiver.session import accept_repeated_names
+
 # Typed metadata columns of a stored collection and their Spark types.
 TYPED_COLUMNS = {
     "category": "string",
@@ -38,7 +40,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One input table of the root."""
+    """One input table of the root. From now on, the session accepts JSON objects that repeat a member name."""
+    accept_repeated_names(spark)
     return spark.read.parquet(table_path(root, name))
 
 
