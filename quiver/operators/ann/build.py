@@ -10,10 +10,12 @@ is kept as is and reported READY; writes elsewhere never trigger a build.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quiver.operators import batch_search
 from quiver.operators.ann import hnsw, ivf, pq
@@ -30,6 +32,8 @@ TARGET_RECALL = 0.95
 MIN_NPROBE = 16
 MEASURED_QUERIES = 200
 MEASURED_K = 100  # the most that a request asks for
+GRAPH_EF = 256
+PASSING = 10  # a filtered search goes on until it has seen so many passing rows for each that it returns
 
 
 def _param(name: str) -> Column:
@@ -97,6 +101,8 @@ def build_indexes(spark: SparkSession, specs: DataFrame, rows: DataFrame, out: s
 
     Every build writes a new folder and enters it in the manifest at once. A rerun after a crash
     therefore repeats only the builds that were not entered, and leaves their old folders alone.
+
+    ``rows`` may have ``metadata`` text; searches can then filter by it.
     """
     manifest_path = f"{out}/_manifest"
     built = _manifest(spark, manifest_path)
@@ -128,7 +134,7 @@ def build_indexes(spark: SparkSession, specs: DataFrame, rows: DataFrame, out: s
         cells.to_frame(spark).write.parquet(f"{out}/{folder}/centroids")
         codebooks.to_frame(spark).write.parquet(f"{out}/{folder}/codebooks")
         assigned = sel.withColumn("cell", ivf.assign_column(spark, cells, ivf.space_column(normalise)))
-        (assigned.select("cell", "key", pq.encode_column(spark, codebooks).alias("codes"), "vector")
+        (assigned.select("cell", "key", pq.encode_column(spark, codebooks).alias("codes"), "vector", *_metadata(sel))
          .write.partitionBy("cell").parquet(f"{out}/{folder}/codes"))
         listed = spark.read.schema(LISTED).parquet(f"{out}/{folder}/codes")
         typical = queries.where(F.col("collection") == r["collection"]) if queries is not None else None
@@ -163,40 +169,87 @@ def _load_codebooks(spark: SparkSession, base: str, dim: int) -> pq.PqModel:
     return pq.PqModel(books, dim)
 
 
-LISTED = "cell int, key string, vector array<float>"
+def _metadata(rows: DataFrame) -> list[str]:
+    return ["metadata"] if "metadata" in rows.columns else []
+
 
+LISTED = "cell int, key string, vector array<float>, metadata string"
 
-def _listed(spark: SparkSession, base: str, cells: list[int]) -> DataFrame:
-    """The rows that an IVF-PQ index holds in ``cells``. Only those cells' files are read, and the
-    keys of the added batches: a key's last batch supersedes its older rows."""
-    rows = spark.read.schema(LISTED).parquet(f"{base}/codes")
+
+def _listed(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
+    """The rows that an IVF-PQ index holds: ``cell``, ``key`` and ``columns``. With a filter on ``cell``,
+    only those cells' files are read, and the keys of the added batches: a key's last batch
+    supersedes its older rows."""
+    columns = ["cell", "key", *columns]
+    rows = spark.read.schema(LISTED).parquet(f"{base}/codes").select(columns)
     if path_exists(spark, f"{base}/codes_added"):
-        added = spark.read.schema(f"{LISTED}, batch bigint").parquet(f"{base}/codes_added")
+        added = spark.read.schema(f"{LISTED}, batch bigint").parquet(f"{base}/codes_added").select(*columns, "batch")
         last = added.groupBy("key").agg(F.max("batch").alias("batch"))
-        rows = rows.join(last, "key", "left_anti").unionByName(added.join(last, ["key", "batch"]).drop("batch"))
-    return rows.where(F.col("cell").isin(cells))
+        # a removed key has no cell
+        rows = rows.join(last, "key", "left_anti").unionByName(added.join(last, ["key", "batch"]).drop("batch")).where("cell IS NOT NULL")
+    return rows
+
+
+def _graph(spark: SparkSession, index_dir: str, built: list[Row]) -> DataFrame:
+    """The saved graphs with all shards that were added later. ``live`` tells which rows hold their key's last state."""
+    columns = ["collection", F.col("shard").cast("string").alias("shard"), "key", "level", "vector", "neighbours", "metadata"]
+    graph = reduce(DataFrame.unionByName, [spark.read.parquet(f"{index_dir}/{folder}").select(*columns, F.lit(-1).cast("long").alias("batch"))
+                                           for folder in sorted({r.folder for r in built})])
+    if path_exists(spark, f"{index_dir}/hnsw_changed"):
+        added = spark.read.schema(T.StructType([*hnsw.GRAPH_SCHEMA, T.StructField("batch", T.LongType())])).parquet(f"{index_dir}/hnsw_added").select(*columns, "batch")
+        graph = graph.unionByName(added.withColumn("shard", F.concat_ws("/", "batch", "shard")))
+        changed = spark.read.schema("collection string, key string, batch bigint").parquet(f"{index_dir}/hnsw_changed")
+        last = changed.groupBy("collection", "key").agg(F.max("batch").alias("last"))
+        graph = graph.join(last, ["collection", "key"], "left").withColumn("live", F.coalesce("last", F.lit(-1)) == F.col("batch")).drop("last")
+    return graph.where(F.col("collection").isin([r.collection for r in built])).drop("batch")
+
+
+def _cells_of_filters(rows: DataFrame, asked: DataFrame, least: int) -> DataFrame:
+    """For each query, the cells to search: from the nearest on, those with a passing row, until ``least``
+    cells and ``PASSING`` times k passing rows are covered.
+
+    ``asked`` has ``cells``, all of them, nearest first. Only metadata is read to count the rows that pass.
+    """
+    counts = batch_search.match_counts(asked, rows, filter_col="filter", meta_col="metadata", by="cell")
+    ranked = asked.select("*", F.posexplode("cells").alias("place", "cell")).drop("cells").join(counts, ["qid", "cell"])
+    before = Window.partitionBy("qid").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.sum("matches").over(before), F.lit(0))
+    ranked = ranked.withColumn("covered", covered).where((F.col("place") < least) | (F.col("covered") < PASSING * F.col("k")))
+    return ranked.drop("place", "matches", "covered")
 
 
 def search_indexes(spark: SparkSession, index_dir: str, queries: DataFrame, nprobe: int | None = None) -> DataFrame:
-    """The top k of every query among the rows in its ``nprobe`` nearest cells, by exact distance.
+    """The top k of every query, from the saved indexes of its collection and by exact distance.
 
-    Without ``nprobe``, as many cells are probed as the index was measured to need, or all if it never was.
+    An IVF-PQ index is searched in the ``nprobe`` nearest cells. Without ``nprobe``, as many cells are
+    probed as the index was measured to need, or all if it never was. Proximity graphs are searched
+    with at least ``GRAPH_EF`` candidates.
 
-    ``queries``: qid, collection, qvec, metric, k. Queries of collections without an IVF-PQ index
-    under ``index_dir`` get no rows. Returns qid, rank, key, distance.
+    ``queries``: qid, collection, qvec, metric, k, and perhaps ``filter``, a valid filter document or
+    null: then only rows whose metadata passes count, and cells without any such row are skipped.
+    Queries of collections without an index under ``index_dir`` get no rows. Returns qid, rank, key, distance.
     """
-    probed = queries.withColumn("cell", F.lit(None).cast("int")).where(F.lit(False))
-    rows = spark.createDataFrame([], f"collection string, {LISTED}")
-    for r in _manifest(spark, f"{index_dir}/_manifest").where(F.col("algorithm") == "IVF_PQ").collect():
-        model = _load_cells(spark, f"{index_dir}/{r.folder}")
+    filtered = "filter" in queries.columns
+    built = _manifest(spark, f"{index_dir}/_manifest").collect()  # one row per built collection
+    found = [spark.createDataFrame([], "qid bigint, key string, distance double, rank int")]
+    for r in (r for r in built if r.algorithm == "IVF_PQ"):
+        base, asked = f"{index_dir}/{r.folder}", queries.where(F.col("collection") == r.collection)
+        model, least = _load_cells(spark, base), nprobe or r.nprobe or 10**9
         x = ivf.space_column(r.metric == "cosine", "qvec")
-        cells = ivf.probe_column(spark, model, x, nprobe or r.nprobe or model.cells)
-        asked = queries.where(F.col("collection") == r.collection).withColumn("cell", F.explode(cells))
-        # at most as many values as the index has cells
-        cells = [c["cell"] for c in asked.select("cell").distinct().collect()]
-        probed = probed.unionByName(asked)
-        rows = rows.unionByName(_listed(spark, f"{index_dir}/{r.folder}", cells).withColumn("collection", F.lit(r.collection)))
-    return batch_search.search(probed, rows, parts=["collection", "cell"])
+        if filtered:
+            free = asked.where("filter IS NULL").withColumn("cell", F.explode(ivf.probe_column(spark, model, x, least)))
+            bound = asked.where("filter IS NOT NULL").withColumn("cells", ivf.probe_column(spark, model, x, model.cells))
+            held = _listed(spark, base, ["metadata"]).withColumn("collection", F.lit(r.collection))
+            asked = free.unionByName(_cells_of_filters(held, bound, least)).checkpoint()
+        else:
+            asked = asked.withColumn("cell", F.explode(ivf.probe_column(spark, model, x, least)))
+        rows = _listed(spark, base, ["vector", *(["metadata"] if filtered else [])]).withColumn("collection", F.lit(r.collection))
+        found.append(batch_search.search(asked, rows, parts=["collection", "cell"], **({"filter_col": "filter", "meta_col": "metadata"} if filtered else {})))
+    graphs = [r for r in built if r.algorithm == "HNSW"]
+    if graphs:
+        metrics = spark.createDataFrame([(r.collection, r.metric) for r in graphs], "collection string, metric string")
+        found.append(hnsw.search(_graph(spark, index_dir, graphs), queries.drop("metric"), metrics, ef=GRAPH_EF))
+    return reduce(DataFrame.unionByName, found)
 
 
 def add_to_indexes(spark: SparkSession, index_dir: str, new_rows: DataFrame, batch_id: int) -> None:
@@ -204,7 +257,7 @@ def add_to_indexes(spark: SparkSession, index_dir: str, new_rows: DataFrame, bat
     retraining: IVF-PQ rows get their cell and codes, HNSW rows a new graph shard per batch.
     Everything a batch adds goes to ``.../batch=<id>`` folders written with overwrite, so a
     replayed batch changes nothing; a later batch supersedes older rows of the same key.
-    A row without a vector removes its key from the IVF-PQ indexes.
+    A row without a vector removes its key. Rows may have ``metadata`` text, like those of the build.
     """
     manifest_path = f"{index_dir}/_manifest"
     if not path_exists(spark, manifest_path):
@@ -223,7 +276,7 @@ def add_to_indexes(spark: SparkSession, index_dir: str, new_rows: DataFrame, bat
             cells, books = _load_cells(spark, base), _load_codebooks(spark, base, r.dimension)
             coded = (sel.where(F.col("vector").isNotNull())
                      .withColumn("cell", ivf.assign_column(spark, cells, ivf.space_column(r.metric == "cosine")))
-                     .select("cell", "key", pq.encode_column(spark, books).alias("codes"), "vector"))
+                     .select("cell", "key", pq.encode_column(spark, books).alias("codes"), "vector", *_metadata(rows)))
             removed = sel.where(F.col("vector").isNull()).select("key")
             (coded.unionByName(removed, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").partitionBy("cell").parquet(f"{base}/codes_added/batch={batch_id}"))
@@ -232,6 +285,10 @@ def add_to_indexes(spark: SparkSession, index_dir: str, new_rows: DataFrame, bat
             sel = rows.join(F.broadcast(spark.createDataFrame(alike, "collection string, metric string")), "collection")
             (hnsw.build(sel, m=m, ef_construction=efc).write.mode("overwrite").partitionBy("collection")
              .parquet(f"{index_dir}/hnsw_added/m={m}/efc={efc}/batch={batch_id}"))
+        graphs = [r.collection for r in built if r.algorithm == "HNSW"]
+        if graphs:
+            (rows.where(F.col("collection").isin(graphs)).select("collection", "key")
+             .write.mode("overwrite").partitionBy("collection").parquet(f"{index_dir}/hnsw_changed/batch={batch_id}"))
         (counts.join(spark.createDataFrame([(r.collection, r.algorithm) for r in built],
                                            "collection string, algorithm string"), "collection")
          .withColumn("batch_id", F.lit(batch_id))

@@ -17,10 +17,12 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quiver.operators.batch_search import Filters
 from quiver.operators.knn import typed_frame
 from quiver.session import ship_package
 
@@ -34,6 +36,7 @@ GRAPH_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()), T.StructField("level", T.IntegerType()),
     T.StructField("vector", T.ArrayType(T.FloatType())),
     T.StructField("neighbours", T.ArrayType(T.ArrayType(T.StringType()))),
+    T.StructField("metadata", T.StringType()),
 ])
 
 
@@ -181,9 +184,10 @@ def _shards(rows: DataFrame, shard_rows: int) -> DataFrame:
 
 def build(rows: DataFrame, metric_col: str = "metric", m: int = DEFAULT_M,
           ef_construction: int = DEFAULT_EF_CONSTRUCTION, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Graph rows for ``rows`` (collection, key, vector, metric); one task per shard."""
+    """Graph rows for ``rows`` (collection, key, vector, metric, and metadata text if searches filter by it); one task per shard."""
     ship_package(rows.sparkSession)
-    sharded = _shards(rows.select("collection", "key", "vector", metric_col), shard_rows)
+    metadata = F.col("metadata") if "metadata" in rows.columns else F.lit(None).cast("string").alias("metadata")
+    sharded = _shards(rows.select("collection", "key", "vector", metric_col, metadata), shard_rows)
 
     def build_shard(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("key", key=lambda s: s.astype(str)).reset_index(drop=True)
@@ -193,7 +197,7 @@ def build(rows: DataFrame, metric_col: str = "metric", m: int = DEFAULT_M,
             g.insert(i, _level(key, m), ef_construction)
         keys = pdf["key"].tolist()
         out = [(pdf["collection"].iat[i], int(pdf["shard"].iat[i]), keys[i], g.levels[i],
-                pdf["vector"].iat[i], [[keys[n] for n in lv] for lv in g.links[i]]) for i in range(len(pdf))]
+                pdf["vector"].iat[i], [[keys[n] for n in lv] for lv in g.links[i]], pdf["metadata"].iat[i]) for i in range(len(pdf))]
         return typed_frame(out, GRAPH_SCHEMA)
 
     clean = sharded.where(F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x)))
@@ -204,8 +208,10 @@ def search(graph: DataFrame, queries: DataFrame, metrics: DataFrame, query_block
            ef: int | None = None) -> DataFrame:
     """Top k per query over every shard of its collection.
 
-    ``queries``: qid, collection, qvec, k. ``metrics``: collection, metric. ``ef`` is the number of
-    candidates kept (default: by k), and at least k.
+    ``queries``: qid, collection, qvec, k, and ``filter`` if only rows whose metadata passes it are
+    wanted. ``metrics``: collection, metric. ``ef`` is the number of candidates kept (default: by k),
+    and at least k. Where the graph has a column ``live``, other rows lead the way but are never
+    found. Candidates are doubled until ``k`` of them are found or the whole shard was seen.
     Returns qid, rank, key, distance (exact distance of each returned key).
     """
     ship_package(graph.sparkSession)
@@ -213,6 +219,8 @@ def search(graph: DataFrame, queries: DataFrame, metrics: DataFrame, query_block
     shards = graph.select(F.col("collection").alias("collection"), F.col("shard").alias("shard")).distinct()
     qn = queries.groupBy("collection").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / query_block)).cast("int").alias("_nqb"))
+    if "filter" not in queries.columns:
+        queries = queries.withColumn("filter", F.lit(None).cast("string"))
     q = (queries.join(metrics, "collection").join(qn, "collection")
          .withColumn("_qb", F.pmod(F.xxhash64("qid"), F.col("_nqb")).cast("int"))
          .join(shards, "collection"))
@@ -233,11 +241,21 @@ def search(graph: DataFrame, queries: DataFrame, metrics: DataFrame, query_block
         graph_.links = [[[pos[n] for n in lv if n in pos] for lv in nb] for nb in gp["neighbours"]]
         top = max(range(len(keys)), key=lambda i: (graph_.levels[i], -i))
         graph_.entry = top
+        live = gp["live"].to_numpy(bool) if "live" in gp else np.ones(len(keys), bool)
+        passing = Filters(pa.array(gp["metadata"], pa.string()))
         res = []
-        for qid, qv, k in zip(qp["qid"], qp["qvec"], qp["k"]):
-            qv = np.asarray(qv, dtype=np.float64)
-            for d, i in graph_.search(qv, int(k), ef or search_ef(int(k))):
-                res.append((int(qid), keys[i], float(d), int(k)))
+        for qid, qv, k, document in zip(qp["qid"], qp["qvec"], qp["k"], qp["filter"]):
+            qv, k, kept = np.asarray(qv, dtype=np.float64), int(k), max(int(k), ef or search_ef(int(k)))
+            wanted = live & passing(document if isinstance(document, str) else None)
+            enough = min(k, int(wanted.sum()))
+            if not enough:
+                continue
+            while True:
+                found = [(d, i) for d, i in graph_.search(qv, kept, kept) if wanted[i]]
+                if len(found) >= enough or kept >= len(keys):
+                    break
+                kept *= 2
+            res += [(int(qid), keys[i], float(d), k) for d, i in found[:k]]
         return typed_frame(res, out)
 
     hits = (g.groupBy("collection", "shard", "_qb")

@@ -8,6 +8,7 @@ codes with a table of distances per query.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -92,28 +93,34 @@ def search(
     return hits.withColumn("rank", rank).where(F.col("rank") <= F.col("_k")).drop("_k")
 
 
-def match_counts(queries: DataFrame, rows: DataFrame, filter_col: str, meta_col: str) -> DataFrame:
-    """``qid``, ``matches``: how many rows of its collection pass each query's filter, in one scan."""
+def match_counts(queries: DataFrame, rows: DataFrame, filter_col: str, meta_col: str, by: str | None = None) -> DataFrame:
+    """``qid``, ``matches``: how many rows of its collection pass each query's filter, in one scan.
+
+    With ``by``, an int column of the rows, they are counted for each of its values that has any.
+    """
     ship_package(queries.sparkSession)
     q = queries.select("qid", "collection", F.col(filter_col).alias("filter"))
-    r = rows.select("collection", F.col(meta_col).alias("_meta"))
+    r = rows.select("collection", F.col(meta_col).alias("_meta"), (F.col(by) if by else F.lit(0)).cast("int").alias("_by"))
 
     def scan(asked: pa.Table) -> DataFrame:
         shared = queries.sparkSession.sparkContext.broadcast(asked)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names, filters = (np.array(shared.value[c].to_pylist(), object) for c in ("collection", "filter"))
-            matches = np.zeros(len(names), np.int64)
+            matches: Counter = Counter()
             for batch in batches:
-                for name, at in _grouped(batch, ["collection"]):
-                    asked = np.flatnonzero(names == name[0])
-                    passing = Filters(batch.column("_meta").take(pa.array(at)))
-                    matches[asked] += [passing(f).sum() for f in filters[asked]]
-            yield pa.RecordBatch.from_arrays([shared.value["qid"].combine_chunks(), pa.array(matches)], names=["qid", "matches"])
-
-        return _narrowed(r, ["collection"], asked).mapInArrow(run, "qid bigint, matches bigint")
-
-    return _in_blocks(q, F.lit(100) + F.coalesce(F.length("filter"), F.lit(0)), scan).groupBy("qid").agg(F.sum("matches").alias("matches"))
+                passing = Filters(batch.column("_meta"))
+                for (name, value), at in _grouped(batch, ["collection", "_by"]):
+                    for i in np.flatnonzero(names == name):
+                        matches[i, value] += int(passing(filters[i])[at].sum())
+            found = [(i, value, n) for (i, value), n in matches.items() if n]
+            if found:
+                i, value, n = zip(*found)
+                yield pa.RecordBatch.from_arrays([shared.value["qid"].combine_chunks().take(pa.array(i)), pa.array(value, pa.int32()), pa.array(n)], names=["qid", "_by", "matches"])
+
+        return _narrowed(r, ["collection"], asked).mapInArrow(run, "qid bigint, _by int, matches bigint")
+
+    return _in_blocks(q, F.lit(100) + F.coalesce(F.length("filter"), F.lit(0)), scan).withColumnRenamed("_by", by or "_by").groupBy("qid", *([by] if by else [])).agg(F.sum("matches").alias("matches"))
 
 
 def _in_blocks(queries: DataFrame, size, scan) -> DataFrame:

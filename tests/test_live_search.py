@@ -103,6 +103,43 @@ def test_saved_indexes_follow_later_changes(spark, data_dir, tmp_path):
         assert [h["key"] for h in hits] == [k for k, _ in nearest(state(changes, r["collection"]), r)]
 
 
+def recalls(changes, requests, answers):
+    """The share of each request's nearest live rows that was found; checks that all that was found is live and passes."""
+    out = {}
+    for r in requests:
+        live = state(changes, r["collection"])
+        everything = dict(r.asDict(), k=len(live))
+        passing = [k for k, _ in nearest(live, everything)]
+        hits = [h["key"] for h in answers.get(r["query_id"], [])]
+        assert len(set(hits)) == len(hits) <= r["k"] and set(hits) <= set(passing)
+        if passing:
+            best = set(passing[: r["k"]])
+            out[r["query_id"]] = len(best & set(hits)) / len(best)
+    return out
+
+
+def test_saved_graphs_follow_later_changes(spark, data_dir, tmp_path):
+    root, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "index")
+    answers = grouped(indexing.hnsw_index_search(spark, root, out))
+    requests = [r for r in answerable_requests(spark, root, ignore_filter=True).collect() if r["query_id"] in answers]
+    found = recalls(all_changes(spark, root), requests, answers)
+    assert found and np.mean(list(found.values())) >= 0.9
+    built = [os.path.getmtime(p) for p in sorted((tmp_path / "index" / "hnsw").iterdir())]
+    assert grouped(indexing.hnsw_index_search(spark, root, out)) == answers
+    assert [os.path.getmtime(p) for p in sorted((tmp_path / "index" / "hnsw").iterdir())] == built  # nothing was built again
+
+
+def test_saved_indexes_answer_filtered_requests(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.01")
+    answers = grouped(indexing.filtered_index_search(spark, root, str(tmp_path / "index")))
+    covered = {r["collection"] for r in spark.read.parquet(str(tmp_path / "index" / "_manifest")).collect()}
+    requests = [r for r in answerable_requests(spark, root).collect() if r["collection"] in covered]
+    found = recalls(all_changes(spark, root), requests, answers)
+    bound = {r["query_id"] for r in requests if r["filter"] not in (None, "{}")}
+    for kind in (bound & set(found), set(found) - bound):
+        assert kind and np.mean([found[q] for q in kind]) >= 0.9
+
+
 def test_an_index_of_many_cells_is_probed_as_far_as_its_recall_needs(spark, tmp_path):
     random = np.random.default_rng(6)
     x = random.standard_normal((5000, 32)).astype(np.float32)
