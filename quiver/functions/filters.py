@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import operator
+from collections.abc import Iterable
 from functools import reduce
 from typing import Any
 
@@ -356,3 +357,17 @@ def by_field_column(doc: dict, json_col: str = "metadata_json", typed=None) -> C
                 else:
                     conds.append(F.coalesce(val.is_number & _ORDER[op](val.number, F.lit(float(arg))), F.lit(False)))
     return reduce(operator.and_, conds, F.lit(True))
+
+
+def string_list_column(values: Column, op: str, wanted: Iterable[str]) -> Column:
+    """Whether a list of strings holds any (``in``) or none (``not_in``) of the wanted ones.
+
+    A null list is a missing key: ``in`` fails, and so does ``not_in``, unless nothing is wanted.
+    """
+    wanted = list(wanted)
+    if op not in ("in", "not_in"):
+        raise FilterError(f"operator {op!r} doesn't apply to a list of strings")
+    if not wanted:
+        return F.lit(op == "not_in")
+    any_of = F.arrays_overlap(values, F.array(*map(F.lit, wanted)))
+    return F.coalesce(any_of if op == "in" else ~any_of, F.lit(False))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quiver.functions.json_values import merged_json
 from quiver.operators.records import last_per_key
+from quiver.session import shared_root
 
 KEYS = ["collection", "key"]
 
@@ -92,6 +93,29 @@ def versions(log: DataFrame) -> DataFrame:
     return log.withColumn("until", until).where(F.col("kind") != DELETE).select(*KEYS, "put_id", F.col("ts").alias("since"), "until")
 
 
+def numbered_versions(log: DataFrame) -> DataFrame:
+    """Every write of the change log with its ``version`` (from 1 per key), and ``valid_to`` and ``ended_by`` of the key's next change.
+
+    ``log``: collection, key, ts, kind, request_id, position, and ``id`` for the last ties. The log is
+    sorted over all tasks, so that a key with very many changes is spread over several: each part of
+    it is numbered by itself, and goes on from what the parts before it hold.
+    """
+    order = ["ts", "kind", "request_id", "position", "id"]
+    shared_root(log.sparkSession)
+    parted = log.repartitionByRange(*KEYS, *order).withColumn("part", F.spark_partition_id()).checkpoint()
+    own = Window.partitionBy("part", *KEYS).orderBy(*order)
+    change, write = F.struct("ts", "kind"), F.col("kind") != DELETE
+    numbered = parted.withColumn("next", F.lead(change).over(own)).withColumn("place", F.sum(write.cast("int")).over(own))
+    parts = parted.groupBy("part", *KEYS).agg(F.min_by(change, F.struct(*order)).alias("first"), F.count_if(write).alias("writes"))
+    by_key = Window.partitionBy(*KEYS).orderBy("part")  # at most one row per task and key
+    parts = parts.select("part", *KEYS, F.lead("first").over(by_key).alias("following"),
+                         F.coalesce(F.sum("writes").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    after = F.coalesce("next", "following")
+    return numbered.where(write).join(parts, ["part", *KEYS]).select(
+        *KEYS, "ts", "kind", "id", (F.col("before") + F.col("place")).cast("int").alias("version"), after["ts"].alias("valid_to"),
+        F.when(after["kind"] == DELETE, "delete").when(after["kind"].isNotNull(), "write").alias("ended_by"))
+
+
 def with_data(live: DataFrame, stored: DataFrame, puts: DataFrame) -> DataFrame:
     """Live keys (collection, key, put_id, and any more columns) with the vector and the metadata of their last change.
 

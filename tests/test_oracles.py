@@ -35,6 +35,7 @@ CASES = {
     "filter_and": (filtering.filter_and, filtering.FILTER_AND_SQL),
     "filter_or": (filtering.filter_or, filtering.FILTER_OR_SQL),
     "filter_not": (filtering.filter_not, filtering.FILTER_NOT_SQL),
+    "filter_string_list": (filtering.filter_string_list, filtering.FILTER_STRING_LIST_SQL),
     "put_vectors": (ingest.put_vectors, ingest.PUT_VECTORS_SQL),
     "tombstone_vectors": (ingest.tombstone_vectors, ingest.LIVE_KEYS_SQL),
     "append_vectors": (ingest.append_vectors, ingest.APPEND_VECTORS_SQL),
