@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiver.llm.arrow import checkpointed
@@ -38,13 +38,15 @@ KINDS = (
     Kind("mixed", r"[A-Za-z0-9_-]{24,}", certain=False),
 )
 RANDOM = r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"
+LIST = 200
 PLACE = "start: int, place: int, end: int, size: int"
 
 
 def kind_spans(text: Column, kind: Kind, place: int) -> Column:
     """The kind's matches from left to right as structs; ``secret`` is a hash, ``size`` its length.
 
-    Positions are sums of the lengths of the matches and of the text between them.
+    Positions are sums of the lengths of the matches and of the text between them. Spans are
+    gathered in lists of up to ``LIST``, as a list is copied whenever it grows.
     """
     whole, secret = (F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(g)) for g in (0, kind.group))
     parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), whole.alias("whole"), secret.alias("secret"))
@@ -63,7 +65,17 @@ def kind_spans(text: Column, kind: Kind, place: int) -> Column:
         return F.struct(end.alias("at"), spans.alias("spans"))
 
     none = F.expr(f"cast(array() as array<struct<{PLACE}, secret: bigint>>)")
-    folded = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda x: x["spans"])
+
+    def fold(parts: Column) -> Column:
+        def add_list(found: Column, first: Column) -> Column:
+            start = F.struct(found["at"].alias("at"), none.alias("spans"))
+            added = F.array(F.aggregate(F.slice(parts, first, LIST), start, add))
+            return F.transform(added, lambda x: F.struct(x["at"].alias("at"), F.concat(found["lists"], F.array(x["spans"])).alias("lists")))[0]
+
+        start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<array<struct<{PLACE}, secret: bigint>>>)").alias("lists"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(parts), F.lit(LIST)), start, add_list, lambda x: F.flatten(x["lists"]))
+
+    folded = F.transform(F.array(parts), fold)[0]  # the parts are found once
     return F.when(text.rlike(kind.pattern), folded).otherwise(none)
 
 
@@ -127,24 +139,32 @@ def redact(docs: DataFrame, mark: str = "<secret>", **limits: int) -> DataFrame:
     live = scan(docs.withColumn("__digest", digest), identity="__digest", **limits).select(
         F.col("doc_id").alias("live_id"), F.filter("spans", lambda s: ~s["example"]).alias("live")
     ).where(F.size("live") > 0)
-    live = live.select("live_id", F.explode("live").alias("s")).groupBy("live_id").agg(
-        F.sort_array(F.collect_set(F.struct("s.end", "s.size")), asc=False).alias("live")
-    )
-    joined = docs.join(live, digest == F.col("live_id"), "left")
-
-    def cut(done: Column, span: Column) -> Column:
-        start, end = span["end"] - span["size"], F.least(span["end"], done["before"])
-        text = F.concat(F.substring(done["text"], 1, start), F.lit(mark), F.substring(done["text"], end + 1, F.length(done["text"])))
-        inside = start < done["before"]
-        return F.struct(
-            F.when(inside, text).otherwise(done["text"]).alias("text"),
-            F.when(inside, start).otherwise(done["before"]).alias("before"),
-        )
+    live = live.select("live_id", F.explode("live").alias("s"))
+    live = live.select("live_id", (F.col("s.end") - F.col("s.size")).alias("start"), "s.end").distinct()
+    earlier = Window.partitionBy("live_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)  # one text's spans
+    live = live.withColumn("before", F.coalesce(F.max("end").over(earlier), F.lit(0))).where("end > before")
+    live = live.groupBy("live_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "before"))).alias("live"))
+    # the documents' own columns stay apart from those that are joined, whatever their names
+    rows = docs.select(F.struct("*").alias("doc"), digest.alias("id"))
+    joined = rows.join(live, F.col("id") == F.col("live_id"), "left")
+    untouched = F.col("live").isNull()
+    changed = joined.withColumn("text", F.when(untouched, F.col("doc.text")).otherwise(without_spans(F.col("doc.text"), F.col("live"), mark)))
+    new = {"text": F.col("text"), "n_chars": F.when(untouched, F.col("doc.n_chars")).otherwise(F.length("text")) if "n_chars" in docs.columns else None}
+    return changed.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
+
+
+def without_spans(text: Column, spans: Column, mark: str) -> Column:
+    """The text with ``mark`` for every span of ``start``, ``end`` and ``before``, the end of what was cut out before it.
+
+    Pieces are cut from a copy with four bytes a character, where each lies at a known place; the
+    time grows with the text and the number of spans, not with their product.
+    """
+    def cut(wide: Column) -> Column:
+        def part(start: Column, size: Column) -> Column:
+            return F.decode(F.substring(wide, 4 * start + 1, 4 * size), "UTF-32")
 
-    start = F.struct(F.col("text").alias("text"), F.length("text").alias("before"))
-    text = F.when(F.col("live").isNull(), F.col("text")).otherwise(F.aggregate("live", start, cut, lambda x: x["text"]))
-    changed = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("live").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return changed.select(*docs.columns)
+        pieces = F.transform(spans, lambda s: F.concat(part(s["before"], F.greatest(s["start"] - s["before"], F.lit(0))), F.lit(mark)))
+        last = F.element_at(spans, -1)["end"]
+        return F.concat(F.array_join(pieces, ""), part(last, F.length(wide)))
 
+    return F.transform(F.array(F.encode(text, "UTF-32")), cut)[0]  # the copy is made once

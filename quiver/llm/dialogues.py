@@ -147,8 +147,8 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     """Every conversation of ``conv_id``, ``turn``, ``role`` and ``text``, repaired and rendered.
 
     Returns ``conv_id``, ``part``, ``text``, ``n_turns``, ``n_merged``, ``n_relabelled`` and
-    ``n_inserted``. A conversation has one row for each 1024 turn numbers; its texts in the order
-    of ``part`` are the conversation. Turns are ordered by number, those without one last; equal
+    ``n_inserted``. A conversation of up to 1024 turns has one row. A longer one has a row for each
+    1024 turn numbers; its texts in the order of ``part`` are the conversation. Turns are ordered by number, those without one last; equal
     numbers by role and a hash of the text. A row delivered more than once is one turn. Null
     texts are empty. Roles are read without regard to case and outer spaces; a missing or unknown
     one becomes user or assistant, whichever costs less. A turn without ``conv_id`` is a
@@ -165,7 +165,9 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     ).withColumn("mark", F.xxhash64("text"))
     orphan = F.xxhash64("turn", "role", "text")
-    turns = turns.withColumn("part", F.when(F.col("conv_id").isNull(), orphan).otherwise(F.shiftright("turn", BLOCK_BITS)))
+    long = turns.groupBy("conv_id").count().where(F.col("count") > 1 << BLOCK_BITS).select("conv_id", F.lit(True).alias("long"))
+    part = F.when(F.col("conv_id").isNull(), orphan).when(F.col("long"), F.shiftright("turn", BLOCK_BITS)).otherwise(F.lit(0))
+    turns = turns.join(long, "conv_id", "left").withColumn("part", part).drop("long")
     blocks = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(F.struct("turn", "role", "mark", "text"))).alias("turns"))
     blocks = blocks.join(block_borders(turns.drop("text")), ["conv_id", "part"], "left")
     said = F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))

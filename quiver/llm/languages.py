@@ -17,6 +17,8 @@ UNKNOWN = "und"
 PROFILE, SAMPLE = 300, 2_000
 #: Stands for a word's border in an n-gram. A character takes 21 bits.
 BORDER, WIDTH = 1, 21
+#: Characters of a text that are counted at once, about.
+PART = 1_000_000
 
 
 @lru_cache(1)
@@ -30,8 +32,12 @@ def grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     Words are runs of letters in lower case; borders count as a letter beside others.
     """
     found: tuple[np.ndarray, np.ndarray] = (np.empty(0, np.int64), np.empty(0, np.int64))
-    for start in range(0, len(text), 1_000_000):
-        code = np.frombuffer(text[start : start + 1_000_000].lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    end = 0
+    while end < len(text):
+        start, end = end, end + PART
+        while end < len(text) and text[end - 1].isalpha() and text[end].isalpha():
+            end += 1  # words stay whole
+        code = np.frombuffer(text[start:end].lower().encode("utf-32-le", "surrogatepass"), np.uint32)
         code = np.concatenate([[BORDER], np.where(letters()[code], code, BORDER), [BORDER]]).astype(np.int64)
         code = code[np.concatenate([[True], (code[1:] != BORDER) | (code[:-1] != BORDER)])]
         two = code[:-1] << WIDTH | code[1:]

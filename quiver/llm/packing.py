@@ -146,8 +146,11 @@ def evolve(solutions: list[Solution], lengths: list[int], capacity: int, seed: s
 STATE = "block bigint, island int, place int, lengths array<int>, sizes array<int>, over int"
 
 
-def solve(blocks: DataFrame, capacity: int) -> DataFrame:
-    """``block``, ``lengths``, ``sizes``: the best solution found for every block of ``block``, ``lengths``."""
+def solve(blocks: DataFrame, capacity: int, tasks: int) -> DataFrame:
+    """``block``, ``lengths``, ``sizes``: the best solution found for every block of ``block``, ``lengths``.
+
+    ``tasks`` tasks evolve the islands; their rows are so few bytes that Spark would put them all into one.
+    """
     names = StructType.fromDDL(STATE).names
 
     def run(rows: pa.Table) -> pa.Table:
@@ -168,7 +171,8 @@ def solve(blocks: DataFrame, capacity: int) -> DataFrame:
     island = F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island")
     states = blocks.select("block", island, F.lit(0).alias("place"), "lengths", F.lit(None).cast("array<int>").alias("sizes"), F.lit(0).alias("over"))
     for epoch in range(EPOCHS):
-        states = checkpointed(states.withColumn("epoch", F.lit(epoch)).groupBy("block", "island").applyInArrow(run, STATE))
+        dealt = states.withColumn("epoch", F.lit(epoch)).repartition(tasks, "block", "island")
+        states = checkpointed(dealt.groupBy("block", "island").applyInArrow(run, STATE))
         open_blocks = states.groupBy("block").agg(F.min("over").alias("over")).where("over > 0")
         if epoch == EPOCHS - 1 or open_blocks.isEmpty():
             break
@@ -193,7 +197,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     rest = rows.where(F.col("size") < capacity)
     count = -(-rest.count() // BLOCK)
     rest = rest.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(max(1, count)).cast("long")))
-    best = solve(rest.groupBy("block").agg(F.collect_list("size").alias("lengths")), capacity)
+    best = solve(rest.groupBy("block").agg(F.collect_list("size").alias("lengths")), capacity, tasks=min(10_000, max(1, count * ISLANDS)))
     schema = StructType([rest.schema["row"], *(StructField(c, LongType()) for c in added)])
 
     def seat(held: pa.Table, solution: pa.Table) -> pa.Table:

@@ -61,6 +61,13 @@ def test_conversations_with_odd_turns(spark):
     assert d.format_conversations(table.limit(0)).count() == 0
 
 
+def test_a_short_conversation_is_one_row_whatever_its_numbers(spark):
+    # Made-up turns, one without a number.
+    rows = [(1, 0, "user", "a"), (1, 5000, "assistant", "b"), (1, None, "user", "c")]
+    (found,) = d.format_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()
+    assert said(found["text"]) == [("user", "a"), ("assistant", "b"), ("user", "c")]
+
+
 def test_a_long_conversation_is_repaired_as_one(spark):
     # Made-up turns whose roles follow no order.
     roles = [("user", "assistant", "system", None)[hash((i, i * i % 7)) % 4] for i in range(5000)]

@@ -43,3 +43,11 @@ def test_long_texts_are_counted_in_parts(monkeypatch):
     assert set(one.tolist()) <= set(keys.tolist())
     top = set(languages.ranked(keys, counts, 20).tolist())
     assert len(top & set(languages.ranked(one, single, 20).tolist())) >= 18
+
+
+def test_long_texts_are_not_cut_inside_words(monkeypatch):
+    text = "some words, ünd Wörter; " * 50
+    whole = [x.tolist() for x in languages.grams(text)]
+    for part in (7, 10, 11):
+        monkeypatch.setattr(languages, "PART", part)
+        assert [x.tolist() for x in languages.grams(text)] == whole
