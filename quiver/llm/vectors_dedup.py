@@ -17,8 +17,10 @@ from quiver.llm.graphs import block_pairs, connected_components, merge_labels
 from quiver.session import ship_package
 
 log = logging.getLogger(__name__)
-#: Neighbours in a list, vectors that a bucket is aimed to hold, and the odds that a search of all buckets misses a link.
-NEIGHBOURS, BUCKET, MISSED = 12, 1024, 0.03
+#: Neighbours in a list at first and at most, vectors that a bucket is aimed to hold, and tables of buckets for the first graph.
+NEIGHBOURS, LONGEST, BUCKET, TABLES = 12, 192, 1024, 2
+#: Neighbours are introduced again as long as that adds this share to the connected vectors.
+WORTHWHILE = 0.1
 #: Vectors, and as many linked ones, that the audit compares with all others.
 AUDITED = 500
 #: Neighbourhoods, and vectors of small components, that one task takes at once; rows compared in one block.
@@ -37,14 +39,14 @@ def unit(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def best(a: np.ndarray, b: np.ndarray, cosine: np.ndarray, limit: int) -> np.ndarray:
-    """Positions of each ``a``'s ``limit`` best distinct partners ``b``."""
+def best(a: np.ndarray, b: np.ndarray, cosine: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Positions of the ``room[a]`` best distinct partners ``b`` of each ``a``."""
     order = np.lexsort((b, -cosine, a))
     a, b = a[order], b[order]
     fresh = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])[: len(a)]
     order, a = order[fresh], a[fresh]
     start = np.maximum.accumulate(np.where(np.concatenate([[True], a[1:] != a[:-1]])[: len(a)], np.arange(len(a)), 0))
-    return order[np.arange(len(a)) - start < limit]
+    return order[np.arange(len(a)) - start < room[a]]
 
 
 def best_lists(graph: DataFrame, neighbours: int, of: str = "a") -> DataFrame:
@@ -62,19 +64,12 @@ def bucket_bits(count: int) -> int:
     return max(0, math.ceil(math.log2(max(count, 1) / BUCKET)))
 
 
-def table_count(bits: int, least: float) -> int:
-    """Tables of ``bits`` random hyperplanes in which two vectors within ``least`` share a bucket, but for the odds ``MISSED``."""
-    together = (1 - math.acos(max(-1.0, min(1.0, least))) / math.pi) ** bits
-    return 1 if together >= 1 else math.ceil(math.log(MISSED) / math.log1p(-together))
-
-
-def bucket_neighbours(points: DataFrame, count: int, least: float, neighbours: int, turn: int) -> DataFrame:
+def bucket_neighbours(points: DataFrame, count: int, least: float, neighbours: int, turn: int, tables: int = TABLES) -> DataFrame:
     """Neighbours and connections of vectors that fall on the same side of a few random hyperplanes.
 
-    All vectors of a bucket are compared. Every ``turn`` has hyperplanes of its own.
+    All vectors of a bucket are compared. Every ``turn``, and every one of its ``tables``, has hyperplanes of its own.
     """
     bits = bucket_bits(count)
-    tables = table_count(bits, least)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +109,22 @@ def bucket_neighbours(points: DataFrame, count: int, least: float, neighbours: i
     return block_pairs(placed, "bucket", "id", 4 * BUCKET).groupBy("bucket", "low", "high").applyInArrow(link, GRAPH)
 
 
-def introduced(graph: DataFrame, points: DataFrame, count: int, least: float, neighbours: int) -> DataFrame:
+def list_rooms(graph: DataFrame, least: float, neighbours: int) -> DataFrame:
+    """``id``, ``room``, ``worst``: how many neighbours a list may hold, and the cosine that a new one has to exceed.
+
+    A list is saturated if it is full of links, as more may lie beyond its end. It then gets twice
+    the room, if its vector has a smaller id than all its neighbours. Links between two groups
+    connect all their members, so a few long lists in a group are enough; as a list grows, fewer
+    vectors come before all their neighbours, and the lists of a group hold about as many entries as before.
+    """
+    lists = graph.groupBy("a").agg(F.min("cosine").alias("worst"), F.count("*").alias("n"), F.min("b").alias("first"))
+    saturated = (F.col("n") >= neighbours) & (F.col("worst") >= least) & (F.col("a") < F.col("first"))
+    room = F.when(saturated, F.least(2 * F.col("n"), F.lit(LONGEST))).otherwise(F.greatest("n", F.lit(neighbours)))
+    worst = F.when(F.col("n") >= room, F.col("worst")).otherwise(-2.0)
+    return lists.select(F.col("a").alias("id"), room.cast("int").alias("room"), worst.alias("worst"))
+
+
+def introduced(graph: DataFrame, points: DataFrame, rooms: DataFrame, count: int, least: float, neighbours: int) -> DataFrame:
     """Introduces all neighbours of a vector, in either direction, to each other.
 
     Returns those that are better than the neighbours in a list, and all connections.
@@ -123,16 +133,15 @@ def introduced(graph: DataFrame, points: DataFrame, count: int, least: float, ne
     around = graph.select(F.col("a").alias("pivot"), F.col("b").alias("id")).unionByName(back).distinct()
     chunk = F.pmod(F.xxhash64("pivot"), F.lit(max(1, count // CHUNK)).cast("bigint"))
     around = around.withColumn("chunk", chunk)
-    worst = graph.groupBy("a").agg(F.min("cosine").alias("cosine"), F.count("*").alias("n"))
-    worst = worst.select(F.col("a").alias("id"), F.when(F.col("n") >= neighbours, F.col("cosine")).otherwise(-2.0).alias("worst"))
-    known = points.select("id", "vector").join(worst, "id", "left").withColumn("worst", F.coalesce("worst", F.lit(-2.0)))
+    known = points.select("id", "vector").join(rooms, "id", "left").fillna({"worst": -2.0, "room": neighbours})
     needed = around.select("chunk", "id").distinct().join(known, "id")
-    needed = needed.select(F.col("chunk").alias("room"), F.col("id").alias("known"), "vector", "worst")
+    needed = needed.select(F.col("chunk").alias("place"), F.col("id").alias("known"), "vector", "worst", "room")
 
     def introduce(pairs: pa.Table, held: pa.Table) -> pa.Table:
         ids = held["known"].to_numpy()
         order = np.argsort(ids)
         ids, x, worst = ids[order], unit(held["vector"].take(pa.array(order))), held["worst"].to_numpy()[order]
+        room = held["room"].to_numpy()[order]
         pivot, member = pairs["pivot"].to_numpy(), np.searchsorted(ids, pairs["id"].to_numpy())
         order = np.argsort(pivot, kind="stable")
         member, starts = member[order], np.flatnonzero(np.diff(pivot[order], prepend=pivot.min() - 1))
@@ -146,16 +155,19 @@ def introduced(graph: DataFrame, points: DataFrame, count: int, least: float, ne
             a, b = a[other], b[other]
             found.append((group[a], group[b], cosine[a, b]))
         a, b, cosine = (np.concatenate(c) for c in zip(*found))
-        kept = best(a, b, cosine, neighbours)
+        kept = best(a, b, cosine, room)
         better = pa.table({"a": ids[a[kept]], "b": ids[b[kept]], "cosine": cosine[kept]})
         return pa.concat_tables([better, connections(ids, labels)])
 
-    return around.groupBy("chunk").cogroup(needed.groupBy("room")).applyInArrow(introduce, GRAPH)
+    return around.groupBy("chunk").cogroup(needed.groupBy("place")).applyInArrow(introduce, GRAPH)
 
 
-def merged_lists(graph: DataFrame, met: DataFrame, neighbours: int) -> DataFrame:
+def merged_lists(graph: DataFrame, met: DataFrame, rooms: DataFrame, neighbours: int) -> DataFrame:
     both = graph.unionByName(met.where("cosine is not null")).groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    return best_lists(both, neighbours)
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
+    placed = both.withColumn("place", place).where(F.col("place") <= LONGEST)
+    roomy = rooms.where(F.col("room") > neighbours).select(F.col("id").alias("a"), "room")
+    return placed.join(roomy, "a", "left").where(F.col("place") <= F.coalesce("room", F.lit(neighbours))).select("a", "b", "cosine")
 
 
 def missed_links(points: DataFrame, roots: DataFrame, least: float) -> int:
@@ -184,30 +196,52 @@ def missed_links(points: DataFrame, roots: DataFrame, least: float) -> int:
     return placed.select("vector", "root").mapInArrow(count, "n bigint").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
 
+def with_connections(roots: DataFrame, met: DataFrame) -> tuple[DataFrame, int]:
+    """``roots`` after the connections in ``met``, and how many vectors are joined to a smaller one."""
+    links = met.where("cosine is null").select("a", "b").unionByName(roots.toDF("a", "b"))
+    roots = checkpointed(connected_components(links))
+    return roots, roots.where("node <> root").count()
+
+
+def refined(
+    graph: DataFrame, roots: DataFrame, joined: int, points: DataFrame, count: int, least: float, neighbours: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """Introduces neighbours of neighbours until that connects few further vectors.
+
+    Takes and returns the lists, the connected vectors and their number.
+    """
+    while True:
+        rooms = checkpointed(list_rooms(graph, least, neighbours))
+        met = checkpointed(introduced(graph, points, rooms, count, least, neighbours))
+        graph = checkpointed(merged_lists(graph, met, rooms, neighbours))
+        before = joined
+        roots, joined = with_connections(roots, met)
+        log.info("neighbours of neighbours: %d vectors joined to others, %d before", joined, before)
+        if joined - before <= WORTHWHILE * before:
+            return graph, roots, joined
+
+
 def connected(points: DataFrame, count: int, least: float, neighbours: int) -> DataFrame:
     """``node``, ``root`` of every vector that has links.
 
-    Each turn searches new random buckets, and introduces the neighbours of neighbours known so far.
-    Every pair within ``least`` that meets is connected, whether or not the lists have room for it.
-    The search ends when a whole turn connects nothing new and the audit misses no link, or at once
-    if a single bucket held all vectors.
+    A few tables of random buckets give the first lists of neighbours, which are then refined. Twice
+    as many new tables audit the result: they compare vectors all over the data, whatever the lists
+    say. What they find goes into the lists, which are refined again and audited by twice as many
+    tables. The search ends when an audit connects nothing new, and a comparison of a sample
+    with all vectors misses no link either. Every pair within ``least`` that meets is connected,
+    whether or not the lists have room for it.
     """
     session = points.sparkSession
-    graph, roots, before = session.createDataFrame([], GRAPH), session.createDataFrame([], "node bigint, root bigint"), None
+    graph, roots, joined = session.createDataFrame([], GRAPH), session.createDataFrame([], "node bigint, root bigint"), 0
     for turn in count_up():
-        met = checkpointed(bucket_neighbours(points, count, least, neighbours, turn))
-        links = met.where("cosine is null").select("a", "b").unionByName(roots.toDF("a", "b"))
-        if bucket_bits(count) == 0:
-            return connected_components(links)
-        graph = checkpointed(merged_lists(graph, met, neighbours))
-        met = checkpointed(introduced(graph, points, count, least, neighbours))
-        graph = merged_lists(graph, met, neighbours)
-        roots = checkpointed(connected_components(links.unionByName(met.where("cosine is null").select("a", "b"))))
-        joined = roots.where("node <> root").count()
-        log.info("turn %d: %d vectors joined to others", turn, joined)
-        if joined == before and missed_links(points, roots, least) == 0:
-            return roots
+        met = checkpointed(bucket_neighbours(points, count, least, neighbours, turn, TABLES << turn))
         before = joined
+        roots, joined = with_connections(roots, met)
+        log.info("audit %d: %d vectors joined to others, %d before", turn, joined, before)
+        if turn and joined == before and missed_links(points, roots, least) == 0:
+            return roots
+        graph = checkpointed(merged_lists(graph, met, list_rooms(graph, least, neighbours), neighbours))
+        graph, roots, joined = refined(graph, roots, joined, points, count, least, neighbours)
 
 
 def component_links(members: DataFrame, count: int, least: float) -> DataFrame:
@@ -242,9 +276,9 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.9, neighbours: int =
     elements have no links, nor do vectors of different lengths with each other. Repeated rows and
     equal vectors are linked copies; they are searched for once.
 
-    Links are found by NN-descent over a neighbour graph that starts from random buckets, see
-    ``connected``. A list of neighbours only guides the search: pairs are connected when they meet,
-    so groups with more links than a list holds stay whole. The links of all connected vectors are
+    Links are found by NN-descent over a neighbour graph that starts from a few random buckets, see
+    ``connected``. A list of neighbours only guides the search, and grows where it is full of links:
+    pairs are connected when they meet, so groups with more links than a list holds stay whole. The links of all connected vectors are
     then counted in their whole component, compared exactly in double precision.
     """
     ship_package(embeddings.sparkSession)

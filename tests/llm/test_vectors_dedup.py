@@ -60,3 +60,38 @@ def test_rare_links_are_found_without_help_of_the_audit(spark, monkeypatch):
     found = vectors_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"))
     assert found.where("n_links = 1").count() >= 198
     assert found.where("not kept").count() >= 99
+
+
+def pairs_among_others(count: int, pairs: int) -> np.ndarray:
+    """Random directions, followed by a vector just within the threshold of each of the first ones."""
+    random = np.random.default_rng(7)
+    x = random.standard_normal((count, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside = random.standard_normal((pairs, 32))
+    aside -= (aside * x[:pairs]).sum(axis=1)[:, None] * x[:pairs]
+    near = 0.905 * x[:pairs] + np.sqrt(1 - 0.905**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    return np.array([*x, *near], np.float32)
+
+
+def test_neighbours_of_neighbours_find_links_that_the_first_graph_lacks(spark, monkeypatch):
+    monkeypatch.setattr(vectors_dedup, "BUCKET", 64)
+    x = pairs_among_others(3000, 400)
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id bigint, vector array<float>")
+    met = vectors_dedup.bucket_neighbours(points, len(x), 0.9, 12, 0).checkpoint()
+    roots, first = vectors_dedup.with_connections(spark.createDataFrame([], "node bigint, root bigint"), met)
+    rooms = spark.createDataFrame([], "id bigint, room int, worst double")
+    graph = vectors_dedup.merged_lists(spark.createDataFrame([], vectors_dedup.GRAPH), met, rooms, 12)
+    joined = vectors_dedup.refined(graph, roots, first, points, len(x), 0.9, 12)[2]
+    assert first < 330
+    assert joined - first > (400 - first) / 2
+
+
+def test_lists_full_of_links_grow(spark):
+    """The list of vector 0 is full of links, that of 9 too but behind smaller ids, that of 20 ends below the threshold."""
+    rows = [(a, b, cosine) for a, cosine in ((0, 0.95), (9, 0.95), (20, 0.8)) for b in range(a - 1 if a == 9 else a + 1, a + 5) if b != a]
+    graph = spark.createDataFrame(rows, vectors_dedup.GRAPH)
+    rooms = {r["id"]: (r["room"], r["worst"]) for r in vectors_dedup.list_rooms(graph, 0.9, 4).collect()}
+    assert rooms == {0: (8, -2.0), 9: (5, 0.95), 20: (4, 0.8)}
+    met = spark.createDataFrame([(a, b, 0.91) for a in (0, 9, 20) for b in range(50, 60)], vectors_dedup.GRAPH)
+    lists = vectors_dedup.merged_lists(graph, met, vectors_dedup.list_rooms(graph, 0.9, 4), 4).groupBy("a").count()
+    assert {r["a"]: r["count"] for r in lists.collect()} == {0: 8, 9: 5, 20: 4}
