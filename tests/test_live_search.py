@@ -71,6 +71,14 @@ def test_requests_see_the_rows_of_their_time(spark, data_dir):
         assert [(h["key"], h["put_id"]) for h in answers.get(r["query_id"], [])] == expected
 
 
+def test_scans_read_stored_versions_instead_of_joining_them_again(spark, data_dir, monkeypatch):
+    given, find = [], batch_search.search
+    monkeypatch.setattr(batch_search, "search", lambda queries, rows, **options: given.append(rows) or find(queries, rows, **options))
+    search.search_as_of(spark, os.path.join(data_dir, "sf0.001"))
+    files = given[0].inputFiles()
+    assert files and all("/as-of-" in f for f in files)
+
+
 def test_a_change_counts_from_its_own_time(spark):
     at = [dt.datetime(2024, 1, 1, hour) for hour in range(5)]
     log = spark.createDataFrame(
