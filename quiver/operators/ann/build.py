@@ -134,7 +134,7 @@ def build_indexes(spark: SparkSession, specs: DataFrame, rows: DataFrame, out: s
         cells.to_frame(spark).write.parquet(f"{out}/{folder}/centroids")
         codebooks.to_frame(spark).write.parquet(f"{out}/{folder}/codebooks")
         assigned = sel.withColumn("cell", ivf.assign_column(spark, cells, ivf.space_column(normalise)))
-        (assigned.select("cell", "key", pq.encode_column(spark, codebooks).alias("codes"), "vector", *_metadata(sel))
+        (_by_cell(assigned.select("cell", "key", pq.encode_column(spark, codebooks).alias("codes"), "vector", *_metadata(sel)))
          .write.partitionBy("cell").parquet(f"{out}/{folder}/codes"))
         listed = spark.read.schema(LISTED).parquet(f"{out}/{folder}/codes")
         typical = queries.where(F.col("collection") == r["collection"]) if queries is not None else None
@@ -153,6 +153,11 @@ def _manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, MANIFEST)
 
 
+def _by_cell(rows: DataFrame) -> DataFrame:
+    """Rows dealt so that a cell is written as one file, not one from every task; only very large cells are split."""
+    return rows.hint("rebalance", "cell")
+
+
 def _load_cells(spark: SparkSession, base: str) -> ivf.IvfModel:
     cents = sorted(spark.read.parquet(f"{base}/centroids").collect())
     return ivf.IvfModel(np.array([r.centroid for r in cents], dtype=np.float64),
@@ -278,7 +283,7 @@ def add_to_indexes(spark: SparkSession, index_dir: str, new_rows: DataFrame, bat
                      .withColumn("cell", ivf.assign_column(spark, cells, ivf.space_column(r.metric == "cosine")))
                      .select("cell", "key", pq.encode_column(spark, books).alias("codes"), "vector", *_metadata(rows)))
             removed = sel.where(F.col("vector").isNull()).select("key")
-            (coded.unionByName(removed, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id))
+            (_by_cell(coded.unionByName(removed, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id)))
              .write.mode("overwrite").partitionBy("cell").parquet(f"{base}/codes_added/batch={batch_id}"))
         for (m, efc) in sorted({(r.hnsw_m, r.ef_construction) for r in built if r.algorithm == "HNSW"}):
             alike = [(r.collection, r.metric) for r in built if r.algorithm == "HNSW" and (r.hnsw_m, r.ef_construction) == (m, efc)]

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from quiver.operators.ann import ivf
+from quiver.operators.ann import build, ivf
 from quiver.operators.ann.build import plan
 from quiver.plans import indexing, search
 
@@ -57,3 +57,13 @@ def test_sizing_cases(spark):
     assert got["d"].index_type == "HNSW"
     assert got["e"].status == "SKIPPED" and got["f"].status == "ERROR"
     assert ivf.cell_count(360, 1024) == 9 and ivf.cell_count(10, 1024) == 1
+
+
+def test_a_cell_is_saved_as_one_file(spark, tmp_path):
+    specs = spark.createDataFrame([("c", 4, "cosine", "IVF_PQ", {"numPartitions": 8, "numSubVectors": 2})],
+                                  "collection string, dimension int, metric string, index_type string, index_params map<string,int>")
+    rows = spark.range(0, 400, 1, 6).select(F.lit("c").alias("collection"), F.col("id").cast("string").alias("key"),
+                                            F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: F.sin(i * F.col("id")).cast("float")).alias("vector"))
+    build.build_indexes(spark, specs, rows, str(tmp_path))
+    cells = list(tmp_path.glob("ivf_pq/*/codes/cell=*"))
+    assert len(cells) > 1 and all(len(list(c.glob("*.parquet"))) == 1 for c in cells)

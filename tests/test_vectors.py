@@ -1,5 +1,7 @@
 """Vector functions against NumPy on small made-up rows."""
 
+import time
+
 import numpy as np
 
 from pyspark.sql import functions as F
@@ -30,3 +32,10 @@ def test_edge_vectors(spark):
     assert rows[0].c == 1.0 and rows[0].u == [0.0, 0.0]
     assert rows[1].c is None
     assert rows[2].c is None and rows[2].f is False
+
+
+def test_long_vectors_are_scaled_in_linear_time(spark):
+    rows = spark.range(100).select(F.transform(F.sequence(F.lit(1), F.lit(8192)), lambda i: (i + F.col("id")).cast("float")).alias("v"))
+    start = time.monotonic()
+    sizes = [r.n for r in rows.select(V.norm(V.normalize("v")).alias("n")).collect()]
+    assert np.allclose(sizes, 1) and time.monotonic() - start < 20
