@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quiver.functions.json_values import merged_json
 from quiver.operators.records import last_per_key
 from quiver.session import shared_root
+from quiver.sources.tables import TYPED_COLUMNS
 
 KEYS = ["collection", "key"]
 
@@ -120,10 +121,10 @@ def with_data(live: DataFrame, stored: DataFrame, puts: DataFrame) -> DataFrame:
     """Live keys (collection, key, put_id, and any more columns) with the vector and the metadata of their last change.
 
     ``puts`` has one row per put_id. Metadata is a JSON object without null members, or null. The
-    replay itself moves keys only; vectors and metadata are read for the changes that won.
+    replay itself moves keys only; vectors and metadata are read, and merged, for the changes that won.
     """
-    by_put = puts.select("put_id", F.col("vector").cast("array<float>").alias("vector"), merged_json("metadata", {}).alias("metadata"))
-    by_key = stored.select(*KEYS, F.col("vector").cast("array<float>").alias("vector"), merged_json().alias("metadata"))
-    columns = [*live.columns, "vector", "metadata"]
-    return (live.where(F.col("put_id").isNotNull()).join(by_put, "put_id").select(*columns)
-            .unionByName(live.where(F.col("put_id").isNull()).join(by_key, KEYS).select(*columns)))
+    by_put = puts.select("put_id", "vector", "metadata")
+    by_key = stored.select(*KEYS, "vector", "metadata_json", *TYPED_COLUMNS)
+    columns = [*live.columns, F.col("vector").cast("array<float>").alias("vector")]
+    return (live.where(F.col("put_id").isNotNull()).join(by_put, "put_id").select(*columns, merged_json("metadata", {}).alias("metadata"))
+            .unionByName(live.where(F.col("put_id").isNull()).join(by_key, KEYS).select(*columns, merged_json().alias("metadata"))))

@@ -1,6 +1,7 @@
 """Version history against reference SQL, and past states read from it. The changes are made up for the tests."""
 
 import datetime as dt
+import json
 import os
 
 import duckdb
@@ -39,3 +40,19 @@ def test_a_key_with_many_changes_is_numbered_over_several_tasks(spark):
     assert [r["version"] for r in hot] == list(range(1, len(hot) + 1))
     assert [(r["id"], r["valid_to"], r["ended_by"]) for r in hot] == expected + ([] if ordered[-1][3] == W.DELETE else [(ordered[-1][6], None, None)])
     assert [(r["version"], r["valid_to"]) for r in rows if r["key"] == "cold"] == [(1, None)]
+
+
+def test_metadata_is_merged_for_live_rows_only(spark):
+    live = spark.createDataFrame([("a", "x", 1), ("a", "y", None)], "collection string, key string, put_id long")
+    stored = spark.createDataFrame([("a", "y", [2.0], '{"b": 2, "c": null}', "shoes", None, None, None, None)],
+                                   "collection string, key string, vector array<float>, metadata_json string, category string, "
+                                   "score double, published_date string, is_public boolean, age long")
+    puts = spark.createDataFrame([(1, [1.0], '{"b": 1}'), (2, [3.0], '{"b": 3}')], "put_id long, vector array<float>, metadata string")
+    found = W.with_data(live, stored, puts)
+    assert {r["key"]: json.loads(r["metadata"]) for r in found.collect()} == {"x": {"b": 1}, "y": {"b": 2, "category": "shoes"}}
+    # nothing is merged below a join, where rows that lost are still there
+    joined = None
+    for line in found._jdf.queryExecution().analyzed().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        joined = depth if " Join " in f" {line.lstrip(' :+-')} " else joined if joined is not None and depth > joined else None
+        assert joined is None or "to_json" not in line
