@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -334,7 +335,7 @@ def build(rows: DataFrame, metric_col: str = "metric", m: int = DEFAULT_M,
     metadata = F.col("metadata") if "metadata" in rows.columns else F.lit(None).cast("string").alias("metadata")
     sharded = _shards(rows.select("collection", "key", "vector", F.col(metric_col).alias("metric"), metadata), shard_rows)
     clean = sharded.where(F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x)))
-    return clean.groupBy("collection", "shard").applyInArrow(lambda shard: _build_shard(shard, m, ef_construction), GRAPH_SCHEMA)
+    return _dealt(clean, "collection", "shard").groupBy("collection", "shard").applyInArrow(lambda shard: _build_shard(shard, m, ef_construction), GRAPH_SCHEMA)
 
 
 def _share(number, shards):
@@ -343,13 +344,19 @@ def _share(number, shards):
     return np.minimum(number, np.ceil(part + 4 * np.sqrt(part) + 3)).astype(np.int64)
 
 
+def _dealt(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with a shard's in one task, over many tasks: shards take long for their few bytes."""
+    return rows.repartition(8 * rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
 def search(graph: DataFrame, queries: DataFrame, metrics: DataFrame, query_block: int = QUERY_BLOCK,
-           ef: int | None = None) -> DataFrame:
+           ef: int | Sequence[int] | None = None) -> DataFrame:
     """Top k per query over every shard of its collection.
 
     ``queries``: qid, collection, qvec, k, and ``filter`` if only rows whose metadata passes it are
     wanted. ``metrics``: collection, metric. ``ef`` is the number of candidates kept (default: by k),
-    and at least k; the shards of a collection share them. Where the graph has a column ``live``,
+    and at least k; the shards of a collection share them. With several numbers, each shard is read once
+    for all, and the column ``ef`` tells them apart. Where the graph has a column ``live``,
     other rows lead the way but are never found. Shards named ``a/b`` belong to a later addition ``a``.
     Returns qid, rank, key, distance (exact distance of each returned key).
     """
@@ -370,30 +377,44 @@ def search(graph: DataFrame, queries: DataFrame, metrics: DataFrame, query_block
     g = (graph.join(qn, "collection")
          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1))).drop("_nqb"))
     out = pa.schema([("qid", pa.int64()), ("key", pa.string()), ("distance", pa.float64()), ("_k", pa.int32())])
+    efs = list(ef) if isinstance(ef, Sequence) else [ef]
 
     def answer(rows: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(rows) or not len(asked):
-            return out.empty_table()
+            return out.empty_table().append_column("ef", pa.array([], pa.int32()))
         rows = rows.sort_by("key")
         shard, filters = Graph(rows, asked["metric"][0].as_py()), Filters(rows["metadata"].combine_chunks())
         live = rows["live"].to_numpy() if "live" in rows.column_names else np.ones(len(rows), bool)
         k, number = asked["k"].to_numpy(), asked["_shards"][0].as_py()
-        kept = np.maximum(k, ef or np.maximum(2 * k, LEAST_EF))
-        kept = np.maximum(_share(kept, number), np.minimum(kept, LEAST_EF))
-        # alike queries go together: same filter, about as many candidates
         documents = asked["filter"].combine_chunks().dictionary_encode(null_encoding="encode")
-        size = np.ceil(np.log2(np.maximum(kept, 1))).astype(np.int64)
-        group = documents.indices.to_numpy() * 64 + size
-        found = [out.empty_table()]
-        for g_ in np.unique(group):
-            at = np.flatnonzero(group == g_)
-            wanted = live & filters(documents.dictionary[int(g_) // 64].as_py())
-            query, row, distance = shard.search(_matrix(asked["qvec"].take(pa.array(at))), _share(k[at], number), int(kept[at].max()), wanted)
-            found.append(pa.table([asked["qid"].take(pa.array(at[query])), rows["key"].take(pa.array(row)).cast(pa.string()),
-                                   pa.array(distance), pa.array(k[at[query]], pa.int32())], schema=out))
-        return pa.concat_tables(found)
-
-    hits = (g.groupBy("collection", "shard", "_qb")
-            .cogroup(q.groupBy("collection", "shard", "_qb")).applyInArrow(answer, "qid bigint, key string, distance double, _k int"))
-    w = Window.partitionBy("qid").orderBy("distance", "key")
-    return hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("_k")).drop("_k")
+
+        def nearest(kept: np.ndarray) -> pa.Table:
+            # alike queries go together: same filter, about as many candidates
+            size = np.ceil(np.log2(np.maximum(kept, 1))).astype(np.int64)
+            group = documents.indices.to_numpy() * 64 + size
+            found = [out.empty_table()]
+            for g_ in np.unique(group):
+                at = np.flatnonzero(group == g_)
+                wanted = live & filters(documents.dictionary[int(g_) // 64].as_py())
+                query, row, distance = shard.search(_matrix(asked["qvec"].take(pa.array(at))), _share(k[at], number), int(kept[at].max()), wanted)
+                found.append(pa.table([asked["qid"].take(pa.array(at[query])), rows["key"].take(pa.array(row)).cast(pa.string()),
+                                       pa.array(distance), pa.array(k[at[query]], pa.int32())], schema=out))
+            return pa.concat_tables(found)
+
+        done, tables = {}, []
+        for wide in efs:
+            kept = np.maximum(k, wide or np.maximum(2 * k, LEAST_EF))
+            kept = np.maximum(_share(kept, number), np.minimum(kept, LEAST_EF))
+            # among many shards, different numbers come to the same share
+            same = kept.tobytes()
+            if same not in done:
+                done[same] = nearest(kept)
+            tables.append(done[same].append_column("ef", pa.array(np.full(len(done[same]), wide or 0), pa.int32())))
+        return pa.concat_tables(tables)
+
+    place = ["collection", "shard", "_qb"]
+    hits = (_dealt(g, *place).groupBy(*place).cogroup(_dealt(q, *place).groupBy(*place))
+            .applyInArrow(answer, "qid bigint, key string, distance double, _k int, ef int"))
+    w = Window.partitionBy("qid", "ef").orderBy("distance", "key")
+    hits = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("_k")).drop("_k")
+    return hits if isinstance(ef, Sequence) else hits.drop("ef")

@@ -50,3 +50,14 @@ def test_shards_share_the_candidates(spark):
     found = {(r["qid"], int(r["key"])) for r in hnsw.search(graph, queries, metrics, query_block=16).collect()}
     exact = {(q, int(i)) for q, v in enumerate(asked) for i in np.argsort(((x - v) ** 2).sum(axis=1))[:20]}
     assert len(found) == 800 and len(found & exact) >= 0.9 * 800
+
+
+def test_one_search_for_several_numbers_of_candidates(spark):
+    rng = np.random.default_rng(8)
+    rows = [("a", f"k{i:04}", rng.normal(size=6).tolist(), "euclidean") for i in range(1200)]
+    graph = hnsw.build(spark.createDataFrame(rows, "collection string, key string, vector array<float>, metric string"), shard_rows=300).localCheckpoint()
+    queries = spark.createDataFrame([(i, "a", rng.normal(size=6).tolist(), 1 + i) for i in range(20)], "qid long, collection string, qvec array<float>, k int")
+    metrics = spark.createDataFrame([("a", "euclidean")], "collection string, metric string")
+    together = {tuple(r) for r in hnsw.search(graph, queries, metrics, ef=[32, 200]).select("ef", "qid", "rank", "key").collect()}
+    apart = {(ef, *r) for ef in (32, 200) for r in hnsw.search(graph, queries, metrics, ef=ef).select("qid", "rank", "key").collect()}
+    assert together == apart and len(together) == 2 * sum(range(1, 21))
