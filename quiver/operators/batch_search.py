@@ -27,7 +27,7 @@ from quiver.session import ship_package, shared_root
 #: Bytes that a block of queries may take in a task, with all that is kept for them.
 BLOCK = 64 << 20
 #: Rows that are measured at once, distances held at once, and collections or cells that a scan is narrowed to.
-ROWS, DISTANCES, NARROWED = 4096, 2_000_000, 1000
+ROWS, DISTANCES, NARROWED = 4096, 250_000, 1000
 END = 2**63 - 1  # after all times
 
 
@@ -85,7 +85,8 @@ def search(
 
         return _narrowed(r, parts, asked).mapInArrow(run, out)
 
-    size = F.size("qvec") * 8 + F.col("k") * (200 + 8 * F.size("qvec") * len(carry))
+    wide = sum(isinstance(f.dataType, (T.ArrayType, T.StringType)) for f in kept if f.name != "key")
+    size = F.size("qvec") * 8 + F.col("k") * (200 + 8 * F.size("qvec") * wide)
     if codebooks:
         size = size + 8 * sum(b.shape[0] * b.shape[1] for b in codebooks.values())
     hits = _in_blocks(q, size, scan)
@@ -211,8 +212,6 @@ class Nearest:
                     self._codes(batch, at, name, np.array(asked), passing)
                 else:
                     self._vectors(batch, at, metric, size, np.array(asked), passing)
-        if self.count > 10_000 + (self.held.num_rows if self.held else 0):
-            self._settle()
 
     def _vectors(self, batch: pa.RecordBatch, at: np.ndarray, metric: str, size: int, asked: np.ndarray, passing: Filters | None) -> None:
         lists = batch.column("vector")
@@ -223,15 +222,23 @@ class Nearest:
         if not len(at):
             return
         squares = np.einsum("ij,ij->i", x, x)
+        norms = np.sqrt(squares)
+        unit = x / np.where(norms > 0, norms, 1)[:, None] if metric != "euclidean" else x
+        least = norms[norms > 0].min(initial=1)
         for some in np.array_split(asked, 1 + len(asked) * len(at) // DISTANCES):
             q = _matrix(self.vectors.take(pa.array(some)), size)
             own = np.einsum("ij,ij->i", q, q)
             if metric == "euclidean":
-                near = squares + own[:, None] - 2 * (q @ x.T)
+                near = (-2 * q) @ x.T
+                near += squares
+                near += own[:, None]
                 slack = 1e-9 * (1 + own + squares.max())
             else:
-                near = 1 - (q @ x.T) / (np.sqrt(own)[:, None] * np.sqrt(squares) + COSINE_EPS)
-                slack = np.full(len(q), 1e-9)
+                length = np.where(own > 0, np.sqrt(own), 1)
+                near = (q / -length[:, None]) @ unit.T
+                near += 1
+                # what is added to the norms matters for very short vectors only
+                slack = 1e-9 + np.minimum(2, COSINE_EPS / np.maximum(length * least, COSINE_EPS / 2))
 
             def exact(i: np.ndarray, j: np.ndarray) -> np.ndarray:
                 # sums over one row each, so that equal vectors are equally far wherever they lie
@@ -271,10 +278,16 @@ class Nearest:
             near[(time < since) | (time >= until)] = np.inf
         owner, limit = self.owner[asked], self.worst[self.owner[asked]].copy()
         wanted = self.k[owner] + self.exclude_self
-        for k in np.unique(wanted[wanted < len(at)]):
-            mine = wanted == k
+        close = near <= (limit + slack)[:, None]
+        # the nearest of these rows set a limit only where too many are close by what was found before
+        many = np.count_nonzero(close, axis=1) > wanted
+        for k in np.unique(wanted[many]):
+            mine = np.flatnonzero(many & (wanted == k))
             limit[mine] = np.minimum(limit[mine], np.partition(near[mine], k - 1, axis=1)[:, k - 1])
-        i, j = np.nonzero((near <= (limit + slack)[:, None]) & (near < np.inf))
+            close[mine] = near[mine] <= (limit + slack)[mine, None]
+        i, j = np.divmod(np.flatnonzero(close), len(at))
+        found = near[i, j] < np.inf
+        i, j = i[found], j[found]
         if self.exclude_self:
             other = np.array(batch.column("key").take(pa.array(at[j])).to_pylist(), object) != self.qkey[asked[i]]
             i, j = i[other], j[other]
@@ -287,6 +300,8 @@ class Nearest:
         columns |= {c: batch.column(c).take(rows) for c in ("key", *self.carry)}
         self.new.append(pa.table(columns))
         self.count += len(i)
+        if self.count > 10_000 + (self.held.num_rows if self.held else 0):
+            self._settle()
 
     def _settle(self) -> None:
         """Drops all but the nearest of what was taken."""

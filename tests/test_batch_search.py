@@ -4,6 +4,7 @@ import json
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quiver.operators import batch_search
@@ -96,3 +97,32 @@ def test_codes_are_scored_by_their_centres(spark, tables):
     scores = {(x["qid"], x["key"]): x["distance"] for x in found.collect()}
     vectors = {x[1]: x[2] for x in decoded}
     assert all(abs(d - distance("euclidean", queries[[x[0] for x in queries].index(i)][2], vectors[k])) < 1e-9 for (i, k), d in scores.items())
+
+
+def test_very_short_vectors_are_measured_as_defined(spark):
+    rng = np.random.default_rng(5)
+    rows = [("a", f"k{i:03}", (rng.normal(size=8) * 10.0 ** -(i % 9)).astype(np.float32).tolist(), 0, None) for i in range(300)]
+    queries = [(i, "a", (rng.normal(size=8) * 10.0 ** -i).astype(np.float32).tolist(), "cosine", 5, 0, None, None) for i in range(9)]
+    found = batch_search.search(spark.createDataFrame(queries, QUERIES), spark.createDataFrame(rows, ROWS))
+    assert keys(found) == brute_force(queries, rows)
+
+
+def test_finds_of_many_queries_are_thinned_out_as_they_come(monkeypatch):
+    rng, queries, k = np.random.default_rng(6), 6000, 20
+
+    def lists(n):
+        return pa.array(rng.normal(size=(n, 4)).tolist(), pa.list_(pa.float64()))
+
+    none = pa.nulls(queries, pa.string())
+    asked = pa.table({"qid": np.arange(queries), "collection": ["a"] * queries, "qvec": lists(queries), "metric": ["cosine"] * queries,
+                      "k": np.full(queries, k), "filter": none, "qkey": none, "at": np.zeros(queries, np.int64)})
+    nearest, settle, most = batch_search.Nearest(asked, ["collection"], None, False, []), batch_search.Nearest._settle, []
+
+    def noted(self):
+        most.append(self.count - (self.held.num_rows if self.held else 0))
+        settle(self)
+
+    monkeypatch.setattr(batch_search.Nearest, "_settle", noted)
+    nearest.offer(pa.record_batch({"collection": ["a"] * 4000, "key": [str(i) for i in range(4000)], "vector": lists(4000)}))
+    assert sum(b.num_rows for b in nearest.found(["qid", "key", "distance", "_k"])) == queries * k
+    assert max(most) < 20_000
