@@ -2,12 +2,14 @@
 
 import json
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from quiver.operators import batch_search
+from quiver.plans import search
 
 ROWS = "collection string, key string, vector array<float>, cell int, meta string"
 QUERIES = "qid bigint, collection string, qvec array<float>, metric string, k int, cell int, filter string, qkey string"
@@ -126,3 +128,9 @@ def test_finds_of_many_queries_are_thinned_out_as_they_come(monkeypatch):
     nearest.offer(pa.record_batch({"collection": ["a"] * 4000, "key": [str(i) for i in range(4000)], "vector": lists(4000)}))
     assert sum(b.num_rows for b in nearest.found(["qid", "key", "distance", "_k"])) == queries * k
     assert max(most) < 20_000
+
+
+def test_requests_with_data_keep_ids_only_while_they_search(spark, data_dir):
+    plan = search.query_vectors(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    kept = re.search(r"MapInArrow run\(.*?\)#\d+, \[(.*?)\]", plan)[1]
+    assert "row_id" in kept and "vector" not in kept and "metadata" not in kept
