@@ -83,7 +83,8 @@ def validated_puts(puts: DataFrame, specs: DataFrame, dedupe: bool = True) -> Da
     """Flattened puts with ``dimension``, ``reasons`` and ``valid``."""
     flat = flatten_puts(puts, dedupe)
     dims = collection_dimensions(flat, specs)
-    return (flat.join(dims.select("collection", "dimension"), "collection", "left")
+    # one short row per collection; a shuffle by collection would put most puts into a few tasks
+    return (flat.join(F.broadcast(dims.select("collection", "dimension")), "collection", "left")
             .withColumn("reasons", rejection_reasons(F.col("key"), F.col("vector"), F.col("metadata"),
                                                      F.col("dimension")))
             .withColumn("valid", F.size("reasons") == 0))
