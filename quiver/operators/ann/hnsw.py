@@ -120,11 +120,12 @@ def _link(space: Space, nodes: np.ndarray, m: int, ef_construction: int, max_lin
     start = 1
     while start < n:
         end = min(n, start + max(1, min(1024, HELD // (start + 1024))))
-        near = squares[start:end, None] + squares[:end] - 2 * (X[start:end] @ X[:end].T)
-        near[np.arange(end) >= np.arange(start, end)[:, None]] = np.inf
+        near = (-2 * X[start:end]) @ X[:end].T
+        near += squares[:end]
+        near[:, start:][np.triu_indices(end - start)] = np.inf
         width = min(ef_construction, end)
         found = np.argpartition(near, width - 1, axis=1)[:, :width]
-        d = np.take_along_axis(near, found, axis=1)
+        d = np.take_along_axis(near, found, axis=1) + squares[start:end, None]
         order = np.argsort(d, axis=1)
         found, d = np.take_along_axis(found, order, axis=1), np.take_along_axis(d, order, axis=1)
         chosen = _select(space, d, np.where(d < np.inf, nodes[found], -1), m)
@@ -231,22 +232,30 @@ class Graph:
             links[a, place] = b
             self.links.append(links)
         self.top = np.flatnonzero(level[self.first] == level.max())[:64]
+        # when each query met each node, counted over all walks, so that no walk has to clear it
+        self.seen, self.met = np.zeros(0, np.int32), 0
 
     def walk(self, q: np.ndarray, start: np.ndarray, links: np.ndarray, ef: int) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search of one level for many queries at once: the ``ef`` nearest nodes found, nearest first, and how near."""
         n, X, squares = len(self.first), self.space.X, self.space.squares
-        seen = np.zeros((len(q), n + 1), np.int32)
+        if len(self.seen) < len(q) * (n + 1) or self.met > 2**30:
+            self.seen, self.met = np.zeros(max(len(self.seen), len(q) * (n + 1)), np.int32), 0
+        seen, before = self.seen, self.met
         ids, near = np.full((len(q), ef), n), np.full((len(q), ef), np.inf, np.float32)
         followed = np.ones((len(q), ef), bool)
         r, new = np.repeat(np.arange(len(q)), start.shape[1]), start.ravel()
         while True:
-            unseen = (new < n) & (seen[r, new] == 0)
-            r, new = r[unseen], new[unseen]
-            mark = np.arange(1, len(r) + 1, dtype=np.int32)
-            seen[r, new] = mark
-            once = seen[r, new] == mark
-            r, new = r[once], new[once]
-            d = squares[new] - 2 * np.einsum("ij,ij->i", X[new], q[r])
+            some = np.flatnonzero(new < n)
+            r, new = r.take(some), new.take(some)
+            place = r * (n + 1) + new
+            some = np.flatnonzero(seen.take(place) <= before)
+            r, new, place = r.take(some), new.take(some), place.take(some)
+            mark = np.arange(self.met + 1, self.met + len(r) + 1, dtype=np.int32)
+            self.met += len(r)
+            seen[place] = mark
+            some = np.flatnonzero(seen.take(place) == mark)
+            r, new = r.take(some), new.take(some)
+            d = squares.take(new) - 2 * np.einsum("ij,ij->i", X.take(new, axis=0), q.take(r, axis=0))
             close = d < near[r, -1]
             r, new, d = r[close], new[close], d[close]
             if len(r):

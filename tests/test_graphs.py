@@ -1,6 +1,7 @@
 """Proximity graphs: size of the work, recall, rows with equal vectors, filters and shards."""
 
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,18 @@ def test_graph_finds_the_nearest_rows_past_copies_and_unwanted_rows(copies):
         assert recall(graph, x, asked, 10, random.random(len(x)) < share) >= 0.9
 
 
+def test_walks_share_their_marks():
+    random = np.random.default_rng(9)
+    x, asked = random.standard_normal((6000, 4)).astype(np.float32), random.standard_normal((400, 4)).astype(np.float32)
+    graph = hnsw.Graph(hnsw._build_shard(shard(x), 8, 20), "euclidean")
+    first = graph.candidates(graph.space.place(asked), 16)
+    tracemalloc.start()
+    again = graph.candidates(graph.space.place(asked), 16)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (first == again).all() and most < 4 * len(x) * len(asked)  # a mark for every query and node
+
+
 def test_a_graph_is_built_in_a_few_milliseconds_a_row():
     x = np.random.default_rng(4).standard_normal((6000, 64)).astype(np.float32)
     start = time.process_time()
